@@ -1,0 +1,175 @@
+"""End-to-end pipelines: stage the sources, build and store the flat fact,
+publish the star schema, and refresh one month of the stored fact.
+
+Layers live under one root folder: ``raw`` (the sources as received),
+``staging`` (a working copy), ``checks`` (rows the checks report),
+``quarantine`` (conflicting order versions), ``cleaned`` (published cleaned
+tables), ``fact`` (the flat fact by order month) and the mart namespace.  Every
+write replaces its table whole, so a rerun after a failure leaves complete
+tables only.  Later steps read the stored tables back, which cuts the lineage
+and lets Parquet filters and column pruning reach the files.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marginscope.operators.cleaning import (
+    Cleaned,
+    clean_all,
+    quarantined_orders,
+)
+from marginscope.operators.facts import flat_fact
+from marginscope.operators.mart import (
+    dim_customers,
+    dim_dates,
+    dim_products,
+    fact_order_items,
+    fact_orders,
+)
+from marginscope.operators.quality import (
+    audit_cleaned_links,
+    audit_mart,
+    audit_sources,
+    check_item_ranges,
+    check_item_totals,
+    check_order_revenue,
+    check_orphan_items,
+    require_clean,
+)
+from marginscope.sources.io import (
+    SOURCE_FILES,
+    load_sources,
+    publish_mart,
+    read_layer,
+    write_fact,
+    write_layer,
+)
+
+MART_NAMESPACE = "margin_mart"
+CLEANED_TABLES = ["customers", "products", "orders", "order_items", "discounts", "refunds"]
+
+
+def _row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table with its row count, each counted by its own job."""
+    rows = [(name, int(df.count())) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def stage_sources(
+    spark: SparkSession,
+    source_dir: str,
+    root: str,
+    strict: bool = False,
+    files: Mapping[str, str] = SOURCE_FILES,
+) -> DataFrame:
+    """Load the six sources with their declared schemas, keep raw and staged
+    copies, write the check reports and quarantined orders, clean, and publish
+    the cleaned tables under ``root/cleaned``.
+
+    With ``strict`` the raw audit must be clean or nothing is published.
+    Returns one row per cleaned table with its row count.
+    """
+    sources = load_sources(spark, source_dir, files)
+    raw = read_layer(spark, write_layer(sources, root, "raw"))
+    staged = read_layer(spark, write_layer(raw, root, "staging"))
+    if strict:
+        require_clean(audit_sources(staged, {"orders": files["orders"]}))
+    write_layer(
+        {
+            "unbalanced_orders": check_order_revenue(staged["orders"]),
+            "mistotalled_items": check_item_totals(staged["order_items"]),
+            "orphan_items": check_orphan_items(staged["order_items"], staged["orders"]),
+            "out_of_range_items": check_item_ranges(staged["order_items"]),
+        },
+        root,
+        "checks",
+    )
+    write_layer({"orders": quarantined_orders(staged["orders"])}, root, "quarantine")
+    cleaned = clean_all(staged).as_dict()
+    paths = write_layer(cleaned, root, "cleaned")
+    return _row_counts(spark, read_layer(spark, paths))
+
+
+def read_cleaned(spark: SparkSession, root: str) -> Cleaned:
+    """The cleaned tables published by :func:`stage_sources`."""
+    return Cleaned(**{t: spark.read.parquet(os.path.join(root, "cleaned", t)) for t in CLEANED_TABLES})
+
+
+def build_flat_fact(spark: SparkSession, root: str, fan_out: bool = True) -> DataFrame:
+    """Build the flat fact from the cleaned layer and store it under
+    ``root/fact``, one folder per order month, sorted inside each month by
+    category, segment, region and channel.  Returns the stored fact."""
+    fact = flat_fact(read_cleaned(spark, root), fan_out=fan_out)
+    path = write_fact(fact, os.path.join(root, "fact"))
+    return spark.read.parquet(path).drop("order_month")
+
+
+def refresh_fact_month(spark: SparkSession, root: str, month: str = "2024-11-01") -> DataFrame:
+    """Rebuild one order month of the stored flat fact from the current cleaned
+    layer, overwriting only that month's folder.
+
+    All lines of an order share its date and the allocations depend only on the
+    order, so the month's slice of a full rebuild needs only that month's
+    orders; the filter on the orders is applied before the joins.
+    """
+    cleaned = read_cleaned(spark, root)
+    start = F.to_date(F.lit(month))
+    in_month = (F.col("order_date") >= start) & (F.col("order_date") < F.add_months(start, 1))
+    scoped = Cleaned(**{**cleaned.as_dict(), "orders": cleaned.orders.filter(in_month)})
+    fact = flat_fact(scoped).filter(in_month)
+    path = os.path.join(root, "fact")
+    laid_out = fact.withColumn("order_month", F.trunc("order_date", "month")).sortWithinPartitions(
+        "order_month", "category", "segment", "region", "channel"
+    )
+    (
+        laid_out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("order_month")
+        .parquet(path)
+    )
+    return (
+        spark.read.parquet(path)
+        .filter(F.col("order_month") == start)
+        .drop("order_month")
+    )
+
+
+def mart_tables(cleaned: Cleaned) -> dict[str, DataFrame]:
+    """The five mart tables from the cleaned tables (refund reasons as recorded)."""
+    return {
+        "dim_customers": dim_customers(cleaned.customers),
+        "dim_products": dim_products(cleaned.products),
+        "dim_dates": dim_dates(cleaned.orders),
+        "fact_orders": fact_orders(cleaned.orders, cleaned.refunds),
+        "fact_order_items": fact_order_items(cleaned),
+    }
+
+
+def publish_star_schema(
+    spark: SparkSession,
+    root: str,
+    namespace: str = MART_NAMESPACE,
+    strict: bool = False,
+) -> DataFrame:
+    """Drop and recreate the five mart tables in ``namespace``, then audit their
+    keys and links (written to ``root/checks/mart_audit``).
+
+    Stacked discounts repeat item keys in ``fact_order_items``; the audit reports
+    them, and with ``strict`` any non-zero count raises after the audit is
+    written.  Returns one row per mart table with its row count.
+    """
+    cleaned = read_cleaned(spark, root)
+    if strict:
+        require_clean(audit_cleaned_links(cleaned.as_dict()))
+    names = publish_mart(spark, mart_tables(cleaned), namespace, root)
+    stored = {name: spark.table(full) for name, full in names.items()}
+    audit = audit_mart(stored)
+    write_layer({"mart_audit": audit}, root, "checks")
+    if strict:
+        require_clean(spark.read.parquet(os.path.join(root, "checks", "mart_audit")))
+    return _row_counts(spark, stored)
