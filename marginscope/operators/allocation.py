@@ -46,15 +46,6 @@ def product_refunds(refunds: DataFrame) -> DataFrame:
     )
 
 
-def _share(net: Column, amount: Column, total: Column) -> Column:
-    """net * amount / total as a double.
-
-    The product is formed exactly in decimal and divided once in double, which
-    keeps the allocation within one rounding of the exact share.
-    """
-    return (net * amount).cast("double") / total.cast("double")
-
-
 def allocation_columns(
     net: str = "total_price",
     total: str = "order_total",
@@ -67,15 +58,15 @@ def allocation_columns(
     ``item_weight`` is NULL when the order total is 0 or NULL or the line total
     is NULL; shipping and fee shares are then NULL too, and so is a share whose
     order amount is NULL.  The refund share is 0 when the order has no refund or
-    the weight is NULL.
+    the weight is NULL.  Shares are weight times amount in double precision.
     """
     n, t = F.col(net), F.col(total)
-    valid = (t != 0) & n.isNotNull()
+    weight = F.when((t != 0) & n.isNotNull(), n.cast("double") / t.cast("double"))
     return {
-        "item_weight": F.when(valid, n.cast("double") / t.cast("double")),
-        "allocated_shipping_cost": F.when(valid, _share(n, F.col(shipping), t)),
-        "allocated_payment_fee": F.when(valid, _share(n, F.col(fee), t)),
-        "allocated_refund": F.coalesce(F.when(valid, _share(n, F.col(refund), t)), F.lit(0.0)),
+        "item_weight": weight,
+        "allocated_shipping_cost": weight * F.col(shipping).cast("double"),
+        "allocated_payment_fee": weight * F.col(fee).cast("double"),
+        "allocated_refund": F.coalesce(weight * F.col(refund).cast("double"), F.lit(0.0)),
     }
 
 

@@ -257,8 +257,14 @@ def order_leakage(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_id").agg(F.sum("total_leakage").alias("order_leakage"))
 
 
-# Sub-ranges per tied leakage value when numbering orders; a value shared by a
-# very large number of orders is numbered by that many tasks in parallel.
+# Order leakages are compared at this many decimals, so that orders whose
+# exact leakage is equal tie even when floating-point residue of the spread
+# costs differs in the last bits.
+_TIE_DECIMALS = 6
+
+
+# Order-id ranges per tied leakage value when numbering orders; a value shared
+# by a very large number of orders is numbered by that many tasks in parallel.
 _TIE_SPLITS = 256
 
 
@@ -283,33 +289,42 @@ def pareto_orders(fact: DataFrame, threshold: float = 80.0) -> Pareto:
 
     The running share of an order is the leakage of every order with at least
     its leakage, so ties pass or fail together, and the share is compared after
-    rounding to two places.  Everything is distributed: the running sum is taken
-    over distinct leakage values in quantile ranges, and numbering inside a tie
-    (in a fixed hash order of the order id) is split over many tasks.
+    rounding to two places.  Leakages equal to six decimals tie, and tied
+    orders are numbered by ascending order id.
+    Everything is distributed: the running sum is taken over distinct leakage
+    values in quantile ranges, and numbering inside a tie is split into equal
+    ranges of order ids, each numbered by its own task.
     """
-    orders = stable(order_leakage(fact))
+    orders = stable(
+        order_leakage(fact).withColumn("_key", F.round("order_leakage", _TIE_DECIMALS))
+    )
     totals = orders.agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("order_leakage").alias("all_leakage")
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("order_leakage").alias("all_leakage"),
+        F.min("order_id").alias("lo"),
+        F.max("order_id").alias("hi"),
     ).first()
     n_orders = int(totals["n_orders"])
     all_leakage = None if totals["all_leakage"] is None else float(totals["all_leakage"])
-    values = orders.groupBy("order_leakage").agg(
+    values = orders.groupBy("_key").agg(
         F.count(F.lit(1)).alias("cnt"), F.sum("order_leakage").alias("amount")
     )
     values = stable(values)
-    offs = value_offsets(values, "order_leakage", ["cnt", "amount"], descending=True, nulls_first=True)
+    offs = value_offsets(values, "_key", ["cnt", "amount"], descending=True, nulls_first=True)
     denom = F.lit(all_leakage if all_leakage else None).cast("double")
     offs = offs.withColumn("running_leakage_pct", F.lit(100.0) * F.col("through_amount") / denom)
     kept = offs.filter(F.round(F.col("running_leakage_pct"), 2) <= F.lit(threshold))
-    keep = kept.select("order_leakage", "before_cnt", "running_leakage_pct")
-    top = orders.join(keep, "order_leakage").withColumn(
-        "_h", F.pmod(F.xxhash64("order_id"), F.lit(_TIE_SPLITS))
+    keep = kept.select("_key", "before_cnt", "running_leakage_pct")
+    lo, hi = int(totals["lo"] or 0), int(totals["hi"] or 0)
+    width = max((hi - lo) // _TIE_SPLITS + 1, 1)
+    top = orders.join(keep, "_key").withColumn(
+        "_h", F.floor((F.col("order_id") - F.lit(lo)) / F.lit(width))
     )
-    sub = top.groupBy("order_leakage", "_h").agg(F.count(F.lit(1)).alias("_c"))
-    ahead = Window.partitionBy("order_leakage").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    sub = top.groupBy("_key", "_h").agg(F.count(F.lit(1)).alias("_c"))
+    ahead = Window.partitionBy("_key").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
     sub = sub.withColumn("_sub_before", F.coalesce(F.sum("_c").over(ahead), F.lit(0))).drop("_c")
-    tie = Window.partitionBy("order_leakage", "_h").orderBy("order_id")
-    numbered = top.join(sub, ["order_leakage", "_h"]).withColumn(
+    tie = Window.partitionBy("_key", "_h").orderBy("order_id")
+    numbered = top.join(sub, ["_key", "_h"]).withColumn(
         "order_rank",
         (F.col("before_cnt") + F.col("_sub_before") + F.row_number().over(tie)).cast("bigint"),
     )
@@ -320,7 +335,7 @@ def pareto_orders(fact: DataFrame, threshold: float = 80.0) -> Pareto:
         "order_rank",
         (F.lit(100.0) * F.col("order_rank") / F.lit(max(n_orders, 1))).alias("pct_of_orders"),
     )
-    return Pareto(result, kept.select("order_leakage", "cnt", "amount"), n_orders, all_leakage)
+    return Pareto(result, kept.select("cnt", "amount"), n_orders, all_leakage)
 
 
 def leakage_pareto(fact: DataFrame, threshold: float = 80.0) -> DataFrame:
