@@ -60,7 +60,8 @@ def leakage_by_quarter(fact: DataFrame, by_year: bool = False) -> DataFrame:
             round2(leakage_rate()).alias("leakage_rate"),
         )
     )
-    w = Window.orderBy(*keys)
+    # Quarters run in ascending order with a NULL quarter (no order date) last.
+    w = Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
     q = q.withColumns(
         {
             "prev_leakage": F.lag("total_leakage").over(w),
@@ -70,7 +71,7 @@ def leakage_by_quarter(fact: DataFrame, by_year: bool = False) -> DataFrame:
     q = q.withColumn("leakage_change", round2(F.col("leakage_rate") - F.col("prev_leakage_rate")))
     return q.select(
         *keys, "total_leakage", "prev_leakage", "leakage_rate", "prev_leakage_rate", "leakage_change"
-    ).orderBy(*keys)
+    ).orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
 def leakage_by_channel(fact: DataFrame) -> DataFrame:

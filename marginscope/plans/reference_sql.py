@@ -39,9 +39,9 @@ CHANNEL_LEAKAGE_BY_TYPE_SQL = _by_type("WHERE channel = 'Mobile'")
 
 LEAKAGE_BY_QUARTER_SQL = _over_fact(
     f"""SELECT quarter, total_leakage,
-  lag(total_leakage) OVER (ORDER BY quarter) AS prev_leakage, leakage_rate,
-  lag(leakage_rate) OVER (ORDER BY quarter) AS prev_leakage_rate,
-  {R('leakage_rate - lag(leakage_rate) OVER (ORDER BY quarter)')} AS leakage_change
+  lag(total_leakage) OVER (ORDER BY quarter ASC NULLS LAST) AS prev_leakage, leakage_rate,
+  lag(leakage_rate) OVER (ORDER BY quarter ASC NULLS LAST) AS prev_leakage_rate,
+  {R('leakage_rate - lag(leakage_rate) OVER (ORDER BY quarter ASC NULLS LAST)')} AS leakage_change
 FROM q ORDER BY quarter""",
     f""",
 q AS (SELECT CAST(quarter(order_date) AS INT) AS quarter, {R('sum(total_leakage)')} AS total_leakage,

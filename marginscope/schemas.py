@@ -102,5 +102,14 @@ def schema_of(table: str) -> StructType:
 
 
 def columns_of(ddl: str) -> list[str]:
-    """Column names of a DDL string, in order."""
-    return [f.name for f in StructType.fromDDL(ddl).fields]
+    """Column names of a DDL string, in order (no session needed)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names

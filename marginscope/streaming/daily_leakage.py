@@ -57,7 +57,7 @@ def _contribution(row) -> tuple[bool, str | None, int | None, int | None]:
     )
     leak = None if None in (d, s, f) else d + s + f
     day = None if row.order_date is None or pd.isna(row.order_date) else str(row.order_date)[:10]
-    return (not deleted and day is not None), day, g, leak
+    return not deleted, day, g, leak
 
 
 def _delta(day, sign, gross, leak) -> dict:
