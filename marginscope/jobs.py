@@ -193,11 +193,11 @@ def stream_daily_order_leakage(spark, source_dir, files_per_batch=1):
         spark,
         source_dir,
         os.path.join(work, "checkpoint"),
-        os.path.join(work, "deltas"),
+        os.path.join(work, "states"),
         files_per_batch,
         file_glob=f"{SOURCE_FILES['orders']}.parquet",
     )
-    return daily_leakage.daily_order_leakage(spark, os.path.join(work, "deltas"))
+    return daily_leakage.daily_order_leakage(spark, os.path.join(work, "states"))
 
 
 # Business questions --------------------------------------------------------

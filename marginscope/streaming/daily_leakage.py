@@ -1,138 +1,63 @@
 """Per-day order counts, gross revenue and header leakage, kept current while
 order headers arrive as a stream.
 
-The stream reproduces order cleaning incrementally.  Headers are keyed by
-order_id in Spark's state store (``applyInPandasWithState``): the first version
-of an order is remembered; an identical repeat changes nothing; a different
-version withdraws the order for good, as batch cleaning quarantines it.  A
-version that batch cleaning would delete (negative or unbalanced) is remembered
-but never counted.  Each micro-batch emits signed per-day deltas, which the sink
-stores once per batch id (a replayed batch overwrites its own deltas), so a
-restart from the checkpoint neither loses nor double counts rows.  Rows dated
-long before the rest simply add to their own day; there is no watermark, so the
-state holds one small entry per order id.
+The stream reproduces order cleaning incrementally and stays in the JVM.  A
+streaming aggregation keyed by order_id keeps, in Spark's state store, the
+smallest and the largest version of the order's row (struct ordering, NULL
+equal to NULL): they are equal exactly while every version seen is identical,
+so an identical repeat changes nothing and a different version withdraws the
+order for good, as batch cleaning quarantines it.  Each micro-batch writes the
+orders it updated under its own batch id (a replayed batch overwrites its own
+output), so a restart from the checkpoint neither loses nor double counts rows.
+There is no watermark: rows dated long before the rest, such as late 2023
+orders arriving last, still update their own day.
+
+The per-day result reads the latest stored state of every order, keeps the
+single-version orders that batch cleaning keeps, and aggregates by day.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from marginscope.operators.cleaning import ORDER_COLUMNS, unbalanced_or_negative
 from marginscope.schemas import schema_of
 
-_FIELDS = [
-    "customer_id", "order_date", "region", "channel", "gross_revenue", "discount_amount",
-    "net_revenue", "shipping_cost", "payment_fee",
-]
-STATE_SCHEMA = (
-    "version string, conflicted boolean, counted boolean, day string, "
-    "gross_cents bigint, leak_cents bigint"
-)
-DELTA_SCHEMA = (
-    "order_date string, d_orders bigint, d_gross bigint, d_gross_n bigint, "
-    "d_leak bigint, d_leak_n bigint"
-)
-
-
-def _cents(x) -> int | None:
-    if x is None or (isinstance(x, float) and pd.isna(x)):
-        return None
-    return int(round(x * 100))
-
-
-def _contribution(row) -> tuple[bool, str | None, int | None, int | None]:
-    """Whether batch cleaning keeps this version, its day, gross and header leakage
-    in cents (NULL-aware, as in the batch rules)."""
-    g, d, n = _cents(row.gross_revenue), _cents(row.discount_amount), _cents(row.net_revenue)
-    s, f = _cents(row.shipping_cost), _cents(row.payment_fee)
-    deleted = (
-        (g is not None and g < 0)
-        or (n is not None and n < 0)
-        or (n is not None and g is not None and d is not None and n != g - d)
-    )
-    leak = None if None in (d, s, f) else d + s + f
-    day = None if row.order_date is None or pd.isna(row.order_date) else str(row.order_date)[:10]
-    return not deleted, day, g, leak
-
-
-def _delta(day, sign, gross, leak) -> dict:
-    return {
-        "order_date": day,
-        "d_orders": sign,
-        "d_gross": 0 if gross is None else sign * gross,
-        "d_gross_n": 0 if gross is None else sign,
-        "d_leak": 0 if leak is None else sign * leak,
-        "d_leak_n": 0 if leak is None else sign,
-    }
-
-
-def track_order_versions(
-    key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Stateful step for one order id: emit the day deltas its new rows cause."""
-    if state.exists:
-        version, conflicted, counted, day, gross, leak = state.get
-    else:
-        version, conflicted, counted, day, gross, leak = None, False, False, None, None, None
-    out = []
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            v = repr(tuple(None if pd.isna(getattr(row, c)) else str(getattr(row, c)) for c in _FIELDS))
-            if version is None:
-                version = v
-                counted, day, gross, leak = _contribution(row)
-                if counted:
-                    out.append(_delta(day, 1, gross, leak))
-            elif conflicted or v == version:
-                continue
-            else:
-                conflicted = True
-                if counted:
-                    out.append(_delta(day, -1, gross, leak))
-                    counted = False
-    state.update((version, conflicted, counted, day, gross, leak))
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in DELTA_SCHEMA.split(", ")])
+_VERSION_FIELDS = [c for c in ORDER_COLUMNS if c != "order_id"]
 
 
 def start_daily_order_leakage(
     spark: SparkSession,
     headers_dir: str,
     checkpoint: str,
-    deltas_path: str,
+    states_path: str,
     files_per_batch: int = 1,
     file_glob: str = "*.parquet",
 ):
-    """Start the stream over the order header files in ``headers_dir`` whose names
-    match ``file_glob``, and run it until every file present has been processed;
-    returns the finished query.  The checkpoint folder makes a rerun continue
-    where the last one stopped."""
+    """Run the stream over the order header files in ``headers_dir`` whose names
+    match ``file_glob`` until every file present has been processed, and return
+    the finished query.  The checkpoint makes a rerun continue where the last
+    one stopped."""
     headers = (
         spark.readStream.schema(schema_of("orders"))
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", file_glob)
         .parquet(headers_dir)
     )
-    deltas = headers.groupBy("order_id").applyInPandasWithState(
-        track_order_versions,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    version = F.struct(*_VERSION_FIELDS)
+    per_order = headers.groupBy("order_id").agg(F.min(version).alias("lo"), F.max(version).alias("hi"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("order_date").agg(
-            *[F.sum(c).alias(c) for c in ("d_orders", "d_gross", "d_gross_n", "d_leak", "d_leak_n")]
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            os.path.join(states_path, f"batch={batch_id}")
         )
-        per_day.write.mode("overwrite").parquet(os.path.join(deltas_path, f"batch={batch_id}"))
 
     query = (
-        deltas.writeStream.foreachBatch(store)
+        per_order.writeStream.outputMode("update")
+        .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -141,19 +66,27 @@ def start_daily_order_leakage(
     return query
 
 
-def _from_cents(col: str) -> F.Column:
-    return (F.col(col).cast("decimal(24,0)") / 100).cast("decimal(22,2)")
-
-
-def daily_order_leakage(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """The current per-day result: the sum of all stored batch deltas."""
-    d = spark.read.parquet(deltas_path)
-    agg = d.groupBy("order_date").agg(
-        *[F.sum(c).alias(c) for c in ("d_orders", "d_gross", "d_gross_n", "d_leak", "d_leak_n")]
+def current_orders(spark: SparkSession, states_path: str) -> DataFrame:
+    """Orders whose every version so far is identical and that cleaning keeps."""
+    states = spark.read.parquet(states_path)
+    latest = states.groupBy("order_id").agg(
+        F.max_by(F.struct("lo", "hi"), "batch_id").alias("s")
+    )
+    single = latest.filter(F.col("s.lo").eqNullSafe(F.col("s.hi"))).select("order_id", "s.lo.*")
+    return single.filter(~unbalanced_or_negative(single))
+
+
+def daily_order_leakage(spark: SparkSession, states_path: str) -> DataFrame:
+    """The current per-day result: kept orders, gross revenue and header leakage
+    (discount + shipping + fee; an order with a NULL among them adds nothing)."""
+    orders = current_orders(spark, states_path)
+    leak = F.col("discount_amount") + F.col("shipping_cost") + F.col("payment_fee")
+    return (
+        orders.groupBy("order_date")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("orders"),
+            F.sum("gross_revenue").cast("decimal(22,2)").alias("gross_revenue"),
+            F.sum(leak).cast("decimal(22,2)").alias("header_leakage"),
+        )
+        .orderBy("order_date")
     )
-    return agg.filter(F.col("d_orders") > 0).select(
-        F.to_date("order_date").alias("order_date"),
-        F.col("d_orders").cast("bigint").alias("orders"),
-        F.when(F.col("d_gross_n") > 0, _from_cents("d_gross")).alias("gross_revenue"),
-        F.when(F.col("d_leak_n") > 0, _from_cents("d_leak")).alias("header_leakage"),
-    ).orderBy("order_date")
