@@ -23,32 +23,43 @@ from marginscope.schemas import FLAT_FACT_DDL, columns_of
 FLAT_FACT_COLUMNS = columns_of(FLAT_FACT_DDL)
 
 
-def priced_lines(cleaned: Cleaned) -> DataFrame:
+def priced_lines(
+    cleaned: Cleaned,
+    discounts: DataFrame | None = None,
+    refunds: DataFrame | None = None,
+) -> DataFrame:
     """Lines joined to their order, its customer and the product, with allocations.
 
-    The order total and the refund total are taken over *all* cleaned lines and
-    refunds of the order before the joins, so a line left out for a missing
-    product keeps its share.  Everything up to the allocation is keyed by
-    order_id and shares one partitioning; customers and products follow as
-    equi-joins that adaptive execution turns into broadcasts when the runtime
-    size allows and splits when a hot key is skewed.
+    ``discounts`` (keyed by order_item_id) and ``refunds`` (keyed by order_id and
+    product_id) are left-joined when given; they may repeat a line.  The order
+    total and the refund total are taken over *all* cleaned lines and refunds of
+    the order before any join, so repeats never change a weight and a line left
+    out for a missing product keeps its share.
+
+    The joins are ordered to move the wide rows as little as possible: the
+    discounts join the narrow lines first, customers join the order headers
+    (fewer rows than lines), then every join keyed by order_id shares one
+    partitioning of the lines, and products join last.  Adaptive execution
+    turns any of these into a broadcast once the real size of a side is known
+    to be small, and splits partitions of hot keys (the wholesale customer, the
+    best-selling product).
     """
     items = cleaned.order_items.filter(F.col("order_id").isNotNull())
-    orders = cleaned.orders.select(
+    headers = cleaned.orders.select(
         "order_id", "customer_id", "order_date", "region", "channel", "shipping_cost", "payment_fee"
-    )
-    customers = cleaned.customers.select("customer_id", "signup_date", "segment", "country")
+    ).join(cleaned.customers.select("customer_id", "signup_date", "segment", "country"), "customer_id")
     products = cleaned.products.select(
         "product_id", "product_name", "category", "subcategory", "cogs"
     )
+    lines = items if discounts is None else items.join(discounts, "order_item_id", "left")
     lines = (
-        items.join(orders, "order_id")
+        lines.join(headers, "order_id")
         .join(order_totals(items), "order_id")
         .join(refund_totals(cleaned.refunds), "order_id", "left")
-        .join(customers, "customer_id")
-        .join(products, "product_id")
     )
-    return lines.withColumns(allocation_columns())
+    if refunds is not None:
+        lines = lines.join(refunds, ["order_id", "product_id"], "left")
+    return lines.join(products, "product_id").withColumns(allocation_columns())
 
 
 def _measures(df: DataFrame) -> DataFrame:
@@ -79,7 +90,6 @@ def flat_fact(cleaned: Cleaned, fan_out: bool = True) -> DataFrame:
     whose discount type or campaign is missing reads 'No Discount' / 'No
     Campaign'.
     """
-    lines = priced_lines(cleaned)
     refunds = fill_refund_reasons(cleaned.refunds)
     discounts = cleaned.discounts
     if fan_out:
@@ -91,5 +101,5 @@ def flat_fact(cleaned: Cleaned, fan_out: bool = True) -> DataFrame:
             "order_item_id", "d.discount_type", "d.campaign_name", "d.discount_rate"
         )
         refs = refunds.groupBy("order_id", "product_id").agg(F.max("reason").alias("refund_reason"))
-    fact = lines.join(disc, "order_item_id", "left").join(refs, ["order_id", "product_id"], "left")
+    fact = priced_lines(cleaned, disc, refs)
     return fill_discount_labels(_measures(fact)).select(*FLAT_FACT_COLUMNS)

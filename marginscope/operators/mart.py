@@ -102,7 +102,6 @@ def fact_order_items(cleaned: Cleaned) -> DataFrame:
     greatest recorded reason.  A line whose product sits on two lines of one
     order shows the same refund_amount on both.
     """
-    lines = priced_lines(cleaned)
     disc = cleaned.discounts.select("order_item_id", "discount_type", "campaign_name", "discount_rate")
     pr = product_refunds(cleaned.refunds).select(
         "order_id",
@@ -110,8 +109,7 @@ def fact_order_items(cleaned: Cleaned) -> DataFrame:
         F.col("refund_amount").alias("pair_refund"),
         F.col("reason").alias("refund_reason"),
     )
-    fact = lines.join(disc, "order_item_id", "left").join(pr, ["order_id", "product_id"], "left")
-    fact = _measures(fact).withColumns(
+    fact = _measures(priced_lines(cleaned, disc, pr)).withColumns(
         {
             "date_id": F.col("order_date"),
             "refund_amount": F.coalesce("pair_refund", F.lit(0).cast("decimal(20,2)")),

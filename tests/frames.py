@@ -36,6 +36,10 @@ def _norm(v):
 
 
 def _sort_key(row):
+    return _coarse_key(row) + [(1, v) if isinstance(v, float) else (0, 0.0) for v in row]
+
+
+def _coarse_key(row):
     out = []
     for v in row:
         if v is None:
