@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,15 @@ def stable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
     Used where a plan is read twice (once to size the ranges, once to rank), so
-    both reads see the same rows even if executors are lost in between.
+    both reads see the same rows even if executors are lost in between.  A
+    session without ``spark.checkpoint.dir`` gets a memory-and-disk copy
+    instead, which Spark recomputes from its lineage if an executor is lost.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("set spark.checkpoint.dir (a folder shared by all executors)")
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
     return df.checkpoint(eager=True)
 
 
