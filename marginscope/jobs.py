@@ -214,6 +214,14 @@ def leakage_by_quarter(spark, source_dir):
     return analysis.leakage_by_quarter(fact_of(spark, source_dir))
 
 
+def leakage_by_year_quarter(spark, source_dir):
+    return analysis.leakage_by_quarter(fact_of(spark, source_dir), by_year=True)
+
+
+def subcategory_refund_share(spark, source_dir):
+    return reports.refund_value_share(fact_of(spark, source_dir), by="subcategory", subcategory=None)
+
+
 def leakage_by_channel(spark, source_dir):
     return analysis.leakage_by_channel(fact_of(spark, source_dir))
 

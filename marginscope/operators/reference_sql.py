@@ -395,3 +395,40 @@ UNION ALL SELECT 'order_items', count(*) FROM c_items
 UNION ALL SELECT 'discounts', count(*) FROM c_discounts
 UNION ALL SELECT 'refunds', count(*) FROM c_refunds
 """
+
+
+def _mart_cte() -> str:
+    rest = FACT_ORDER_ITEMS_SQL.strip()[len("WITH "):]
+    head, _, select = rest.partition("\nSELECT a.order_item_id")
+    return (
+        f"{head},\nfoi AS (SELECT a.order_item_id{select}),\n"
+        "fo AS (SELECT order_id, customer_id, order_date AS date_id FROM c_orders),\n"
+        "dd AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), "
+        "INTERVAL 1 DAY)) AS DATE) AS date_id FROM c_orders)"
+    )
+
+
+PUBLISH_STAR_SCHEMA_SQL = f"""
+WITH {_mart_cte()}
+SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM c_customers
+UNION ALL SELECT 'dim_products', count(*) FROM c_products
+UNION ALL SELECT 'dim_dates', count(*) FROM dd
+UNION ALL SELECT 'fact_orders', count(*) FROM fo
+UNION ALL SELECT 'fact_order_items', count(*) FROM foi
+"""
+
+AUDIT_MART_SQL = f"WITH {_mart_cte()} " + " UNION ALL ".join(
+    [
+        _pk_sql("c_customers", "customer_id", "dim_customers"),
+        _pk_sql("c_products", "product_id", "dim_products"),
+        _pk_sql("dd", "date_id", "dim_dates"),
+        _pk_sql("fo", "order_id", "fact_orders"),
+        _pk_sql("foi", "order_item_id", "fact_order_items"),
+        _fk_sql("fo", "customer_id", "c_customers", "customer_id", "fact_orders"),
+        _fk_sql("fo", "date_id", "dd", "date_id", "fact_orders"),
+        _fk_sql("foi", "order_id", "fo", "order_id", "fact_order_items"),
+        _fk_sql("foi", "product_id", "c_products", "product_id", "fact_order_items"),
+        _fk_sql("foi", "customer_id", "c_customers", "customer_id", "fact_order_items"),
+        _fk_sql("foi", "date_id", "dd", "date_id", "fact_order_items"),
+    ]
+)

@@ -77,10 +77,12 @@ def stage_sources(
     sources = load_sources(spark, source_dir, files)
     raw = read_layer(spark, write_layer(sources, root, "raw"))
     staged = read_layer(spark, write_layer(raw, root, "staging"))
+    source_audit = audit_sources(staged, {"orders": files["orders"]})
     if strict:
-        require_clean(audit_sources(staged, {"orders": files["orders"]}))
+        require_clean(source_audit)
     write_layer(
         {
+            "source_audit": source_audit,
             "unbalanced_orders": check_order_revenue(staged["orders"]),
             "mistotalled_items": check_item_totals(staged["order_items"]),
             "orphan_items": check_orphan_items(staged["order_items"], staged["orders"]),
@@ -92,7 +94,9 @@ def stage_sources(
     write_layer({"orders": quarantined_orders(staged["orders"])}, root, "quarantine")
     cleaned = clean_all(staged).as_dict()
     paths = write_layer(cleaned, root, "cleaned")
-    return _row_counts(spark, read_layer(spark, paths))
+    published = read_layer(spark, paths)
+    write_layer({"cleaned_audit": audit_sources(published)}, root, "checks")
+    return _row_counts(spark, published)
 
 
 def read_cleaned(spark: SparkSession, root: str) -> Cleaned:

@@ -278,3 +278,33 @@ FROM (
   UNION ALL
   SELECT 'segment', segment, sum(total_leakage), {RATE} FROM fact GROUP BY segment)"""
 )
+
+LEAKAGE_BY_YEAR_QUARTER_SQL = _over_fact(
+    f"""SELECT year, quarter, total_leakage,
+  lag(total_leakage) OVER w AS prev_leakage, leakage_rate,
+  lag(leakage_rate) OVER w AS prev_leakage_rate,
+  {R('leakage_rate - lag(leakage_rate) OVER w')} AS leakage_change
+FROM q WINDOW w AS (ORDER BY year ASC NULLS LAST, quarter ASC NULLS LAST)""",
+    f""",
+q AS (SELECT CAST(year(order_date) AS INT) AS year, CAST(quarter(order_date) AS INT) AS quarter,
+  {R('sum(total_leakage)')} AS total_leakage, {R(RATE)} AS leakage_rate FROM fact GROUP BY 1, 2)""",
+)
+
+SUBCATEGORY_REFUND_SHARE_SQL = _over_fact(
+    f"""SELECT subcategory, {R('v')} AS refund_value, {R(pct_sql('v', 'sum(v) OVER ()'))} AS value_pct
+FROM (SELECT subcategory, sum(allocated_refund) AS v FROM fact
+  WHERE category = 'Clothing' AND allocated_refund > 0 GROUP BY subcategory)"""
+)
+
+REFUND_MATRIX_SQL = _over_fact(
+    f"""SELECT category,
+  {R("sum(allocated_refund) FILTER (WHERE segment = 'New')")} AS "New",
+  {R("sum(allocated_refund) FILTER (WHERE segment = 'Returning')")} AS "Returning",
+  {R("sum(allocated_refund) FILTER (WHERE segment = 'VIP')")} AS "VIP",
+  {R("sum(allocated_refund) FILTER (WHERE segment = 'Loyal-Member')")} AS "Loyal-Member"
+FROM fact GROUP BY category"""
+)
+
+REFRESH_FACT_MONTH_SQL = _over_fact(
+    "SELECT * FROM fact WHERE order_date >= DATE '2024-11-01' AND order_date < DATE '2024-12-01'"
+)

@@ -71,11 +71,14 @@ def refund_value_share(
     fact: DataFrame,
     by: str = "refund_reason",
     category: str = "Clothing",
-    subcategory: str = "C",
+    subcategory: str | None = "C",
 ) -> DataFrame:
-    """Share of refund *value* (not row count) by ``by`` within a category and
-    subcategory, over rows that carry a refund."""
-    s = _slice(fact, category=category, subcategory=subcategory).filter(F.col("allocated_refund") > 0)
+    """Share of refund *value* (not row count) by ``by`` within a category and,
+    unless ``subcategory`` is None, a subcategory, over rows that carry a refund."""
+    labels = {"category": category}
+    if subcategory is not None:
+        labels["subcategory"] = subcategory
+    s = _slice(fact, **labels).filter(F.col("allocated_refund") > 0)
     g = s.groupBy(by).agg(F.sum("allocated_refund").alias("_v"))
     share = pct(F.col("_v"), F.sum("_v").over(Window.partitionBy()))
     return g.select(

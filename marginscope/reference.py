@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from marginscope.operators import reference_sql as ops
 from marginscope.plans import reference_sql as plans
+from marginscope.streaming import reference_sql as stream
 
 
 def reference_statements() -> dict[str, str]:
@@ -38,10 +39,17 @@ def reference_statements() -> dict[str, str]:
         "dim_dates": ops.DIM_DATES_SQL,
         "fact_orders": ops.FACT_ORDERS_SQL,
         "fact_order_items": ops.FACT_ORDER_ITEMS_SQL,
+        "publish_star_schema": ops.PUBLISH_STAR_SCHEMA_SQL,
+        "audit_mart": ops.AUDIT_MART_SQL,
+        "refresh_fact_month": plans.REFRESH_FACT_MONTH_SQL,
+        "refund_matrix": plans.REFUND_MATRIX_SQL,
+        "stream_daily_order_leakage": stream.DAILY_ORDER_LEAKAGE_SQL,
         "leakage_total": plans.LEAKAGE_TOTAL_SQL,
         "leakage_by_type": plans.LEAKAGE_BY_TYPE_SQL,
         "leakage_by_quarter": plans.LEAKAGE_BY_QUARTER_SQL,
         "leakage_by_channel": plans.LEAKAGE_BY_CHANNEL_SQL,
+        "leakage_by_year_quarter": plans.LEAKAGE_BY_YEAR_QUARTER_SQL,
+        "subcategory_refund_share": plans.SUBCATEGORY_REFUND_SHARE_SQL,
         "profit_by_region": plans.PROFIT_BY_REGION_SQL,
         "leakage_by_segment": plans.LEAKAGE_BY_SEGMENT_SQL,
         "refunds_by_category": plans.REFUNDS_BY_CATEGORY_SQL,
