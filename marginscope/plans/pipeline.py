@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,9 @@ CLEANED_TABLES = ["customers", "products", "orders", "order_items", "discounts",
 
 def _row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, each counted by its own job."""
-    rows = [(name, int(df.count())) for name, df in tables.items()]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda df: int(df.count()), tables.values()))
+    rows = list(zip(tables, counts))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,17 +88,29 @@ def preview(df: DataFrame, n: int = 20, order_by: str | None = None) -> DataFram
     return df.limit(n)
 
 
-def write_layer(tables: Mapping[str, DataFrame], root: str, layer: str) -> dict[str, str]:
+def write_layer(
+    tables: Mapping[str, DataFrame], root: str, layer: str, concurrent: int = 4
+) -> dict[str, str]:
     """Write every table of a layer to ``root/layer/<table>``, replacing it whole.
 
-    Returns the path of each table so that the next step can read the stored
-    copy, which cuts the lineage and lets filters reach the Parquet scan.
+    The tables are independent, so up to ``concurrent`` of them are written as
+    simultaneous Spark jobs; small tables then share the executors instead of
+    waiting for each other.  Returns the path of each table so that the next
+    step can read the stored copy, which cuts the lineage and lets filters
+    reach the Parquet scan.
     """
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(root, layer, name)
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = {name: os.path.join(root, layer, name) for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(paths[name])
+
+    if concurrent <= 1 or len(tables) <= 1:
+        for name in tables:
+            write(name)
+    else:
+        with ThreadPoolExecutor(max_workers=min(concurrent, len(tables))) as pool:
+            for done in [pool.submit(write, name) for name in tables]:
+                done.result()
     return paths
 
 
@@ -114,16 +127,16 @@ def publish_mart(
 ) -> dict[str, str]:
     """Create ``namespace`` if missing and drop and recreate each table in it.
 
-    Each table is written as Parquet under ``root/<namespace>/<table>`` and
-    registered in the session catalog as an external table over that path, so
-    the data outlives the session and a rerun simply replaces it.
+    Each table is written as Parquet under ``root/<namespace>/<table>`` (the
+    tables concurrently) and registered in the session catalog as an external
+    table over that path, so the data outlives the session and a rerun simply
+    replaces it.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    paths = write_layer(tables, root, namespace)
     names = {}
-    for name, df in tables.items():
-        path = os.path.join(root, namespace, name)
+    for name, path in paths.items():
         full = f"{namespace}.{name}"
-        df.write.mode("overwrite").parquet(path)
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         spark.catalog.createTable(full, path=path, source="parquet")
         names[name] = full
