@@ -299,18 +299,22 @@ def pareto_orders(fact: DataFrame, threshold: float = 80.0) -> Pareto:
     orders = stable(
         order_leakage(fact).withColumn("_key", F.round("order_leakage", _TIE_DECIMALS))
     )
-    totals = orders.agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.sum("order_leakage").alias("all_leakage"),
-        F.min("order_id").alias("lo"),
-        F.max("order_id").alias("hi"),
+    values = stable(
+        orders.groupBy("_key").agg(
+            F.count(F.lit(1)).alias("cnt"),
+            F.sum("order_leakage").alias("amount"),
+            F.min("order_id").alias("lo"),
+            F.max("order_id").alias("hi"),
+        )
+    )
+    totals = values.agg(
+        F.sum("cnt").alias("n_orders"),
+        F.sum("amount").alias("all_leakage"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
     ).first()
-    n_orders = int(totals["n_orders"])
+    n_orders = int(totals["n_orders"] or 0)
     all_leakage = None if totals["all_leakage"] is None else float(totals["all_leakage"])
-    values = orders.groupBy("_key").agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum("order_leakage").alias("amount")
-    )
-    values = stable(values)
     offs = value_offsets(values, "_key", ["cnt", "amount"], descending=True, nulls_first=True)
     denom = F.lit(all_leakage if all_leakage else None).cast("double")
     offs = offs.withColumn("running_leakage_pct", F.lit(100.0) * F.col("through_amount") / denom)
