@@ -103,3 +103,35 @@ def test_explicit_null_discount_stays_null(spark, workdir):
         f.write("order_item_id,order_id,product_id,quantity,unit_price,discount_amount,total_price\n"
                 "1,1,10,2,3.50,,7.00\n")
     assert load_source(spark, "order_items", path, "csv").first().discount_amount is None
+
+
+def test_discount_bucket_edges_are_exact(spark):
+    from marginscope.plans.analysis import order_discount_buckets
+
+    # discount / gross exactly on and around the 0.1 and 0.3 edges.
+    rows = [
+        (1, D("9.99"), D("100.00")), (2, D("10.00"), D("100.00")), (3, D("29.99"), D("100.00")),
+        (4, D("30.00"), D("100.00")), (5, D("1.00"), D("0.00")), (6, None, D("50.00")),
+        (7, D("1.00"), D("3.00")),
+    ]
+    fact = spark.createDataFrame(
+        [(o, d, g, 1, 0.0) for o, d, g in rows],
+        "order_id bigint, discount_amount decimal(10,2), gross_revenue decimal(20,2), "
+        "quantity int, net_profit double",
+    )
+    got = {r.order_id: r.discount_bucket for r in order_discount_buckets(fact).collect()}
+    assert got == {1: "Low", 2: "Medium", 3: "Medium", 4: "High", 5: "Low", 6: "Low", 7: "High"}
+
+
+@pytest.mark.parametrize("later,earlier,months", [
+    (date(2024, 3, 15), date(2023, 1, 10), 14),
+    (date(2024, 2, 29), date(2024, 1, 31), 0),
+    (date(2024, 3, 1), date(2024, 1, 31), 1),
+    (date(2024, 12, 31), date(2024, 12, 31), 0),
+    (date(2025, 1, 30), date(2024, 1, 31), 11),
+])
+def test_whole_months(spark, later, earlier, months):
+    from marginscope.functions.expressions import whole_months
+
+    df = spark.createDataFrame([(later, earlier)], "a date, b date")
+    assert df.select(whole_months("a", "b").alias("m")).first().m == months
