@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.operators import allocation, cleaning, facts, mart, quality
 from marginscope.operators.cleaning import Cleaned, clean_all
-from marginscope.plans import analysis, drilldown, pipeline, reports
+from marginscope.plans import analysis, drilldown, publish, reports
 from marginscope.session import output_root, scratch_folder
 from marginscope.sources.io import SOURCE_FILES, load_source, load_sources, preview
 from marginscope.streaming import daily_leakage
@@ -108,7 +108,7 @@ def audit_cleaned_links(spark, source_dir):
 
 
 def audit_mart(spark, source_dir):
-    return quality.audit_mart(pipeline.mart_tables(cleaned_tables(spark, source_dir)))
+    return quality.audit_mart(publish.mart_tables(cleaned_tables(spark, source_dir)))
 
 
 def reconcile_order_facts(spark, source_dir):
@@ -163,26 +163,34 @@ def fact_order_items(spark, source_dir):
 # Pipelines that publish ---------------------------------------------------
 
 def stage_sources(spark, source_dir, root=None, strict=False):
-    return pipeline.stage_sources(spark, source_dir, root or output_root(spark), strict=strict)
+    return publish.stage_sources(spark, source_dir, root or output_root(spark), strict=strict)
 
 
 def build_flat_fact(spark, source_dir, root=None):
     root = root or output_root(spark)
-    pipeline.stage_sources(spark, source_dir, root)
-    return pipeline.build_flat_fact(spark, root)
+    publish.stage_sources(spark, source_dir, root)
+    return publish.build_flat_fact(spark, root)
 
 
 def publish_star_schema(spark, source_dir, root=None, strict=False):
     root = root or output_root(spark)
-    pipeline.stage_sources(spark, source_dir, root)
-    return pipeline.publish_star_schema(spark, root, strict=strict)
+    publish.stage_sources(spark, source_dir, root)
+    return publish.publish_star_schema(spark, root, strict=strict)
 
 
 def refresh_fact_month(spark, source_dir, month="2024-11-01", root=None):
     root = root or output_root(spark)
-    pipeline.stage_sources(spark, source_dir, root)
-    pipeline.build_flat_fact(spark, root)
-    return pipeline.refresh_fact_month(spark, root, month)
+    publish.stage_sources(spark, source_dir, root)
+    publish.build_flat_fact(spark, root)
+    return publish.refresh_fact_month(spark, root, month)
+
+
+def publish_reports(spark, source_dir, root=None):
+    """Stage the sources, store the flat fact and publish every report table."""
+    root = root or output_root(spark)
+    publish.stage_sources(spark, source_dir, root)
+    publish.build_flat_fact(spark, root)
+    return publish.publish_reports(spark, root)
 
 
 def stream_daily_order_leakage(spark, source_dir, files_per_batch=1):

@@ -1 +1 @@
-"""Business questions, drill-downs and reports over the flat fact, and the pipelines."""
+"""Business questions, drill-downs and reports over the flat fact, and publishing of layers."""

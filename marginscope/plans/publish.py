@@ -1,4 +1,4 @@
-"""End-to-end pipelines: stage the sources, build and store the flat fact,
+"""Publishing: stage the sources, build and store the flat fact,
 publish the star schema, and refresh one month of the stored fact.
 
 Layers live under one root folder: ``raw`` (the sources as received),
@@ -180,3 +180,53 @@ def publish_star_schema(
     if strict:
         require_clean(spark.read.parquet(os.path.join(root, "checks", "mart_audit")))
     return _row_counts(spark, stored)
+
+
+def report_builders() -> dict:
+    """Report name -> function of the flat fact, for :func:`publish_reports`."""
+    from marginscope.plans import analysis, drilldown, reports
+
+    return {
+        "leakage_total": analysis.leakage_total,
+        "leakage_by_type": analysis.leakage_by_type,
+        "leakage_by_quarter": analysis.leakage_by_quarter,
+        "leakage_by_channel": analysis.leakage_by_channel,
+        "profit_by_region": analysis.profit_by_region,
+        "leakage_by_segment": analysis.leakage_by_segment,
+        "refunds_by_category": analysis.refunds_by_category,
+        "campaign_margin": analysis.campaign_margin,
+        "discount_buckets": analysis.discount_buckets,
+        "segment_profitability": analysis.segment_profitability,
+        "loss_making_products": analysis.loss_making_products,
+        "leakage_by_tenure": analysis.leakage_by_tenure,
+        "leakage_pareto": analysis.leakage_pareto,
+        "refunds_by_subcategory": drilldown.refunds_by_subcategory,
+        "refunds_by_product": drilldown.refunds_by_product,
+        "refunds_by_region_segment": drilldown.refunds_by_region_segment,
+        "subcategory_refund_reasons": drilldown.subcategory_refund_reasons,
+        "channel_leakage_by_type": drilldown.channel_leakage_by_type,
+        "channel_segments": drilldown.channel_segments,
+        "channel_categories": drilldown.channel_categories,
+        "discounts_vs_refunds": drilldown.discounts_vs_refunds,
+        "channel_refund_reasons": drilldown.channel_refund_reasons,
+        "revenue_waterfall": reports.revenue_waterfall,
+        "profit_by_discount_bucket": reports.profit_by_discount_bucket,
+        "refund_value_share": reports.refund_value_share,
+        "pareto_summary": reports.pareto_summary,
+        "recovery_estimates": reports.recovery_estimates,
+        "leakage_by_cohort": reports.leakage_by_cohort,
+        "leakage_dense_rank": reports.leakage_dense_rank,
+        "leakage_rate_by_dimension": reports.leakage_rate_by_dimension,
+    }
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Compute every report from the stored flat fact and write each under
+    ``root/reports/<name>``, replacing it.  The stored fact is read once per
+    report with only the columns that report needs, and month partitions and
+    sorted row groups let label filters skip data.  Returns one row per report
+    with its row count."""
+    fact = spark.read.parquet(os.path.join(root, "fact")).drop("order_month")
+    built = {name: fn(fact) for name, fn in report_builders().items()}
+    paths = write_layer(built, root, "reports")
+    return _row_counts(spark, read_layer(spark, paths))

@@ -9,34 +9,34 @@ import frames
 from golden import write_golden
 from marginscope import jobs
 from marginscope.operators.quality import require_clean
-from marginscope.plans import pipeline
+from marginscope.plans import publish
 
 
 def test_stage_and_publish_round_trip(spark, workdir):
     src = frames.data_dir("sf0.001")
     root = os.path.join(workdir, "out")
-    counts = {r.table_name: r.rows for r in pipeline.stage_sources(spark, src, root).collect()}
+    counts = {r.table_name: r.rows for r in publish.stage_sources(spark, src, root).collect()}
     cleaned = jobs.cleaned_tables(spark, src)
     assert counts == {k: v.count() for k, v in cleaned.as_dict().items()}
     for layer in ("raw", "staging", "checks", "quarantine", "cleaned"):
         assert os.path.isdir(os.path.join(root, layer))
     stored = spark.read.parquet(os.path.join(root, "cleaned", "orders"))
     assert stored.schema == cleaned.orders.schema
-    mart = {r.table_name: r.rows for r in pipeline.publish_star_schema(spark, root).collect()}
+    mart = {r.table_name: r.rows for r in publish.publish_star_schema(spark, root).collect()}
     assert set(mart) == {"dim_customers", "dim_products", "dim_dates", "fact_orders", "fact_order_items"}
     assert spark.table("margin_mart.fact_orders").count() == mart["fact_orders"]
     # A second publish replaces the tables whole.
-    again = {r.table_name: r.rows for r in pipeline.publish_star_schema(spark, root).collect()}
+    again = {r.table_name: r.rows for r in publish.publish_star_schema(spark, root).collect()}
     assert again == mart
 
 
 def test_stored_fact_and_month_refresh(spark, workdir):
     src = frames.data_dir("sf0.001")
     root = os.path.join(workdir, "out")
-    pipeline.stage_sources(spark, src, root)
-    fact = pipeline.build_flat_fact(spark, root)
+    publish.stage_sources(spark, src, root)
+    fact = publish.build_flat_fact(spark, root)
     full = fact.count()
-    month = pipeline.refresh_fact_month(spark, root, "2024-11-01")
+    month = publish.refresh_fact_month(spark, root, "2024-11-01")
     expected = jobs.fact_of(spark, src).filter(
         (F.col("order_date") >= "2024-11-01") & (F.col("order_date") < "2024-12-01")
     )
@@ -52,13 +52,28 @@ def test_stored_fact_and_month_refresh(spark, workdir):
 def test_strict_mode_refuses_to_publish(spark, workdir):
     root = os.path.join(workdir, "out")
     with pytest.raises(ValueError):
-        pipeline.stage_sources(spark, frames.data_dir("odd"), root, strict=True)
+        publish.stage_sources(spark, frames.data_dir("odd"), root, strict=True)
     assert not os.path.exists(os.path.join(root, "cleaned"))
 
 
 def test_golden_shop_passes_strict_staging(spark, workdir):
     src = write_golden(spark, os.path.join(workdir, "src"))
     root = os.path.join(workdir, "out")
-    pipeline.stage_sources(spark, src, root, strict=True)
+    publish.stage_sources(spark, src, root, strict=True)
     audit = jobs.audit_cleaned_links(spark, src)
     require_clean(audit)
+
+
+def test_published_reports_equal_reports_over_the_fact(spark, workdir):
+    src = frames.data_dir("sf0.001")
+    root = os.path.join(workdir, "out")
+    publish.stage_sources(spark, src, root)
+    publish.build_flat_fact(spark, root)
+    counts = {r.table_name: r.rows for r in publish.publish_reports(spark, root).collect()}
+    fact = jobs.fact_of(spark, src)
+    for name in ("leakage_by_channel", "leakage_pareto", "revenue_waterfall", "campaign_margin"):
+        want = publish.report_builders()[name](fact)
+        got = spark.read.parquet(os.path.join(root, "reports", name))
+        cols = want.columns
+        assert counts[name] == want.count()
+        assert frames.diff_rows(frames.rows_of_spark(got, cols), frames.rows_of_spark(want, cols)) is None
