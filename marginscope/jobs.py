@@ -344,3 +344,7 @@ def leakage_rate_by_dimension(spark, source_dir):
 
 def refund_matrix(spark, source_dir):
     return reports.refund_matrix(fact_of(spark, source_dir))
+
+
+def refund_reason_matrix(spark, source_dir):
+    return reports.refund_reason_matrix(fact_of(spark, source_dir))

@@ -305,6 +305,13 @@ REFUND_MATRIX_SQL = _over_fact(
 FROM fact GROUP BY category"""
 )
 
+REFUND_REASON_MATRIX_SQL = _over_fact(
+    f"""SELECT category, refund_reason, refund_count, {R('v')} AS refund_value,
+  {R(pct_sql('v', 'sum(v) OVER (PARTITION BY category)'))} AS category_value_pct
+FROM (SELECT category, refund_reason, count(*) AS refund_count, sum(allocated_refund) AS v
+  FROM fact WHERE allocated_refund > 0 GROUP BY category, refund_reason)"""
+)
+
 REFRESH_FACT_MONTH_SQL = _over_fact(
     "SELECT * FROM fact WHERE order_date >= DATE '2024-11-01' AND order_date < DATE '2024-12-01'"
 )

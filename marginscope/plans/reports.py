@@ -231,3 +231,34 @@ def refund_matrix(
         .agg(round2(F.sum("allocated_refund")))
         .orderBy(F.col("category").asc_nulls_first())
     )
+
+
+def refund_reason_matrix(fact: DataFrame) -> DataFrame:
+    """Refund value by product category and refund reason, over rows that carry
+    a refund, with each reason's share of its category's refund value.
+
+    The table is kept long, one row per (category, reason), rather than
+    pivoted: reasons come from the data, so a pivot's columns would too.  The
+    share is a window over the aggregated pairs, which stay few however large
+    the fact grows.
+    """
+    g = (
+        fact.filter(F.col("allocated_refund") > 0)
+        .groupBy("category", "refund_reason")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("refund_count"),
+            F.sum("allocated_refund").alias("_v"),
+        )
+    )
+    share = pct(F.col("_v"), F.sum("_v").over(Window.partitionBy("category")))
+    return g.select(
+        "category",
+        "refund_reason",
+        "refund_count",
+        round2(F.col("_v")).alias("refund_value"),
+        round2(share).alias("category_value_pct"),
+    ).orderBy(
+        F.col("category").asc_nulls_first(),
+        F.col("refund_value").desc(),
+        F.col("refund_reason").asc_nulls_first(),
+    )

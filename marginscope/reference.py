@@ -43,6 +43,7 @@ def reference_statements() -> dict[str, str]:
         "audit_mart": ops.AUDIT_MART_SQL,
         "refresh_fact_month": plans.REFRESH_FACT_MONTH_SQL,
         "refund_matrix": plans.REFUND_MATRIX_SQL,
+        "refund_reason_matrix": plans.REFUND_REASON_MATRIX_SQL,
         "stream_daily_order_leakage": stream.DAILY_ORDER_LEAKAGE_SQL,
         "leakage_total": plans.LEAKAGE_TOTAL_SQL,
         "leakage_by_type": plans.LEAKAGE_BY_TYPE_SQL,

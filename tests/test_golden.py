@@ -134,6 +134,25 @@ def test_reason_percentages(spark):
     assert shares == {"Damaged": 75.0, "Wrong Item": 25.0}
 
 
+def test_refund_reason_matrix_shares_within_category(spark):
+    rows = [
+        ("Toys", "Damaged", 3.0),
+        ("Toys", "Damaged", 1.0),
+        ("Toys", None, 4.0),
+        ("Toys", "Wrong Item", 0.0),
+        (None, "Damaged", 2.0),
+        ("Books", "Late", 5.0),
+    ]
+    fact = spark.createDataFrame(rows, "category string, refund_reason string, allocated_refund double")
+    got = [tuple(r) for r in reports.refund_reason_matrix(fact).collect()]
+    assert got == [
+        (None, "Damaged", 1, 2.0, 100.0),
+        ("Books", "Late", 1, 5.0, 100.0),
+        ("Toys", None, 1, 4.0, 50.0),
+        ("Toys", "Damaged", 2, 4.0, 50.0),
+    ]
+
+
 def test_empty_fact_gives_one_row_of_nulls(fact):
     empty = fact.limit(0)
     r = analysis.leakage_total(empty).collect()

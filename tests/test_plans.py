@@ -17,8 +17,8 @@ JOBS = [
     "subcategory_refund_reasons", "channel_leakage_by_type", "channel_segments",
     "channel_categories", "discounts_vs_refunds", "channel_refund_reasons", "revenue_waterfall",
     "profit_by_discount_bucket", "refund_value_share", "pareto_summary", "recovery_estimates",
-    "leakage_by_cohort", "leakage_dense_rank", "leakage_rate_by_dimension", "fact_order_items",
-    "flat_fact_without_fanout", "audit_sources", "audit_mart", "clean_orders", "quarantined_orders",
+    "leakage_by_cohort", "leakage_dense_rank", "leakage_rate_by_dimension", "refund_reason_matrix",
+    "fact_order_items", "flat_fact_without_fanout", "audit_sources", "audit_mart", "clean_orders", "quarantined_orders",
 ]
 
 
