@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -217,6 +218,12 @@ def report_builders() -> dict:
         "leakage_by_cohort": reports.leakage_by_cohort,
         "leakage_dense_rank": reports.leakage_dense_rank,
         "leakage_rate_by_dimension": reports.leakage_rate_by_dimension,
+        "leakage_by_year_quarter": partial(analysis.leakage_by_quarter, by_year=True),
+        "subcategory_refund_share": partial(
+            reports.refund_value_share, by="subcategory", subcategory=None
+        ),
+        "refund_matrix": reports.refund_matrix,
+        "refund_reason_matrix": reports.refund_reason_matrix,
     }
 
 

@@ -71,7 +71,9 @@ def test_published_reports_equal_reports_over_the_fact(spark, workdir):
     publish.build_flat_fact(spark, root)
     counts = {r.table_name: r.rows for r in publish.publish_reports(spark, root).collect()}
     fact = jobs.fact_of(spark, src)
-    for name in ("leakage_by_channel", "leakage_pareto", "revenue_waterfall", "campaign_margin"):
+    names = ("leakage_by_channel", "leakage_pareto", "revenue_waterfall", "campaign_margin",
+             "leakage_by_year_quarter", "refund_matrix", "refund_reason_matrix")
+    for name in names:
         want = publish.report_builders()[name](fact)
         got = spark.read.parquet(os.path.join(root, "reports", name))
         cols = want.columns
