@@ -144,40 +144,62 @@ def learn(labelled: DataFrame, sample: int = 2000, min_share: float = 0.03) -> L
     return LanguageFilter.build(languages, {k: g.to_numpy().view(np.uint64) for k, g in common.groupby("lang").gram})
 
 
-def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (in place of columns so named).
-
-    ``score`` is the share of the text's character n-grams that are common in the
-    language.  A null text, or one without letters, gets ``und`` and 0, as does
-    every text if the model has no language.  Only ``text`` is looked at.
-    """
+def _predict(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+    """``text``, the other columns of ``docs`` as the struct ``rest``, ``lang_pred``
+    and ``score``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    replaced = [c for c in docs.columns if c.lower() in ("lang_pred", "score")]
-    rows = docs.drop(*replaced).select("text", F.struct("*").alias("row"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"] or [F.lit(None).cast("string").alias("none")]
+    rows = docs.select("text", F.struct(*others).alias("rest"))
+
+    def has_letters(text: str) -> bool:
+        parts = (text[i : i + PART].encode("utf-32-le", "replace") for i in range(0, len(text), PART))
+        return any((_folded()[np.frombuffer(part, "<u4")] != 32).any() for part in parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         chance = model.chance()
-        letters = _folded()
         for batch in batches:
             languages, scores = [], []
             for text in batch.column(0):
                 text = text.as_py() or ""
-                if model.languages and any((letters[np.frombuffer(text[i : i + PART].encode("utf-32-le", "replace"), "<u4")] != 32).any() for i in range(0, len(text), PART)):
+                best, score = UNKNOWN, 0.0
+                if model.languages and has_letters(text):
                     shares = model.shares(text, chance)
-                    best = int(shares.argmax())
-                    languages.append(model.languages[best])
-                    scores.append(float(shares[best]))
-                else:
-                    languages.append(UNKNOWN)
-                    scores.append(0.0)
-            columns = [batch.column(1), pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "lang_pred", "score"])
+                    best, score = model.languages[int(shares.argmax())], float(shares.max())
+                languages.append(best)
+                scores.append(score)
+            columns = [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["text", "rest", "lang_pred", "score"])
+
+    schema = StructType(list(rows.schema.fields)).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(run, schema)
+
+
+def _columns_back(docs: DataFrame) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns]
+
+
+def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (in place of columns so named).
+
+    ``score`` is the share of the text's character n-grams that are common in the
+    language.  A null text, or one without letters, gets ``und`` and 0, as does
+    every text if the model has no language.  Only ``text`` is looked at.
+    """
+    docs = docs.drop(*[c for c in docs.columns if c.lower() in ("lang_pred", "score")])
+    return _predict(docs, model).select(*_columns_back(docs), "lang_pred", "score")
+
 
-    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(run, schema).select("row.*", "lang_pred", "score")
+def keep_known(docs: DataFrame, model: LanguageFilter, least_score: float = 0.2) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language of the model, with all their
+    columns.  Texts without letters, and those with fewer than ``least_score`` of their
+    n-grams common in the best language, are left out; without any language all stay."""
+    if not model.languages:
+        return docs
+    known = _predict(docs, model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+    return known.select(*_columns_back(docs))
 
 
 def held_out(doc_id: Column) -> Column:
     """The third of the documents that is kept from learning, to measure accuracy."""
-    return F.crc32(doc_id.cast("string")) % 3 == 1
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1

@@ -11,18 +11,13 @@ different hashes contribute by chance.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.llm.text_columns import let, words
 
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
-# Documents next to each other in id order are compared within ranges of about
-# this many documents; more ranges than MAX_RANGES are not needed for balance.
-RANGE_ROWS = 2000
-MAX_RANGES = 10_000
 
 
 def signature(text: Column, shingle: int = 5) -> Column:
@@ -82,62 +77,10 @@ def as_hex(signature: Column) -> Column:
     return F.lower(F.array_join(F.transform(signature, lambda b: F.lpad(F.hex(b.cast("int") + 128), 2, "0")), ""))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` from the document with the next smaller ``doc_id``;
-    the last is followed by the first.
+def fingerprint(docs: DataFrame, text: str = "text", name: str = "signature", shingle: int = 5) -> DataFrame:
+    """``docs`` with the fingerprint of the column ``text`` as the column ``name``.
 
-    Ids are cut into ranges at quantiles.  Each range also gets a copy of the
-    first document of the next, so that all ranges are ordered separately.
+    A null text has the fingerprint of an empty one, and equal texts have equal
+    fingerprints.  An empty table stays empty.
     """
-    rows = docs.count()
-    ranges = min(MAX_RANGES, rows // RANGE_ROWS + 1)
-    cuts = docs.select(F.col("doc_id").cast("double").alias("k")).approxQuantile("k", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if rows and ranges > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    place = F.col("doc_id").cast("double")
-    if len(splits) > 2:
-        ranged = Bucketizer(splits=splits, inputCol="_k", outputCol="_range").transform(docs.withColumn("_k", place)).drop("_k")
-    else:
-        ranged = docs.withColumn("_range", F.lit(0.0))
-    ranged = ranged.withColumn("_copy", F.lit(False))
-
-    # One row for each range: its first document follows the last of the range above.
-    firsts = ranged.groupBy("_range").agg(F.max("doc_id").alias("_first"))
-    above = F.lead("_range").over(Window.orderBy("_range"))
-    lowest = F.min("_range").over(Window.partitionBy())
-    firsts = firsts.select("_first", F.coalesce(above, lowest).alias("_to"))
-    copies = (
-        ranged.join(F.broadcast(firsts), F.col("doc_id") == F.col("_first"))  # at most MAX_RANGES ids
-        .withColumn("_range", F.col("_to")).withColumn("_copy", F.lit(True)).select(*ranged.columns)
-    )
-    order = Window.partitionBy("_range").orderBy(F.col("_copy"), F.col("doc_id").desc())
-    follows = ranged.unionByName(copies).withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
-    return follows.filter("not _copy").drop("_copy", "_range")
-
-
-def compare_with_edit(docs: DataFrame, shingle: int = 5) -> DataFrame:
-    """Fingerprint every text, and an edited text whose last half is replaced by
-    the beginning of the next document (by descending ``doc_id``).
-
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, and the likeness of the text's fingerprint to the
-    edited one (``near_edited``) and to the next document's (``near_next``).  A
-    null text is empty.  Equal texts have equal fingerprints.  A single document
-    is followed by itself; an empty table gives no rows.  ``doc_id`` should be
-    unique; of rows that repeat one, any may come first.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    signed = with_next(texts.withColumn("signature", signature(F.col("text"), shingle)), ["text", "signature"])
-    n = F.length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), n - half), F.substr("next_text", F.lit(1), half))
-    compared = signed.withColumn("n_chars", n.cast("long")).withColumn("edited", edited).select(
-        "doc_id", "n_chars", "signature", "next_signature",
-        F.sha2("edited", 256).alias("edited_sha256"), signature(F.col("edited"), shingle).alias("edited_signature"),
-    )
-    return compared.select(
-        "doc_id", "n_chars", "edited_sha256",
-        as_hex(F.col("signature")).alias("fingerprint"),
-        as_hex(F.col("edited_signature")).alias("edited_fingerprint"),
-        likeness(F.col("signature"), F.col("edited_signature")).alias("near_edited"),
-        likeness(F.col("signature"), F.col("next_signature")).alias("near_next"),
-    )
+    return docs.withColumn(name, signature(F.col(text), shingle))

@@ -13,6 +13,7 @@ that is joined back to the documents by their rank among those of equal length.
 from __future__ import annotations
 
 import heapq
+import os
 import struct
 import zlib
 from array import array
@@ -23,8 +24,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from marginscope.llm.bpe import SPLIT_PATTERN
 from marginscope.llm.chunks import ChunkEncoder
 
 # Documents are cut at multiples of this many tokens, at which running
@@ -103,28 +104,30 @@ def crc_between(before: np.ndarray, through: np.ndarray, n_bytes: np.ndarray) ->
     return crc ^ through.astype(np.uint32)
 
 
-_encoders: dict[tuple, ChunkEncoder] = {}
+_encoders: dict[int, ChunkEncoder] = {}
 
 
-def _worker_encoder(ranks: dict[bytes, int], pattern: str) -> ChunkEncoder:
-    import tiktoken
-
-    key = (len(ranks), hash(frozenset(ranks.items())), pattern)
+def _worker_encoder(tokenizer: str) -> ChunkEncoder:
+    """One encoder for each worker process and tokenizer, kept between tasks."""
+    key = hash(tokenizer)
     if key not in _encoders:
-        encode = tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_ordinary
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+        model = Tokenizer.from_str(tokenizer)
+        model.encode_special_tokens = True  # their strings in a text are ordinary text
+        encode = model.encode_batch_fast
         _encoders.clear()
-        _encoders[key] = ChunkEncoder(lambda texts: [array("I", encode(t)).tobytes() for t in texts])
+        _encoders[key] = ChunkEncoder(lambda texts: [array("I", e.ids).tobytes() for e in encode(texts, add_special_tokens=False)])
     return _encoders[key]
 
 
-def measure(docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacity: int, pattern: str) -> DataFrame:
+def measure(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenise every text and keep its length, its place among the lengths seen
     by the same task, and running checksums at every :data:`GRID` tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(shared.value, pattern)
+        encoder = _worker_encoder(shared.value)
         task, seen, n_full = TaskContext.get().partitionId(), [0] * capacity, 0
         for batch in batches:
             rows = []
@@ -167,10 +170,9 @@ def _piece_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def pack(
-    docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacity: int = 2048, pattern: str = SPLIT_PATTERN
-) -> DataFrame:
-    """Lay out all texts of ``docs`` in sequences of ``capacity`` tokens.
+def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
+    """Lay out all texts of ``docs`` in sequences of ``capacity`` tokens, by a
+    byte-level BPE ``tokenizer`` in the JSON form of the tokenizers library.
 
     Returns one row for each piece of a document: ``doc_id``, ``start`` (tokens
     of the document before it), ``length``, ``ids_crc32`` (of its ids as
@@ -184,7 +186,7 @@ def pack(
     if capacity % GRID:
         raise ValueError(f"capacity must be a multiple of {GRID}")
     spark = docs.sparkSession
-    lengths = measure(docs, ranks, end_id, capacity, pattern).checkpoint()
+    lengths = measure(docs, tokenizer, end_id, capacity).checkpoint()
 
     # Ranks run on from task to task; both tables have a row or less than
     # `capacity` rows for each task.

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginscope.llm.wordhash import Words, text_slices
 
@@ -136,17 +137,42 @@ def _cut(size: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(4),
                     pa.array(n_words, pa.int64()),
                     pa.array(n_removed, pa.int64()),
                     pa.array(kept_hashes, pa.string()),
                     pa.array(texts, pa.binary()).cast(pa.string()),
                 ],
-                ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
+                ["doc_id", "rest", "n_words", "n_removed", "kept_sha256", "kept_text"],
             )
 
     return run
 
 
+def _cut_all(docs: DataFrame, window: int, others: list[str]) -> DataFrame:
+    """Outcome for every row, with its columns ``others`` as the struct ``rest``."""
+    texts = docs.select("doc_id", "text")
+    anchors = texts.mapInArrow(_anchors(window), "anchor long, doc_id long")
+    shared = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
+    seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
+    first = (
+        texts.join(seeds, "doc_id")
+        .select("doc_id", "text", "anchors")
+        .mapInArrow(_windows_at_anchors(window), "window long, doc_id long")
+        .groupBy("window")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("window").alias("first_windows"))
+    )
+    known = seeds.join(first, "doc_id", "left").checkpoint()
+    rest = F.struct(*[F.col(f"`{c}`") for c in others] or [F.lit(None).cast("string").alias("none")])
+    rows = docs.select("doc_id", "text", rest.alias("rest")).join(known, "doc_id", "left").select("doc_id", "text", "anchors", "first_windows", "rest")
+    schema = StructType([f for f in rows.schema.fields if f.name in ("doc_id", "rest")])
+    for name, kind in (("n_words", "long"), ("n_removed", "long"), ("kept_sha256", "string"), ("kept_text", "string")):
+        schema = schema.add(name, kind)
+    return rows.mapInArrow(_cut(window), schema)
+
+
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Remove each word covered by a ``window``-word run that also starts earlier:
     in a document with a smaller ``doc_id``, or earlier in the same one.
@@ -161,22 +187,18 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     document, so none removes the other.  An empty table gives no rows.  Other
     columns of ``docs`` are ignored.
     """
-    docs = docs.select("doc_id", "text")
-    anchors = docs.mapInArrow(_anchors(window), "anchor long, doc_id long")
-    shared = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
-    seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
-    first = (
-        docs.join(seeds, "doc_id")
-        .select("doc_id", "text", "anchors")
-        .mapInArrow(_windows_at_anchors(window), "window long, doc_id long")
-        .groupBy("window")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("window").alias("first_windows"))
-    )
-    known = seeds.join(first, "doc_id", "left").checkpoint()
-    return (
-        docs.join(known, "doc_id", "left")
-        .select("doc_id", "text", "anchors", "first_windows")
-        .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
-    )
+    return _cut_all(docs, window, []).drop("rest")
+
+
+def cut_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+    """``docs`` with the ``kept_text`` of :func:`remove_repeats` as ``text``, and its
+    length as ``n_chars`` if there is such a column.  No row is left out: a document
+    that only repeats others keeps an empty text.  A null text stays null."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = _cut_all(docs.withColumn("_null", F.col("text").isNull()), window, [*others, "_null"])
+    text = F.when(~F.col("rest._null"), F.col("kept_text"))
+    new = {"doc_id": F.col("doc_id"), "text": text}
+    if "n_chars" in others:
+        changed = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("n_removed") > 0, changed).otherwise(F.col("rest.n_chars"))
+    return cut.select(*[new[c].alias(c) if c in new else F.col(f"rest.`{c}`") for c in docs.columns])
