@@ -48,6 +48,9 @@ LABELLED_PAGES = (
     ((4, 1, 0, 0), (3, 0.7, 0, 0), (28, 0, 0, 1), (33, 0.06, 0, 1), (41, 0, 0, 1), (5, 0.8, 0, 0), (12, 0.9, 0, 0), (15, 0.6, 0, 0)),
     ((20, 0.9, 0, 0), (18, 0.8, 0, 0), (25, 0.7, 0, 0), (10, 0, 0, 1), (75, 0, 0, 1), (16, 0, 0, 1), (2, 1, 0, 0), (4, 1, 0, 0)),
     ((3, 0, 0, 0), (2, 1, 0, 0), (2, 1, 0, 0), (48, 0.2, 0, 1), (52, 0.15, 0, 1), (3, 1, 0, 0), (2, 0, 0, 0), (1, 1, 0, 0)),
+    ((1, 1, -1, 0), (7, 0, -1, 0), (1, 0, 1, 1), (1, 0, 1, 1), (55, 0, 1, 1), (4, 0, 1, 1), (1, 0, 1, 1), (3, 0.4, 1, 1), (15, 0, -1, 0)),
+    ((1, 1, -1, 0), (14, 0, -1, 0), (4, 0, 1, 1), (1, 0, 1, 1), (2, 0, 1, 1), (3, 1, 1, 1), (1, 0, 1, 1), (12, 0, -1, 0), (80, 0, -1, 0)),
+    ((70, 0, -1, 0), (1, 0, 1, 1), (65, 0.1, -1, 0), (45, 0, 1, 1), (2, 1, -1, 0), (33, 0, 1, 1), (90, 0, -1, 0), (2, 0, 1, 1)),
 )
 
 

@@ -1,13 +1,13 @@
-"""Quality rules whose thresholds keep a stated risk of rejecting good documents.
-
-Documents are measured with Spark's own functions.  Each rule rejects documents
-on one side of a cutoff.  Cutoffs come from labelled documents: for every stratum
-(by default the language), rule and candidate cutoff, the good documents that
-would be rejected are counted, and an exact binomial test must show that their
-true share is at most ``risk``.  The level of the tests is divided by their
-number, so all chosen cutoffs keep the promise together with the stated
-confidence.  The strictest cutoff that passes is used; a stratum with too few
-labels to show anything has no cutoff, and its documents pass.
+"""Quality rules whose strictness keeps a stated risk of rejecting good documents.
+
+Documents are measured with Spark's own functions.  Each rule has cutoffs from
+lenient to strict, fixed before any label is seen, and a level of strictness applies
+one cutoff of every rule.  For every stratum (by default the language) and level, the
+labelled good documents that would be rejected are counted, and an exact binomial test
+must show that their true share is at most ``risk``.  The significance of the tests is
+divided by their number, over all levels and strata, so that all choices together keep
+the promise with the stated confidence.  Each stratum uses the strictest level that
+passes; one with too few labels to show anything uses none, and its documents pass.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects documents whose ``value`` is over a cutoff; ``cutoffs`` are the
-    candidates, and are fixed before any label is seen."""
+    """Rejects documents whose ``value`` (SQL over the measures) is over a cutoff.
+    ``cutoffs`` has one for each level, from lenient to strict."""
 
     name: str
     value: str
@@ -36,11 +36,11 @@ class Rule:
 
 
 RULES = (
-    Rule("symbols", "n_symbols / greatest(n_words, 1)", (0.05, 0.1, 0.2, 0.4, 0.8)),
-    Rule("repeated_lines", "100 * n_dup_lines / greatest(n_words, 1)", (0.5, 1, 2, 4, 8)),
-    Rule("repeated_words", "n_repeat_words / greatest(n_words, 1)", (0.1, 0.2, 0.3, 0.4)),
-    Rule("long_words", "word_chars / greatest(n_words, 1)", (8, 10, 12, 16, 24)),
-    Rule("short_words", "-word_chars / greatest(n_words, 1)", (-4, -3, -2.5, -2)),
+    Rule("symbols for each word", "n_symbols / greatest(n_words, 1)", (1, 0.5, 0.4, 0.3, 0.2, 0.1)),
+    Rule("repeated lines for 100 words", "100 * n_dup_lines / greatest(n_words, 1)", (20, 10, 8, 6, 4, 3)),
+    Rule("words in repeated windows", "n_repeat_words / greatest(n_words, 1)", (0.45, 0.4, 0.35, 0.3, 0.25, 0.2)),
+    Rule("characters in a word", "word_chars / greatest(n_words, 1)", (30, 20, 15, 12, 11, 10)),
+    Rule("short words", "-word_chars / greatest(n_words, 1)", (-1.5, -2, -2.25, -2.5, -2.75, -3)),
 )
 
 
@@ -132,43 +132,28 @@ def _at_most(failures: Column, trials: Column, risk: float) -> Column:
     return F.exp(log_top) * total
 
 
-def certify(labelled: DataFrame, rules: tuple[Rule, ...] = RULES, risk: float = 0.05, confidence: float = 0.95) -> DataFrame:
-    """The strictest proven cutoff of each rule in each stratum.
+def flags(rules: tuple[Rule, ...] = RULES) -> Column:
+    """How many levels reject a document: 0 to the number of levels."""
+    over = [sum((F.expr(rule.value) > cutoff).cast("int") for cutoff in rule.cutoffs) for rule in rules]
+    return F.array_max(F.array(*over))
+
+
+def certify(labelled: DataFrame, levels: int, risk: float = 0.05, confidence: float = 0.95) -> DataFrame:
+    """The strictest proven level of each stratum.
 
     ``labelled`` has ``stratum`` (null forms its own), ``good`` (boolean) and
-    the :data:`MEASURES`, for documents that pass :func:`base_failed`'s rules.
-    Returns ``stratum`` and one column for each rule, null where none is proven.
+    :func:`flags`.  Returns ``stratum`` and ``least_flags``, from which on documents
+    are rejected; null if no level is proven.
     """
-    good = labelled.filter("good")
-    rejected = [
-        F.count_if(F.expr(rule.value) > cutoff).alias(f"{n}_{k}")
-        for n, rule in enumerate(rules)
-        for k, cutoff in enumerate(rule.cutoffs)
+    rejected = [F.count_if(F.col("flags") >= f).alias(f"rejected_{f}") for f in range(1, levels + 1)]
+    counts = labelled.filter("good").groupBy("stratum").agg(F.count(F.lit(1)).alias("trials"), *rejected)
+    counts = counts.withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy()))  # one row for each stratum
+    trials, level = F.col("trials"), F.lit(1 - confidence) / levels / F.col("strata")
+    proven = [
+        F.when((F.col(f"rejected_{f}") < risk * trials) & (_at_most(F.col(f"rejected_{f}"), trials, risk) <= level), F.lit(f))
+        for f in range(1, levels + 1)
     ]
-    counts = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("trials"), *rejected)
-    tests = sum(len(rule.cutoffs) for rule in rules)
-    # the risk is shared by the rules, the level by all tests in all strata
-    share, level = risk / len(rules), (1 - confidence) / tests
-    counts = counts.withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy()))
-    chosen = []
-    for n, rule in enumerate(rules):
-        proven = [
-            F.when(
-                (F.col(f"{n}_{k}") < share * F.col("trials"))
-                & (_at_most(F.col(f"{n}_{k}"), F.col("trials"), share) <= level / F.col("strata")),
-                F.lit(float(cutoff)),
-            )
-            for k, cutoff in enumerate(rule.cutoffs)
-        ]
-        chosen.append(F.array_min(F.array(*proven)).alias(rule.name))
-    return counts.select("stratum", *chosen)
-
-
-def _passes(rules: tuple[Rule, ...]) -> Column:
-    kept = F.lit(True)
-    for rule in rules:
-        kept = kept & ~F.coalesce(F.expr(rule.value) > F.col(rule.name), F.lit(False))
-    return kept
+    return counts.select("stratum", F.array_min(F.array(*proven)).alias("least_flags"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", rules: tuple[Rule, ...] = RULES, risk: float = 0.05) -> DataFrame:
@@ -182,14 +167,16 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", rules: tupl
     measured = (
         docs.select("doc_id", F.col(stratum).alias("stratum"), measures(F.col("text")).alias("m"))
         .select("doc_id", "stratum", "m.*")
-        .withColumn("base_failed", base_failed())
+        .withColumns({"base_failed": base_failed(), "flags": flags(rules)})
         .checkpoint()
     )
     marks = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    cutoffs = certify(measured.filter("not base_failed").join(marks, "doc_id"), rules, risk)
-    cutoffs = cutoffs.withColumnRenamed("stratum", "_stratum")
-    return measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("_stratum")), "left").select(
-        "doc_id", *MEASURES, "base_failed", (~F.col("base_failed") & _passes(rules)).alias("kept")
+    levels = len(rules[0].cutoffs)
+    proven = certify(measured.filter("not base_failed").join(marks, "doc_id"), levels, risk)
+    proven = proven.withColumnRenamed("stratum", "_stratum")
+    passes = F.coalesce(F.col("flags") < F.col("least_flags"), F.lit(True))
+    return measured.join(proven, F.col("stratum").eqNullSafe(F.col("_stratum")), "left").select(
+        "doc_id", *MEASURES, "base_failed", (~F.col("base_failed") & passes).alias("kept")
     )
 
 
