@@ -30,7 +30,7 @@ from marginscope.llm.chunks import ChunkEncoder
 
 # Documents are cut at multiples of this many tokens, at which running
 # checksums are kept, so that a piece's checksum needs no second tokenisation.
-GRID = 32
+GRID = 8
 
 PLACEMENTS = "remainder int, first_rank long, end_rank long, cut int, length int, sequence long, offset int"
 
