@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 # matched together with its neighbours, so such texts are encoded whole.
 _RUN_OF_SPACE = re.compile(r"\s (?!\S)")
 
-MAX_CHUNKS = 600_000
+MAX_CHUNKS = 300_000
 LONGEST_KEPT = 64
 
 

@@ -31,8 +31,9 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
-def tokenizer_file(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+def vocabulary() -> dict[bytes, int]:
+    """Tokens and merge ranks of the tokenizer that all jobs use."""
+    return bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def judge_urls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,14 +43,12 @@ def judge_urls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lay out all documents in training sequences of 2048 tokens."""
-    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
-        return packing.pack(_table(spark, source_dir, "documents"), f.read(), END_OF_DOCUMENT)
+    return packing.pack(_table(spark, source_dir, "documents"), vocabulary(), END_OF_DOCUMENT)
 
 
 def tokenize_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document and decode its ids, with digests of both."""
-    ranks = bpe.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return bpe.round_trip(_table(spark, source_dir, "documents"), ranks, with_ids=False)
+    return bpe.round_trip(_table(spark, source_dir, "documents"), vocabulary(), with_ids=False)
 
 
 def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:

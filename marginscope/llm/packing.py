@@ -13,7 +13,7 @@ that is joined back to the documents by their rank among those of equal length.
 from __future__ import annotations
 
 import heapq
-import os
+import re
 import struct
 import zlib
 from array import array
@@ -21,16 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from marginscope.llm.chunks import ChunkEncoder
+from marginscope.llm.bpe import SPLIT_PATTERN
 
 # Documents are cut at multiples of this many tokens, at which running
 # checksums are kept, so that a piece's checksum needs no second tokenisation.
 GRID = 8
+# Longest part of a text that is tokenised at once, in characters.
+PART = 200_000
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 PLACEMENTS = "remainder int, first_rank long, end_rank long, cut int, length int, sequence long, offset int"
 
@@ -104,35 +107,52 @@ def crc_between(before: np.ndarray, through: np.ndarray, n_bytes: np.ndarray) ->
     return crc ^ through.astype(np.uint32)
 
 
-_encoders: dict[int, ChunkEncoder] = {}
+class Tokenizer:
+    """Byte-level BPE with the tiktoken library; ids are packed as 32-bit integers."""
 
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        encoding = tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.encode_part = encoding.encode_ordinary
 
-def _worker_encoder(tokenizer: str) -> ChunkEncoder:
-    """One encoder for each worker process and tokenizer, kept between tasks."""
-    key = hash(tokenizer)
-    if key not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True  # their strings in a text are ordinary text
-        encode = model.encode_batch_fast
-        _encoders.clear()
-        _encoders[key] = ChunkEncoder(lambda texts: [array("I", e.ids).tobytes() for e in encode(texts, add_special_tokens=False)])
-    return _encoders[key]
+    def encode(self, text: str) -> bytes:
+        """A text of over :data:`PART` characters is cut before single spaces, where
+        the split pattern always cuts."""
+        ids, begin = array("I"), 0
+        while len(text) - begin > PART:
+            cut = SINGLE_SPACE.search(text, begin + PART)
+            if not cut:
+                break
+            ids.extend(self.encode_part(text[begin : cut.start()]))
+            begin = cut.start()
+        ids.extend(self.encode_part(text[begin:]))
+        return ids.tobytes()
 
 
-def measure(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+_tokenizers: dict[int, Tokenizer] = {}
+
+
+def _worker_tokenizer(ranks: dict[bytes, int], pattern: str) -> Tokenizer:
+    """One tokenizer for each worker process and vocabulary, kept between tasks."""
+    key = hash((frozenset(ranks.items()), pattern))
+    if key not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[key] = Tokenizer(ranks, pattern)
+    return _tokenizers[key]
+
+
+def measure(docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacity: int, pattern: str) -> DataFrame:
     """Tokenise every text and keep its length, its place among the lengths seen
     by the same task, and running checksums at every :data:`GRID` tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(shared.value)
+        tokenizer = _worker_tokenizer(shared.value, pattern)
         task, seen, n_full = TaskContext.get().partitionId(), [0] * capacity, 0
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                packed = encoder.encode(text.as_py() or "") + end
+                packed = tokenizer.encode(text.as_py() or "") + end
                 view, crc, sums = memoryview(packed), 0, array("I", [0])
                 for at in range(0, len(packed), 4 * GRID):
                     crc = zlib.crc32(view[at : at + 4 * GRID], crc)
@@ -170,9 +190,11 @@ def _piece_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack(
+    docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacity: int = 2048, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
     """Lay out all texts of ``docs`` in sequences of ``capacity`` tokens, by a
-    byte-level BPE ``tokenizer`` in the JSON form of the tokenizers library.
+    byte-level BPE vocabulary with merge ``ranks``.
 
     Returns one row for each piece of a document: ``doc_id``, ``start`` (tokens
     of the document before it), ``length``, ``ids_crc32`` (of its ids as
@@ -186,7 +208,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) ->
     if capacity % GRID:
         raise ValueError(f"capacity must be a multiple of {GRID}")
     spark = docs.sparkSession
-    lengths = measure(docs, tokenizer, end_id, capacity).checkpoint()
+    lengths = measure(docs, ranks, end_id, capacity, pattern).checkpoint()
 
     # Ranks run on from task to task; both tables have a row or less than
     # `capacity` rows for each task.
