@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.llm import language, packing, quality, simhash, substrings
-from marginscope.llm.jobs import END_OF_DOCUMENT, tokenizer_file
+from marginscope.llm.jobs import END_OF_DOCUMENT, vocabulary
 from marginscope.session import scratch_folder
 
 
@@ -38,8 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Lay out what is left in sequences."""
-    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
-        return packing.pack(docs, f.read(), END_OF_DOCUMENT)
+    return packing.pack(docs, vocabulary(), END_OF_DOCUMENT)
 
 
 STAGES = [
