@@ -1,4 +1,4 @@
-"""marginscope: e-commerce margin and revenue-leakage analytics on Apache Spark.
+"""marginscope: where an online shop loses money after the sale, and preparation of web text.
 
 The library audits and cleans six raw shop tables (customers, products, orders,
 order lines, discounts, refunds), spreads order-level costs and refunds over

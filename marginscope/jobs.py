@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.operators import allocation, cleaning, facts, mart, quality
 from marginscope.operators.cleaning import Cleaned, clean_all
+from marginscope.operators.ranking import stable
 from marginscope.plans import analysis, drilldown, publish, reports
 from marginscope.session import output_root, scratch_folder
 from marginscope.sources.io import SOURCE_FILES, load_source, load_sources, preview
@@ -108,7 +109,10 @@ def audit_cleaned_links(spark, source_dir):
 
 
 def audit_mart(spark, source_dir):
-    return quality.audit_mart(publish.mart_tables(cleaned_tables(spark, source_dir)))
+    tables = publish.mart_tables(cleaned_tables(spark, source_dir))
+    # the rules read the item fact several times, but only its keys
+    keys = ["order_item_id", "order_id", "product_id", "customer_id", "date_id"]
+    return quality.audit_mart(tables | {"fact_order_items": stable(tables["fact_order_items"].select(keys))})
 
 
 def reconcile_order_facts(spark, source_dir):
@@ -179,10 +183,8 @@ def publish_star_schema(spark, source_dir, root=None, strict=False):
 
 
 def refresh_fact_month(spark, source_dir, month="2024-11-01", root=None):
-    root = root or output_root(spark)
-    publish.stage_sources(spark, source_dir, root)
-    publish.build_flat_fact(spark, root)
-    return publish.refresh_fact_month(spark, root, month)
+    """Replace one month of the fact stored under ``root`` (a new folder by default)."""
+    return publish.refresh_fact_month(spark, source_dir, root or output_root(spark), month)
 
 
 def publish_reports(spark, source_dir, root=None):
@@ -199,11 +201,10 @@ def stream_daily_order_leakage(spark, source_dir, files_per_batch=1):
     work = scratch_folder(spark, "daily-order-leakage")
     daily_leakage.start_daily_order_leakage(
         spark,
-        source_dir,
+        os.path.join(source_dir, f"{SOURCE_FILES['orders']}.parquet"),
         os.path.join(work, "checkpoint"),
         os.path.join(work, "states"),
         files_per_batch,
-        file_glob=f"{SOURCE_FILES['orders']}.parquet",
     )
     return daily_leakage.daily_order_leakage(spark, os.path.join(work, "states"))
 
@@ -270,42 +271,43 @@ def leakage_pareto(spark, source_dir):
     return analysis.leakage_pareto(fact_of(spark, source_dir))
 
 
-# Drill-downs ----------------------------------------------------------------
+# Drill-downs: ``slice`` names the category, subcategory or channel to look into,
+# where it is not the default one ----------------------------------------------
 
-def refunds_by_subcategory(spark, source_dir):
-    return drilldown.refunds_by_subcategory(fact_of(spark, source_dir))
+def refunds_by_subcategory(spark, source_dir, **slice):
+    return drilldown.refunds_by_subcategory(fact_of(spark, source_dir), **slice)
 
 
-def refunds_by_product(spark, source_dir):
-    return drilldown.refunds_by_product(fact_of(spark, source_dir))
+def refunds_by_product(spark, source_dir, **slice):
+    return drilldown.refunds_by_product(fact_of(spark, source_dir), **slice)
 
 
-def refunds_by_region_segment(spark, source_dir):
-    return drilldown.refunds_by_region_segment(fact_of(spark, source_dir))
+def refunds_by_region_segment(spark, source_dir, **slice):
+    return drilldown.refunds_by_region_segment(fact_of(spark, source_dir), **slice)
 
 
-def subcategory_refund_reasons(spark, source_dir):
-    return drilldown.subcategory_refund_reasons(fact_of(spark, source_dir))
+def subcategory_refund_reasons(spark, source_dir, **slice):
+    return drilldown.subcategory_refund_reasons(fact_of(spark, source_dir), **slice)
 
 
-def channel_leakage_by_type(spark, source_dir):
-    return drilldown.channel_leakage_by_type(fact_of(spark, source_dir))
+def channel_leakage_by_type(spark, source_dir, **slice):
+    return drilldown.channel_leakage_by_type(fact_of(spark, source_dir), **slice)
 
 
-def channel_segments(spark, source_dir):
-    return drilldown.channel_segments(fact_of(spark, source_dir))
+def channel_segments(spark, source_dir, **slice):
+    return drilldown.channel_segments(fact_of(spark, source_dir), **slice)
 
 
-def channel_categories(spark, source_dir):
-    return drilldown.channel_categories(fact_of(spark, source_dir))
+def channel_categories(spark, source_dir, **slice):
+    return drilldown.channel_categories(fact_of(spark, source_dir), **slice)
 
 
-def discounts_vs_refunds(spark, source_dir):
-    return drilldown.discounts_vs_refunds(fact_of(spark, source_dir))
+def discounts_vs_refunds(spark, source_dir, **slice):
+    return drilldown.discounts_vs_refunds(fact_of(spark, source_dir), **slice)
 
 
-def channel_refund_reasons(spark, source_dir):
-    return drilldown.channel_refund_reasons(fact_of(spark, source_dir))
+def channel_refund_reasons(spark, source_dir, **slice):
+    return drilldown.channel_refund_reasons(fact_of(spark, source_dir), **slice)
 
 
 # Reports ----------------------------------------------------------------------
@@ -318,8 +320,8 @@ def profit_by_discount_bucket(spark, source_dir):
     return reports.profit_by_discount_bucket(fact_of(spark, source_dir))
 
 
-def refund_value_share(spark, source_dir):
-    return reports.refund_value_share(fact_of(spark, source_dir))
+def refund_value_share(spark, source_dir, **slice):
+    return reports.refund_value_share(fact_of(spark, source_dir), **slice)
 
 
 def pareto_summary(spark, source_dir):

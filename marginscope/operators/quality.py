@@ -200,7 +200,7 @@ def audit_mart(mart: Mapping[str, DataFrame]) -> DataFrame:
 
 def require_clean(audit: DataFrame) -> None:
     """Raise if any audit count is non-zero (strict mode)."""
-    bad = audit.filter(F.col("violations") != 0).limit(20).collect()
+    bad = audit.filter(F.col("violations") != 0).collect()  # one row for each rule
     if bad:
         listed = ", ".join(f"{r.table_name} {r.rule}={r.violations}" for r in bad)
         raise ValueError(f"audit failed: {listed}")

@@ -14,31 +14,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of value ranges; the per-range offset table has at most this many rows.
-DEFAULT_RANGES = 512
+# Distinct values that one task orders; the per-range offset table has a row for each
+# range, so at most MAX_RANGES rows.
+VALUES_PER_RANGE = 50_000
+MAX_RANGES = 10_000
 
 
 def stable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
     Used where a plan is read twice (once to size the ranges, once to rank), so
-    both reads see the same rows even if executors are lost in between.  A
-    session without ``spark.checkpoint.dir`` gets a memory-and-disk copy
-    instead, which Spark recomputes from its lineage if an executor is lost.
+    both reads see the same rows even if executors are lost in between.  Needs
+    ``spark.checkpoint.dir``, a folder that all executors share.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError("set spark.checkpoint.dir (a folder shared by all executors)")
     return df.checkpoint(eager=True)
 
 
+def range_cuts(df: DataFrame, value_col: str, ranges: int) -> list[float]:
+    """Bounds that cut the rows into about ``ranges`` equal ranges of ``value_col``,
+    from minus to plus infinity; a few values may give fewer ranges."""
+    probs = [i / ranges for i in range(1, ranges)]
+    known = df.select(F.col(value_col).cast("double").alias("v")).filter("v is not null")
+    cuts = known.approxQuantile("v", probs, 1.0 / (4 * ranges)) if probs else []
+    return [float("-inf"), *sorted(set(cuts)), float("inf")]
+
+
+def with_range(df: DataFrame, value_col: str, cuts: list[float], name: str) -> DataFrame:
+    """Add the number of the range of :func:`range_cuts` that a row's (non-null)
+    value is in."""
+    if len(cuts) < 3:
+        return df.withColumn(name, F.lit(0.0))
+    placed = df.withColumn("_as_double", F.col(value_col).cast("double"))
+    return Bucketizer(splits=cuts, inputCol="_as_double", outputCol=name).transform(placed).drop("_as_double")
+
+
 def _sort_key(value: Column, descending: bool) -> Column:
     v = value.cast("double")
     return -v if descending else v
@@ -50,7 +65,7 @@ def value_offsets(
     measures: Sequence[str],
     descending: bool = False,
     nulls_first: bool = False,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """For a table with one row per distinct ``value_col``, add for every measure
     ``before_<m>``: its sum over all values strictly ahead in the order, and
@@ -61,13 +76,10 @@ def value_offsets(
     """
     key = _sort_key(F.col(value_col), descending)
     keyed = values.withColumn("_k", key)
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = keyed.filter(F.col("_k").isNotNull()).approxQuantile("_k", probs, 1.0 / (4 * ranges))
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    splits = range_cuts(keyed, "_k", ranges or min(MAX_RANGES, values.count() // VALUES_PER_RANGE + 1))
     null_range = -1.0 if nulls_first else float(len(splits))
     bucketed = (
-        Bucketizer(splits=splits, inputCol="_k", outputCol="_b", handleInvalid="keep")
-        .transform(keyed.fillna({"_k": 0.0}).withColumn("_null", F.col(value_col).isNull()))
+        with_range(keyed.fillna({"_k": 0.0}).withColumn("_null", F.col(value_col).isNull()), "_k", splits, "_b")
         .withColumn("_b", F.when(F.col("_null"), F.lit(null_range)).otherwise(F.col("_b")))
         .withColumn("_k", F.when(~F.col("_null"), F.col("_k")))
     )
@@ -93,12 +105,14 @@ def rank_by(
     descending: bool = False,
     nulls_first: bool = False,
     dense: bool = False,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the rank of each row by ``value_col`` (ties share a rank and
     the next rank skips, or with ``dense`` does not), distributed as described
     in the module docstring.  Equal to ``rank()``/``dense_rank()`` over a global
-    window with the same ordering."""
+    window with the same ordering.  ``df`` is computed once: summed again in another
+    order, a value could differ in its last digit and lose its rank."""
+    df = stable(df)
     values = stable(
         df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_d", F.lit(1))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions.expressions import pct, ratio, round2, whole_months
-from marginscope.operators.ranking import rank_by, stable, value_offsets
+from marginscope.operators.ranking import MAX_RANGES, range_cuts, rank_by, stable, value_offsets, with_range
 from marginscope.plans.common import leakage_rate, rank_groups, refunded_rows
 
 
@@ -143,6 +143,11 @@ def refunds_by_category(fact: DataFrame) -> DataFrame:
     ).orderBy("refund_rank", "category")
 
 
+def exact_gross_profit() -> Column:
+    """Summed gross profit as a decimal, so that exactly no profit is exactly 0."""
+    return F.sum(F.col("net_revenue") - F.col("total_cogs"))
+
+
 def campaign_margin(fact: DataFrame) -> DataFrame:
     """Campaigns ranked by discount per unit of gross profit.
 
@@ -150,7 +155,7 @@ def campaign_margin(fact: DataFrame) -> DataFrame:
     come first: they spend discount without earning anything.
     """
     g = fact.groupBy("campaign_name").agg(
-        F.sum("discount_amount").alias("_d"), F.sum("gross_profit").alias("_p")
+        F.sum("discount_amount").alias("_d"), exact_gross_profit().alias("_p")
     )
     g = g.withColumn("_ratio", F.when(F.col("_p") > 0, F.col("_d").cast("double") / F.col("_p")))
     g = rank_groups(g, "_ratio", "campaign_rank", descending=True, nulls_first=True)
@@ -223,7 +228,7 @@ def loss_making_products(fact: DataFrame) -> DataFrame:
 
     Names can be as many as products, so the rank is distributed.
     """
-    g = fact.groupBy("product_name").agg(F.sum("gross_profit").alias("_s")).filter(F.col("_s") <= 0)
+    g = fact.groupBy("product_name").agg(exact_gross_profit().alias("_s")).filter(F.col("_s") <= 0)
     g = rank_by(g, "_s", "rank", descending=False, nulls_first=False)
     tier = F.when(F.col("_s") == 0, "Breakeven").otherwise("Unprofitable")
     return g.select(
@@ -264,9 +269,8 @@ def order_leakage(fact: DataFrame) -> DataFrame:
 _TIE_DECIMALS = 6
 
 
-# Order-id ranges per tied leakage value when numbering orders; a value shared
-# by a very large number of orders is numbered by that many tasks in parallel.
-_TIE_SPLITS = 256
+# Orders that one task numbers within a leakage value that many orders share.
+_TIED_ORDERS = 100_000
 
 
 @dataclass(frozen=True)
@@ -303,15 +307,11 @@ def pareto_orders(fact: DataFrame, threshold: float = 80.0) -> Pareto:
         orders.groupBy("_key").agg(
             F.count(F.lit(1)).alias("cnt"),
             F.sum("order_leakage").alias("amount"),
-            F.min("order_id").alias("lo"),
-            F.max("order_id").alias("hi"),
         )
     )
     totals = values.agg(
         F.sum("cnt").alias("n_orders"),
         F.sum("amount").alias("all_leakage"),
-        F.min("lo").alias("lo"),
-        F.max("hi").alias("hi"),
     ).first()
     n_orders = int(totals["n_orders"] or 0)
     all_leakage = None if totals["all_leakage"] is None else float(totals["all_leakage"])
@@ -320,11 +320,8 @@ def pareto_orders(fact: DataFrame, threshold: float = 80.0) -> Pareto:
     offs = offs.withColumn("running_leakage_pct", F.lit(100.0) * F.col("through_amount") / denom)
     kept = offs.filter(F.round(F.col("running_leakage_pct"), 2) <= F.lit(threshold))
     keep = kept.select("_key", "before_cnt", "running_leakage_pct")
-    lo, hi = int(totals["lo"] or 0), int(totals["hi"] or 0)
-    width = max((hi - lo) // _TIE_SPLITS + 1, 1)
-    top = orders.join(keep, "_key").withColumn(
-        "_h", F.floor((F.col("order_id") - F.lit(lo)) / F.lit(width))
-    )
+    cuts = range_cuts(orders, "order_id", min(MAX_RANGES, n_orders // _TIED_ORDERS + 1))
+    top = with_range(orders.join(keep, "_key"), "order_id", cuts, "_h")
     sub = top.groupBy("_key", "_h").agg(F.count(F.lit(1)).alias("_c"))
     ahead = Window.partitionBy("_key").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
     sub = sub.withColumn("_sub_before", F.coalesce(F.sum("_c").over(ahead), F.lit(0))).drop("_c")
@@ -343,10 +340,11 @@ def pareto_orders(fact: DataFrame, threshold: float = 80.0) -> Pareto:
     return Pareto(result, kept.select("cnt", "amount"), n_orders, all_leakage)
 
 
-def leakage_pareto(fact: DataFrame, threshold: float = 80.0) -> DataFrame:
+def leakage_pareto(fact: DataFrame, threshold: float = 80.0, pareto: Pareto | None = None) -> DataFrame:
     """Orders with the largest leakage that together hold up to ``threshold``
-    percent of all leakage, by descending leakage.  The result may be empty."""
-    return pareto_orders(fact, threshold).orders.select(
+    percent of all leakage, by descending leakage.  The result may be empty.
+    ``pareto`` is :func:`pareto_orders` of the fact, where it is already known."""
+    return (pareto or pareto_orders(fact, threshold)).orders.select(
         "order_id",
         round2(F.col("order_leakage")).alias("total_leakage"),
         round2(F.col("running_leakage_pct")).alias("running_leakage_pct"),

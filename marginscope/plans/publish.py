@@ -43,7 +43,9 @@ from marginscope.operators.quality import (
     check_orphan_items,
     require_clean,
 )
+from marginscope.plans.analysis import pareto_orders
 from marginscope.sources.io import (
+    FACT_ORDER,
     SOURCE_FILES,
     load_sources,
     publish_mart,
@@ -117,34 +119,29 @@ def build_flat_fact(spark: SparkSession, root: str, fan_out: bool = True) -> Dat
     return spark.read.parquet(path).drop("order_month")
 
 
-def refresh_fact_month(spark: SparkSession, root: str, month: str = "2024-11-01") -> DataFrame:
-    """Rebuild one order month of the stored flat fact from the current cleaned
-    layer, overwriting only that month's folder.
+def refresh_fact_month(spark: SparkSession, source_dir: str, root: str, month: str = "2024-11-01") -> DataFrame:
+    """Build one order month of the flat fact from the current sources and replace
+    that month's folder of the stored fact; other months are not touched.
 
-    All lines of an order share its date and the allocations depend only on the
-    order, so the month's slice of a full rebuild needs only that month's
-    orders; the filter on the orders is applied before the joins.
+    Allocations depend only on an order's own lines and refunds, so only those of the
+    month's orders are read into the joins.  A month without orders gets an empty
+    folder.  Returns the month's rows as stored.
     """
-    cleaned = read_cleaned(spark, root)
     start = F.to_date(F.lit(month))
     in_month = (F.col("order_date") >= start) & (F.col("order_date") < F.add_months(start, 1))
-    scoped = Cleaned(**{**cleaned.as_dict(), "orders": cleaned.orders.filter(in_month)})
-    fact = flat_fact(scoped).filter(in_month)
-    path = os.path.join(root, "fact")
-    laid_out = fact.withColumn("order_month", F.trunc("order_date", "month")).sortWithinPartitions(
-        "order_month", "category", "segment", "region", "channel"
-    )
-    (
-        laid_out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_month")
-        .parquet(path)
-    )
-    return (
-        spark.read.parquet(path)
-        .filter(F.col("order_month") == start)
-        .drop("order_month")
-    )
+    s = load_sources(spark, source_dir)
+    ids = s["orders"].filter(in_month).select("order_id").distinct()
+    items = s["order_items"].join(ids, "order_id", "left_semi")
+    scoped = s | {
+        "orders": s["orders"].join(ids, "order_id", "left_semi"),  # every version of each order
+        "order_items": items,
+        "refunds": s["refunds"].join(ids, "order_id", "left_semi"),
+        "discounts": s["discounts"].join(items.select("order_item_id"), "order_item_id", "left_semi"),
+    }
+    fact = flat_fact(clean_all(scoped)).filter(in_month)
+    folder = os.path.join(root, "fact", f"order_month={month}")
+    fact.sortWithinPartitions(*FACT_ORDER).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def mart_tables(cleaned: Cleaned) -> dict[str, DataFrame]:
@@ -164,22 +161,24 @@ def publish_star_schema(
     namespace: str = MART_NAMESPACE,
     strict: bool = False,
 ) -> DataFrame:
-    """Drop and recreate the five mart tables in ``namespace``, then audit their
-    keys and links (written to ``root/checks/mart_audit``).
+    """Write the five mart tables under ``root/<namespace>``, audit their keys and links
+    (written to ``root/checks/mart_audit``), and only then drop and recreate the tables
+    in ``namespace`` over the new files.
 
     Stacked discounts repeat item keys in ``fact_order_items``; the audit reports
-    them, and with ``strict`` any non-zero count raises after the audit is
-    written.  Returns one row per mart table with its row count.
+    them, and with ``strict`` any non-zero count raises and leaves the published
+    tables as they were.  Returns one row per mart table with its row count.
     """
     cleaned = read_cleaned(spark, root)
     if strict:
         require_clean(audit_cleaned_links(cleaned.as_dict()))
-    names = publish_mart(spark, mart_tables(cleaned), namespace, root)
-    stored = {name: spark.table(full) for name, full in names.items()}
+    paths = write_layer(mart_tables(cleaned), root, namespace)
+    stored = read_layer(spark, paths)
     audit = audit_mart(stored)
     write_layer({"mart_audit": audit}, root, "checks")
     if strict:
         require_clean(spark.read.parquet(os.path.join(root, "checks", "mart_audit")))
+    publish_mart(spark, paths, namespace)
     return _row_counts(spark, stored)
 
 
@@ -227,6 +226,9 @@ def report_builders() -> dict:
     }
 
 
+PARETO_REPORTS = ("leakage_pareto", "pareto_summary", "recovery_estimates")
+
+
 def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     """Compute every report from the stored flat fact and write each under
     ``root/reports/<name>``, replacing it.  The stored fact is read once per
@@ -234,6 +236,10 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     sorted row groups let label filters skip data.  Returns one row per report
     with its row count."""
     fact = spark.read.parquet(os.path.join(root, "fact")).drop("order_month")
-    built = {name: fn(fact) for name, fn in report_builders().items()}
+    pareto = pareto_orders(fact)  # three reports share it
+    built = {
+        name: fn(fact, pareto=pareto) if name in PARETO_REPORTS else fn(fact)
+        for name, fn in report_builders().items()
+    }
     paths = write_layer(built, root, "reports")
     return _row_counts(spark, read_layer(spark, paths))

@@ -301,7 +301,9 @@ REFUND_MATRIX_SQL = _over_fact(
   {R("sum(allocated_refund) FILTER (WHERE segment = 'New')")} AS "New",
   {R("sum(allocated_refund) FILTER (WHERE segment = 'Returning')")} AS "Returning",
   {R("sum(allocated_refund) FILTER (WHERE segment = 'VIP')")} AS "VIP",
-  {R("sum(allocated_refund) FILTER (WHERE segment = 'Loyal-Member')")} AS "Loyal-Member"
+  {R("sum(allocated_refund) FILTER (WHERE segment = 'Loyal-Member')")} AS "Loyal-Member",
+  {R("sum(allocated_refund) FILTER (WHERE segment NOT IN ('New', 'Returning', 'VIP', 'Loyal-Member'))")} AS "Other",
+  {R("sum(allocated_refund) FILTER (WHERE segment IS NULL)")} AS "No Segment"
 FROM fact GROUP BY category"""
 )
 

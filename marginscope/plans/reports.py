@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions.expressions import pct, round2
-from marginscope.plans.analysis import order_discount_buckets, pareto_orders
+from marginscope.plans.analysis import order_discount_buckets, Pareto, pareto_orders
 from marginscope.plans.common import leakage_rate, rank_groups
 from marginscope.plans.drilldown import _slice
 
@@ -72,12 +72,12 @@ def refund_value_share(
     by: str = "refund_reason",
     category: str = "Clothing",
     subcategory: str | None = "C",
+    channel: str | None = None,
 ) -> DataFrame:
     """Share of refund *value* (not row count) by ``by`` within a category and,
-    unless ``subcategory`` is None, a subcategory, over rows that carry a refund."""
-    labels = {"category": category}
-    if subcategory is not None:
-        labels["subcategory"] = subcategory
+    unless they are None, a subcategory and a channel, over rows that carry a refund."""
+    labels = {"category": category, "subcategory": subcategory, "channel": channel}
+    labels = {k: v for k, v in labels.items() if v is not None}
     s = _slice(fact, **labels).filter(F.col("allocated_refund") > 0)
     g = s.groupBy(by).agg(F.sum("allocated_refund").alias("_v"))
     share = pct(F.col("_v"), F.sum("_v").over(Window.partitionBy()))
@@ -86,10 +86,10 @@ def refund_value_share(
     ).orderBy(F.col("refund_value").desc(), F.col(by).asc_nulls_first())
 
 
-def pareto_summary(fact: DataFrame, threshold: float = 80.0) -> DataFrame:
+def pareto_summary(fact: DataFrame, threshold: float = 80.0, pareto: Pareto | None = None) -> DataFrame:
     """One row: how many orders hold up to ``threshold`` percent of leakage, their
     share of all orders, their leakage and its share of all leakage."""
-    p = pareto_orders(fact, threshold)
+    p = pareto or pareto_orders(fact, threshold)
     n = F.lit(p.n_orders).cast("double")
     all_leakage = F.lit(p.all_leakage).cast("double")
     agg = p.values.agg(
@@ -113,7 +113,9 @@ RECOVERY_FACTORS = {
 }
 
 
-def recovery_estimates(fact: DataFrame, factors: dict[str, float] | None = None) -> DataFrame:
+def recovery_estimates(
+    fact: DataFrame, factors: dict[str, float] | None = None, pareto: Pareto | None = None
+) -> DataFrame:
     """Estimated recovery of four corrective actions and the leakage rate left.
 
     - fix_descriptions: 'Not As Described' refunds in Clothing/C and in
@@ -137,7 +139,7 @@ def recovery_estimates(fact: DataFrame, factors: dict[str, float] | None = None)
         F.sum("total_leakage").alias("_leakage"),
         F.sum("gross_revenue").alias("_gross"),
     )
-    top_leakage = pareto_orders(fact).values.agg(F.sum("amount")).first()[0]
+    top_leakage = (pareto or pareto_orders(fact)).values.agg(F.sum("amount")).first()[0]
     b = bases.withColumn("top_orders", F.lit(top_leakage).cast("double"))
     actions = list(RECOVERY_FACTORS)
     recoveries = [F.coalesce(F.col(a), F.lit(0.0)) * F.lit(f[a]) for a in actions]
@@ -202,15 +204,14 @@ def leakage_rate_by_dimension(
 ) -> DataFrame:
     """Leakage amount and rate by each of several labels in one table, ranked by
     rate within each label."""
-    parts = [
-        fact.groupBy(F.col(d).alias("value"))
-        .agg(F.sum("total_leakage").alias("_s"), leakage_rate().alias("_r"))
-        .withColumn("dimension", F.lit(d))
-        for d in dimensions
-    ]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
+    # one pass over the fact; its few combinations of labels are then counted by each
+    sums = fact.groupBy(*dimensions).agg(
+        F.sum("total_leakage").alias("total_leakage"), F.sum("gross_revenue").alias("gross_revenue")
+    )
+    labels = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions]))
+    allp = sums.select(labels.alias("label"), "total_leakage", "gross_revenue").groupBy("label.dimension", "label.value").agg(
+        F.sum("total_leakage").alias("_s"), leakage_rate().alias("_r")
+    )
     allp = rank_groups(allp, "_r", "rate_rank", partition=["dimension"])
     return allp.select(
         "dimension",
@@ -224,10 +225,17 @@ def leakage_rate_by_dimension(
 def refund_matrix(
     fact: DataFrame, segments: tuple[str, ...] = ("New", "Returning", "VIP", "Loyal-Member")
 ) -> DataFrame:
-    """Refund value by category (rows) and segment (columns)."""
+    """Refund value by category (rows) and segment (columns).
+
+    Other segments are summed as ``Other`` and rows without one as ``No Segment``, so
+    a row's columns add up to all refund value of its category."""
+    segment = F.when(F.col("segment").isin(*segments), F.col("segment")).otherwise(
+        F.when(F.col("segment").isNull(), "No Segment").otherwise("Other")
+    )
     return (
-        fact.groupBy("category")
-        .pivot("segment", list(segments))
+        fact.withColumn("_segment", segment)
+        .groupBy("category")
+        .pivot("_segment", [*segments, "Other", "No Segment"])
         .agg(round2(F.sum("allocated_refund")))
         .orderBy(F.col("category").asc_nulls_first())
     )

@@ -29,12 +29,13 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
 
 
 def output_root(spark: SparkSession, name: str = "marginscope") -> str:
-    """Folder for published layers: ``<warehouse>/<name>``.
+    """A new folder for the layers of one publishing run: ``<warehouse>/<name>/<run>``.
 
-    The warehouse folder is the one the cluster names in
-    ``spark.sql.warehouse.dir``, shared by all executors.
+    Runs never share a folder, so they can publish at the same time, and a stopped run
+    leaves what earlier ones published as it was.  The warehouse folder is the one the
+    cluster names in ``spark.sql.warehouse.dir``, shared by all executors.
     """
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name)
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name, uuid.uuid4().hex)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -119,40 +119,33 @@ def read_layer(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataF
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-def publish_mart(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    namespace: str,
-    root: str,
-) -> dict[str, str]:
-    """Create ``namespace`` if missing and drop and recreate each table in it.
-
-    Each table is written as Parquet under ``root/<namespace>/<table>`` (the
-    tables concurrently) and registered in the session catalog as an external
-    table over that path, so the data outlives the session and a rerun simply
-    replaces it.
-    """
+def publish_mart(spark: SparkSession, paths: Mapping[str, str], namespace: str) -> dict[str, str]:
+    """Create ``namespace`` if missing and drop and recreate each table in it, as an
+    external table over the Parquet files at its path, which outlive the session."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    paths = write_layer(tables, root, namespace)
     names = {}
     for name, path in paths.items():
         full = f"{namespace}.{name}"
         spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.catalog.createTable(full, path=path, source="parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{path}'")
         names[name] = full
     return names
 
 
+# Labels by which the stored fact is sorted within a month.
+FACT_ORDER = ("category", "segment", "region", "channel")
+
+
 def write_fact(fact: DataFrame, path: str, month_col: str = "order_month") -> str:
     """Lay the flat fact out for filters on date, category, segment, region and channel.
 
     Rows are partitioned into one folder per order month (partition pruning on
     date filters) and sorted inside each file by the four labels, so Parquet
-    row-group statistics skip most groups for a filter on any of them.  The
-    write replaces the whole fact.
+    row-group statistics skip most groups for a filter on any of them.  Rows are
+    gathered by month first, large months in several tasks, so that a month has few
+    files.  The write replaces the whole fact.
     """
-    laid_out = fact.withColumn(month_col, F.trunc("order_date", "month")).sortWithinPartitions(
-        month_col, "category", "segment", "region", "channel"
-    )
+    by_month = fact.withColumn(month_col, F.trunc("order_date", "month")).hint("rebalance", month_col)
+    laid_out = by_month.sortWithinPartitions(month_col, *FACT_ORDER)
     laid_out.write.mode("overwrite").partitionBy(month_col).parquet(path)
     return path

@@ -26,26 +26,28 @@ from pyspark.sql import functions as F
 from marginscope.operators.cleaning import ORDER_COLUMNS, unbalanced_or_negative
 from marginscope.schemas import schema_of
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _VERSION_FIELDS = [c for c in ORDER_COLUMNS if c != "order_id"]
 
 
 def start_daily_order_leakage(
     spark: SparkSession,
-    headers_dir: str,
+    headers_path: str,
     checkpoint: str,
     states_path: str,
     files_per_batch: int = 1,
-    file_glob: str = "*.parquet",
 ):
-    """Run the stream over the order header files in ``headers_dir`` whose names
-    match ``file_glob`` until every file present has been processed, and return
-    the finished query.  The checkpoint makes a rerun continue where the last
-    one stopped."""
+    """Run the stream over the order headers at ``headers_path``, a Parquet file or a
+    folder of them, until every file present has been processed, and return the
+    finished query.  The checkpoint makes a rerun continue where the last one
+    stopped.  State is kept in RocksDB on the executors' disks, so it may exceed
+    their memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     headers = (
         spark.readStream.schema(schema_of("orders"))
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", file_glob)
-        .parquet(headers_dir)
+        .parquet(headers_path)
     )
     version = F.struct(*_VERSION_FIELDS)
     per_order = headers.groupBy("order_id").agg(F.min(version).alias("lo"), F.max(version).alias("hi"))

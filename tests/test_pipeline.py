@@ -1,6 +1,7 @@
 """Publishing layers, the stored fact, the mart and a month refresh."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ import frames
 from golden import write_golden
 from marginscope import jobs
 from marginscope.operators.quality import require_clean
-from marginscope.plans import publish
+from marginscope.plans import analysis, drilldown, publish, reports
 
 
 def test_stage_and_publish_round_trip(spark, workdir):
@@ -36,7 +37,7 @@ def test_stored_fact_and_month_refresh(spark, workdir):
     publish.stage_sources(spark, src, root)
     fact = publish.build_flat_fact(spark, root)
     full = fact.count()
-    month = publish.refresh_fact_month(spark, root, "2024-11-01")
+    month = publish.refresh_fact_month(spark, src, root, "2024-11-01")
     expected = jobs.fact_of(spark, src).filter(
         (F.col("order_date") >= "2024-11-01") & (F.col("order_date") < "2024-12-01")
     )
@@ -79,3 +80,47 @@ def test_published_reports_equal_reports_over_the_fact(spark, workdir):
         cols = want.columns
         assert counts[name] == want.count()
         assert frames.diff_rows(frames.rows_of_spark(got, cols), frames.rows_of_spark(want, cols)) is None
+
+
+def test_refresh_follows_changed_and_removed_orders(spark, workdir):
+    src, root = write_golden(spark, os.path.join(workdir, "src")), os.path.join(workdir, "out")
+    publish.stage_sources(spark, src, root)
+    publish.build_flat_fact(spark, root)
+    before = spark.read.parquet(os.path.join(root, "fact"))
+    months = {str(r.order_month): r["count"] for r in before.groupBy("order_month").count().collect()}
+    month = max(months)
+    orders = spark.read.parquet(os.path.join(src, "shop_orders.parquet"))
+    left = orders.filter(F.trunc("order_date", "month") != F.lit(month).cast("date")).toPandas()
+    changed = os.path.join(workdir, "changed")
+    os.makedirs(changed)
+    for name in os.listdir(src):
+        if name != "shop_orders.parquet":
+            os.symlink(os.path.join(src, name), os.path.join(changed, name))
+    spark.createDataFrame(left, orders.schema).write.parquet(os.path.join(changed, "shop_orders.parquet"))
+    assert publish.refresh_fact_month(spark, changed, root, month).count() == 0
+    after = spark.read.parquet(os.path.join(root, "fact"))
+    assert {str(r.order_month): r["count"] for r in after.groupBy("order_month").count().collect()} == {
+        k: v for k, v in months.items() if k != month
+    }
+
+
+def test_publishing_jobs_run_at_the_same_time(spark):
+    src = frames.data_dir("sf0.001")
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(lambda: jobs.publish_star_schema(spark, src).collect()) for _ in range(2)]
+        first, second = (sorted(r.result()) for r in runs)
+    assert first == second and len(first) == 5
+
+
+def test_questions_over_an_empty_fact(spark):
+    empty = jobs.fact_of(spark, frames.data_dir("sf0.001")).limit(0)
+    assert reports.pareto_summary(empty).collect()[0].top_orders == 0
+    assert reports.recovery_estimates(empty).count() == 5
+    for question in (analysis.leakage_pareto, analysis.loss_making_products, drilldown.refunds_by_product):
+        assert question(empty).collect() == []
+
+
+def test_refund_matrix_holds_all_refund_value(spark):
+    fact = jobs.fact_of(spark, frames.data_dir("sf0.01"))
+    cells = [v for row in reports.refund_matrix(fact).collect() for v in row[1:] if v is not None]
+    assert sum(cells) == pytest.approx(fact.agg(F.sum("allocated_refund")).first()[0], abs=0.5)

@@ -54,3 +54,15 @@ def test_running_sum_matches_range_frame(values):
         n, s = want[r.v]
         assert r.through_n == n
         assert (r.through_s is None and s is None) or r.through_s == pytest.approx(s)
+
+
+def test_rank_of_nothing_and_of_one_value(spark):
+    none = spark.createDataFrame([], "id long, v double")
+    assert rank_by(none, "v").collect() == []
+    same = spark.createDataFrame([(1, 2.5), (2, 2.5), (3, None)], "id long, v double")
+    assert {r.id: r["rank"] for r in rank_by(same, "v").collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_rank_keeps_rows_whose_value_changes_when_computed_again(spark):
+    unsteady = spark.range(40).select("id", F.rand().alias("v"))
+    assert rank_by(unsteady, "v").count() == 40
