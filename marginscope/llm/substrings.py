@@ -93,6 +93,7 @@ def _anchors(size: int):
 def _windows_at_anchors(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).to_numpy()
             for first_row, data, offsets in text_slices(batch.column(1)):
                 words = Words(data, offsets)
@@ -151,22 +152,24 @@ def _cut(size: int):
 
 def _cut_all(docs: DataFrame, window: int, others: list[str]) -> DataFrame:
     """Outcome for every row, with its columns ``others`` as the struct ``rest``."""
-    texts = docs.select("doc_id", "text")
-    anchors = texts.mapInArrow(_anchors(window), "anchor long, doc_id long")
+    rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("string")
+    rows = docs.select("doc_id", "text", rest.alias("rest"))
+    anchors = docs.select("doc_id", "text").mapInArrow(_anchors(window), "anchor long, doc_id long")
     shared = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
     seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
+    # The texts meet their anchors here and their windows below with the same join and the
+    # same columns, so that Spark moves them once for both.
     first = (
-        texts.join(seeds, "doc_id")
-        .select("doc_id", "text", "anchors")
+        rows.join(seeds, "doc_id", "left")
+        .select("doc_id", "text", "anchors", "rest")
         .mapInArrow(_windows_at_anchors(window), "window long, doc_id long")
         .groupBy("window")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
         .agg(F.collect_list("window").alias("first_windows"))
     )
-    known = seeds.join(first, "doc_id", "left").checkpoint()
-    rest = F.struct(*[F.col(f"`{c}`") for c in others] or [F.lit(None).cast("string").alias("none")])
-    rows = docs.select("doc_id", "text", rest.alias("rest")).join(known, "doc_id", "left").select("doc_id", "text", "anchors", "first_windows", "rest")
+    known = seeds.join(first, "doc_id", "left")
+    rows = rows.join(known, "doc_id", "left").select("doc_id", "text", "anchors", "first_windows", "rest")
     schema = StructType([f for f in rows.schema.fields if f.name in ("doc_id", "rest")])
     for name, kind in (("n_words", "long"), ("n_removed", "long"), ("kept_sha256", "string"), ("kept_text", "string")):
         schema = schema.add(name, kind)
