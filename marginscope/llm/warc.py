@@ -159,6 +159,8 @@ def read_records(raw: BinaryIO, wanted: Callable[[dict[str, str | None]], bool],
         head = stream.until(b"\r\n\r\n")
         if head is None:
             return
+        if not head.strip():  # the empty lines that end a record
+            continue
         fields = _fields(head.lstrip(b"\r\n"))
         size = int(fields.get("content-length", 0))
         record: dict = {c: fields.get(h.lower()) for c, h in HEADERS.items()}
