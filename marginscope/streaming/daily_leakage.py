@@ -44,10 +44,12 @@ def start_daily_order_leakage(
     stopped.  State is kept in RocksDB on the executors' disks, so it may exceed
     their memory."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # a stream takes a plain path for a folder, but a pattern for files and folders alike
+    pattern = f"{headers_path[:-1]}[{headers_path[-1]}]"
     headers = (
         spark.readStream.schema(schema_of("orders"))
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(headers_path)
+        .parquet(pattern)
     )
     version = F.struct(*_VERSION_FIELDS)
     per_order = headers.groupBy("order_id").agg(F.min(version).alias("lo"), F.max(version).alias("hi"))
