@@ -1,8 +1,8 @@
 """URL filtering by site rules and by character language models.
 
-Site rules decide the URLs that they fit.  Those URLs also teach two language
-models over characters, one of accepted and one of rejected URLs, and the models
-decide the rest: a URL is rejected if the rejecting model finds it more likely, by
+Site rules decide the URLs that they fit, by host and path.  Those URLs also teach
+two language models over characters, one of accepted and one of rejected URLs, and
+the models decide the rest from the whole URL, query string and fragment included: a URL is rejected if the rejecting model finds it more likely, by
 a margin for each character that few accepted URLs reach.
 
 A model gives the chance of each character after the characters before it.  It
@@ -50,6 +50,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), part(2)
 
 
+def whole_address(url: Column) -> Column:
+    """The URL with query string and fragment, its scheme and host lower-cased (A-Z);
+    empty if it is null or has no ``://``."""
+    part = lambda k: F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^(.*?://[^/?#]*)(.*)", k)
+    return F.concat(F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), part(2))
+
+
 def fitting_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
     """The longest rule that fits, as a struct of ``site`` and ``verdict``; null if
     none does.  Of equally long ones the first by alphabet counts."""
@@ -152,10 +159,9 @@ def judge(pages: DataFrame, rules: Sequence[SiteRule], false_rejects: float = 0.
     table gives no rows.  Other columns of ``pages`` are ignored.
     """
     host, path = host_and_path(F.col("url"))
-    sites = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
-        "fit", fitting_rule(F.col("host"), F.col("path"), rules)
-    )
-    sites = sites.withColumn("address", F.concat("host", "path"))
+    sites = pages.select(
+        "page_id", host.alias("host"), path.alias("path"), whole_address(F.col("url")).alias("address")
+    ).withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     decided = sites.filter("fit is not null").select(F.col("address").alias("url"), (F.col("fit.verdict") == "allow").alias("accepted"))
     kept_back = F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT)) == 0
     models = learn(decided.filter(~kept_back))

@@ -69,6 +69,16 @@ def test_models_tell_unseen_urls_apart(spark):
     assert verdicts == {1200: "allow", 1201: "block"}
 
 
+def test_models_read_the_query_and_the_fragment(spark):
+    good = [f"https://a{i % 50}.example.org/page?{i}" for i in range(600)]
+    bad = [f"https://a{i % 50}.example.com/page{'?#'[i % 2]}win-casino-cash={i}" for i in range(600)]
+    new = ["https://a7.site.test/page?5", "https://a7.site.test/page?win-casino-cash=5", "https://a7.site.test/page#win-casino-cash=5"]
+    table = spark.createDataFrame(list(enumerate(good + bad + new)), "page_id long, url string")
+    rules = (urls.SiteRule("example.org/", "allow"), urls.SiteRule("example.com/", "block"))
+    verdicts = {r.page_id: r.verdict for r in urls.judge(table, rules).filter("rule is null").collect()}
+    assert verdicts == {1200: "allow", 1201: "block", 1202: "block"}
+
+
 def test_main_text_of_pages(spark):
     story = " ".join(["A long sentence about the harbour and its old ships."] * 4)
     menu = "".join(f'<li><a href="/{k}">Section {k}</a></li>' for k in range(8))
