@@ -7,8 +7,8 @@ a margin for each character that few accepted URLs reach.
 
 A model gives the chance of each character after the characters before it.  It
 blends contexts of every length up to :data:`ORDER`, and a longer context weighs
-more the more often it was seen.  Counts are kept in a table of fixed size, so the
-models do not grow with the number of URLs.
+more the more often it was seen.  Every context has its own exact count, in a table
+that grows with the URLs and stays spread over the cluster.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marginscope.llm.wordhash import mix
-
+# Characters (as UTF-8 bytes) that count together: one and up to four before it.
 ORDER = 5
-SLOT_BITS = 20
+# URLs are scored in blocks of up to 2**BLOCK_BITS.
+BLOCK_BITS = 12
 # Weight of the shorter context, in occurrences of the longer one.
 BACK_OFF = 2.0
 # One in so many of the URLs that the rules decide is kept from learning, to set
@@ -70,81 +70,86 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Colum
     return F.coalesce(*found) if found else F.lit(None).cast("struct<site:string,verdict:string>")
 
 
-def _slots(urls: Sequence[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """URL number of every character (with an end mark for each URL), and for
-    contexts of 0 to ``ORDER - 1`` characters the table slots of the context and of
-    the context with the character."""
+def _grams(urls: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """URL number of every character (with an end mark for each URL), and the
+    character with the ``ORDER - 1`` before it: their bytes, as one number."""
     margin = bytes([_BEGIN]) * (ORDER - 1)
     coded = [margin + u.encode("utf-8", "replace") + bytes([_END]) for u in urls]
-    data = np.frombuffer(b"".join(coded), dtype=np.uint8).astype(np.uint64)
+    data = np.frombuffer(b"".join(coded), dtype=np.uint8).astype(np.int64)
     sizes = np.array([len(c) for c in coded], dtype=np.int64)
     begins = np.cumsum(sizes) - sizes
     own = np.arange(len(data)) - np.repeat(begins, sizes) >= ORDER - 1
     at, of = np.flatnonzero(own), np.repeat(np.arange(len(urls)), sizes)[own]
-    slot = lambda h, kind: (mix(h + np.uint64(kind)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-    context, found = np.zeros(len(at), dtype=np.uint64), []
-    for length in range(ORDER):
-        if length:
-            context = (context + data[at - length] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        follower = mix(context + np.uint64(length)) + data[at] + np.uint64(1)
-        found.append((slot(context, 2 * length), slot(follower, 2 * length + 1)))
-    return of, found
+    grams = np.zeros(len(at), dtype=np.int64)
+    for back in reversed(range(ORDER)):
+        grams = grams << 8 | data[at - back]
+    return of, grams
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << SLOT_BITS), dtype=np.int64)
+    """Grams of each block, with their occurrences in rejected and accepted URLs."""
     for batch in batches:
-        accepted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        of, slots = _slots(batch.column(0).to_pylist())
-        for kind in (0, 1):
-            rows = accepted[of] == bool(kind)
-            for pair in slots:
-                for s in pair:
-                    counts[kind] += np.bincount(s[rows], minlength=1 << SLOT_BITS)
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], ["slot", "rejected", "accepted"])
-
-
-@dataclass
-class UrlModels:
-    """Counts of the rejected (row 0) and accepted (row 1) URLs by table slot."""
-
-    counts: np.ndarray
-
-    def margins(self, urls: Sequence[str]) -> np.ndarray:
-        """Mean over a URL's characters of the difference in log-likelihood;
-        above 0 the URL is more like the rejected ones."""
-        if not len(urls):
-            return np.zeros(0)
-        of, slots = _slots(urls)
-        chance = np.full((2, len(of)), 1 / 256)
-        for context, follower in slots:
-            seen = self.counts[:, context]
-            chance = (np.minimum(self.counts[:, follower], seen) + BACK_OFF * chance) / (seen + BACK_OFF)
-        difference = np.log(chance[0]) - np.log(chance[1])
-        return np.bincount(of, difference, len(urls)) / np.bincount(of, minlength=len(urls))
-
-
-def learn(urls: DataFrame) -> UrlModels:
-    """Learn from every row of ``urls`` (``url`` string, ``accepted`` boolean)."""
-    rows = (
-        urls.select("url", "accepted").mapInArrow(_count, "slot long, rejected long, accepted long")
-        .groupBy("slot").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted"))
-        .toPandas()  # at most 2**SLOT_BITS rows
-    )
-    counts = np.zeros((2, 1 << SLOT_BITS), dtype=np.float32)
-    counts[:, rows.slot.to_numpy(np.int64)] = rows[["rejected", "accepted"]].to_numpy(np.float32).T
-    return UrlModels(counts)
-
-
-def _margin(models: UrlModels, url: Column, urls: DataFrame) -> Column:
-    shared = urls.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("double")
-    def margin(url: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.margins(url.tolist()))
-
-    return margin(url)
+        of, grams = _grams(batch.column(1).to_pylist())
+        block, rejected, accepted = (batch.column(k).to_numpy(zero_copy_only=False)[of] for k in (0, 2, 3))
+        order = np.lexsort((grams, block))
+        block, grams = block[order], grams[order]
+        new = np.ones(len(grams), dtype=bool)
+        new[1:] = (grams[1:] != grams[:-1]) | (block[1:] != block[:-1])
+        first = np.flatnonzero(new)
+        total = lambda marks: np.add.reduceat(marks[order].astype(np.int64), first) if len(first) else first
+        columns = [block[first], grams[first], total(rejected), total(accepted)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "gram", "rejected", "accepted"])
+
+
+def _differences(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``difference``: how much likelier, as a logarithm, its last
+    character is after the others among rejected URLs than among accepted ones.
+
+    Works up from the empty context.  Grams of one length are one row each, so at most
+    256 rows share a context or a shorter gram, however common these are.
+    """
+    kinds = ("rejected", "accepted")
+    last = lambda n: F.col("gram").bitwiseAND(F.lit((1 << 8 * n) - 1))
+    chances = None
+    for length in range(ORDER):
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        level = (
+            counts.groupBy(last(length + 1).alias("gram")).agg(*[F.sum(k).alias(k) for k in kinds])
+            .select("gram", last(length).alias("shorter"), *kinds, *[F.sum(k).over(context).alias(f"{k}_seen") for k in kinds])
+        )
+        if chances is None:
+            level = level.withColumns({f"{k}_before": F.lit(1 / 256) for k in kinds})
+        else:
+            level = level.join(chances.select(F.col("gram").alias("shorter"), *[F.col(k).alias(f"{k}_before") for k in kinds]), "shorter")
+        chance = lambda k: (F.col(k) + BACK_OFF * F.col(f"{k}_before")) / (F.col(f"{k}_seen") + BACK_OFF)
+        chances = level.select("gram", *[chance(k).alias(k) for k in kinds])
+    return chances.select("gram", (F.log("rejected") - F.log("accepted")).alias("difference"))
+
+
+def _add_margins(urls: pa.Table, differences: pa.Table) -> pa.Table:
+    """Margins of the URLs of one block, from the differences of all its grams."""
+    of, grams = _grams(urls["address"].to_pylist())
+    known, values = differences["gram"].to_numpy(), differences["difference"].to_numpy()
+    order = np.argsort(known)
+    found = values[order[np.searchsorted(known, grams, sorter=order)]]
+    means = np.bincount(of, found, urls.num_rows) / np.bincount(of, minlength=urls.num_rows)
+    return urls.append_column("margin", pa.array(means))
+
+
+def with_margins(urls: DataFrame) -> DataFrame:
+    """``urls`` with a column ``margin``: the mean over the characters of ``address`` of
+    the difference in log-likelihood; above 0 the URL is more like the rejected ones.
+
+    The models learn from the rows where ``rejected`` or ``accepted`` (booleans) is
+    true.  Blocks of URLs meet the counts with one row for each gram they hold, so a
+    gram that every URL has costs a row a block.
+    """
+    urls = urls.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)).checkpoint()
+    held = urls.select("block", "address", "rejected", "accepted").mapInArrow(_count, "block long, gram long, rejected long, accepted long")
+    counts = held.groupBy("gram").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).checkpoint()
+    differences = held.select("block", "gram").join(_differences(counts), "gram")
+    schema = StructType([*urls.schema.fields, StructField("margin", DoubleType())])
+    return urls.groupBy("block").cogroup(differences.groupBy("block")).applyInArrow(_add_margins, schema).drop("block")
 
 
 def judge(pages: DataFrame, rules: Sequence[SiteRule], false_rejects: float = 0.01) -> DataFrame:
@@ -152,7 +157,7 @@ def judge(pages: DataFrame, rules: Sequence[SiteRule], false_rejects: float = 0.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the site rule that decided, or
     null), ``verdict`` (``allow`` or ``block``) and ``margin`` (see
-    :meth:`UrlModels.margins`).  The models reject at most about ``false_rejects`` of
+    :func:`with_margins`).  The models reject at most about ``false_rejects`` of
     the accepted URLs kept from learning.  Where the rules accept none or reject
     none, there is nothing to compare, and URLs without a rule are allowed, as are
     null URLs and those without ``://``.  Repeated rows are judged alike; an empty
@@ -162,16 +167,18 @@ def judge(pages: DataFrame, rules: Sequence[SiteRule], false_rejects: float = 0.
     sites = pages.select(
         "page_id", host.alias("host"), path.alias("path"), whole_address(F.col("url")).alias("address")
     ).withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    decided = sites.filter("fit is not null").select(F.col("address").alias("url"), (F.col("fit.verdict") == "allow").alias("accepted"))
-    kept_back = F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT)) == 0
-    models = learn(decided.filter(~kept_back))
-    cutoff = (
-        decided.filter(kept_back & F.col("accepted"))
-        .agg(F.percentile_approx(_margin(models, F.col("url"), pages), 1 - false_rejects, 10_000)).first()[0]
-    )
-    comparable = models.counts.any(axis=1).all()
-    limit = max(cutoff or 0.0, 0.0) if comparable else float("inf")
+    kept_back = F.pmod(F.xxhash64("address"), F.lit(HOLD_OUT)) == 0
+    decided = lambda verdict: F.coalesce(F.col("fit.verdict") == verdict, F.lit(False))
+    scored = with_margins(
+        sites.withColumns({"rejected": decided("block") & ~kept_back, "accepted": decided("allow") & ~kept_back})
+    ).checkpoint()
+    cutoff, *learned = scored.agg(
+        F.percentile_approx(F.when(decided("allow") & kept_back, F.col("margin")), 1 - false_rejects, 10_000),
+        F.bool_or("rejected"),
+        F.bool_or("accepted"),
+    ).first()
+    limit = max(cutoff or 0.0, 0.0) if all(learned) else float("inf")
     by_model = F.when((F.col("margin") > limit) & (F.col("address") != ""), "block").otherwise("allow")
-    return sites.withColumn("margin", _margin(models, F.col("address"), pages)).select(
+    return scored.select(
         "page_id", "host", "path", F.col("fit.site").alias("rule"), F.coalesce("fit.verdict", by_model).alias("verdict"), "margin"
     )

@@ -105,6 +105,29 @@ def site(url: str | None) -> tuple[str, str]:
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in host), path
 
 
+def url_margins(allowed: list[str], blocked: list[str], others: list[str]) -> dict[str, float]:
+    """Margins of all URLs (ASCII) by models of the first two lists, less the fifth of
+    each that is kept from learning."""
+    counts = (Counter(), Counter())
+    coded = lambda url: "\2" * 4 + url + "\3"
+    for seen, urls in zip(counts, (blocked, allowed)):
+        for text in (coded(u) for u in urls if struct.unpack("q", struct.pack("Q", xxhash.xxh64_intdigest(u.encode(), 42)))[0] % 5):
+            for i in range(4, len(text)):
+                for k in range(5):
+                    seen[text[i - k : i], ""] += 1
+                    seen[text[i - k : i], text[i]] += 1
+    out = {}
+    for url in allowed + blocked + others:
+        text, total = coded(url), 0.0
+        for i in range(4, len(text)):
+            chance = [1 / 256, 1 / 256]
+            for k in range(5):
+                chance = [(n[text[i - k : i], text[i]] + 2 * c) / (n[text[i - k : i], ""] + 2) for n, c in zip(counts, chance)]
+            total += np.log(chance[0] / chance[1])
+        out[url] = total / (len(text) - 4)
+    return out
+
+
 def packed_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

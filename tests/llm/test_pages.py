@@ -4,6 +4,7 @@ import gzip
 import io
 import os
 
+import numpy as np
 import pytest
 
 import brute_force as plain
@@ -79,6 +80,16 @@ def test_models_read_the_query_and_the_fragment(spark):
     assert verdicts == {1200: "allow", 1201: "block", 1202: "block"}
 
 
+def test_every_context_has_its_own_count(spark):
+    rng = np.random.default_rng(2)
+    made = lambda site: [f"https://{site}/" + "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), 30)) for _ in range(1500)]
+    good, bad, new = made("a.example.org"), made("a.example.com"), made("a.site.test")
+    table = spark.createDataFrame(list(enumerate(good + bad + new)), "page_id long, url string")
+    rules = (urls.SiteRule("example.org/", "allow"), urls.SiteRule("example.com/", "block"))
+    got = {r.page_id: r.margin for r in urls.judge(table, rules).collect()}
+    assert got == pytest.approx(dict(enumerate(plain.url_margins(good, bad, new).values())), abs=1e-9)
+
+
 def test_main_text_of_pages(spark):
     story = " ".join(["A long sentence about the harbour and its old ships."] * 4)
     menu = "".join(f'<li><a href="/{k}">Section {k}</a></li>' for k in range(8))
