@@ -26,12 +26,15 @@ INLINE = frozenset(
 )
 ARTICLE = frozenset(["article", "main"])
 BOILERPLATE = frozenset(["nav", "footer", "aside", "form", "dialog", "menu"])
-# Words in class or id that mark an element as boilerplate.
-MARKED = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice"
-    r"|comments?|replies|disqus|sidebar|menu|navbar|navigation|breadcrumbs?|footer|share|social|related|newsletter|popup|modal)(?![a-z])",
-    re.IGNORECASE,
+# Words in class, id or role that mark an element as boilerplate.
+_MARKS = (
+    r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice"
+    r"|comments?|replies|disqus|sidebar|menu|navbar|navigation|breadcrumbs?|footer|share|social|related|newsletter|popup|modal)"
 )
+_VALUE = r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*"
+MARKED = re.compile(rf"{_VALUE}(?<![a-z]){_MARKS}(?![a-z])", re.IGNORECASE)
+# The same where the word is a whole name (``sidebar``, not ``has-sidebar``).
+NAMED = re.compile(rf"{_VALUE}(?<![^\s\"'=]){_MARKS}(?![^\s\"'>])", re.IGNORECASE)
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^<>]*)>|<[!?/][^<>]*>", re.DOTALL
 )
@@ -100,12 +103,33 @@ def _end_of(name: str) -> re.Pattern:
     return re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.IGNORECASE)
 
 
+def _wrappers(blocks: list[tuple[str, int, float, int, tuple[int, ...]]], named: list[bool]) -> set[int]:
+    """Marked elements that hold over half of the page's unlinked words in articles.
+    On a page without articles all words outside boilerplate elements count, and
+    elements whose whole name is a mark are no wrappers."""
+    place = max((b[3] for b in blocks), default=0)
+    held, total = [0.0] * len(named), 0.0
+    for _, words, links, own, marks in blocks:
+        if own == place:
+            total += words * (1 - links)
+            for m in marks:
+                held[m] += words * (1 - links)
+    return {m for m, n in enumerate(held) if 2 * n > total and (place == 1 or not named[m])}
+
+
 def blocks_of(html: str) -> list[tuple[str, int, float, int]]:
-    """Text, words, link share and place of every block with text."""
-    found: list[tuple[str, int, float, int]] = []
+    """Text, words, link share and place of every block with text.
+
+    A mark in class, id or role makes boilerplate of what an element holds, unless the
+    element wraps the page's text: it holds ``<main>`` or is one of :func:`_wrappers`.
+    """
+    found: list[tuple[str, int, float, int, tuple[int, ...]]] = []
+    named: list[bool] = []  # for each marked element, whether a mark is its whole name
+    wrappers: set[int] = set()
     parts: list[str] = []
     linked: list[str] = []
-    around: list[tuple[str, int]] = []  # open elements that decide the place
+    # open elements that decide the place: name, place by element names, marked elements
+    around: list[tuple[str, int, tuple[int, ...]]] = [("", 0, ())]
     in_link = False
 
     def end_block() -> None:
@@ -113,7 +137,7 @@ def blocks_of(html: str) -> list[tuple[str, int, float, int]]:
         if text:
             words = text.count(" ") + 1
             links = len(unescape("".join(linked)).split())
-            found.append((text, words, min(1.0, links / words), around[-1][1] if around else 0))
+            found.append((text, words, min(1.0, links / words), *around[-1][1:]))
         parts.clear()
         linked.clear()
 
@@ -146,19 +170,26 @@ def blocks_of(html: str) -> list[tuple[str, int, float, int]]:
         end_block()
         in_link = False
         if closing:
-            for k in range(len(around) - 1, -1, -1):
+            for k in range(len(around) - 1, 0, -1):
                 if around[k][0] == name:
                     del around[k:]
                     break
         elif name not in ("p", "li", "hr", "img", "meta", "link", "input", "td", "tr", "dt", "dd", "html", "body", "head"):
-            place = around[-1][1] if around else 0
-            if name in BOILERPLATE or (name == "header" and place != 1) or MARKED.search(tag[3]):
+            _, place, marks = around[-1]
+            if name in BOILERPLATE or (name == "header" and place != 1):
                 place = -1
             elif name in ARTICLE and place == 0:
                 place = 1
-            around.append((name, place))
+            if name == "main" and place == 1:
+                wrappers.update(marks)
+            elif MARKED.search(tag[3]):
+                marks = (*marks, len(named))
+                named.append(bool(NAMED.search(tag[3])))
+            around.append((name, place, marks))
     end_block()
-    return found
+    if named:
+        wrappers |= _wrappers(found, named)
+    return [(text, words, links, place if wrappers.issuperset(marks) else -1) for text, words, links, place, marks in found]
 
 
 def main_text(html: str, tree) -> str:

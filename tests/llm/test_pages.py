@@ -106,3 +106,22 @@ def test_main_text_of_pages(spark):
     assert got[2] == f"{story}\n\n{story}"
     assert got[3] == "" and got[4] == ""
     assert extraction.extract(rows.limit(0)).collect() == []
+
+
+def test_wrappers_named_after_boilerplate_keep_the_text():
+    tree = extraction.train()
+    story = " ".join(["A long sentence about the harbour and its old ships."] * 4)
+    other = story.replace("harbour", "lighthouse")
+    aside = f'<div class="sidebar"><p>{other}</p></div>'
+    related = f'<div class="related-posts"><article><p>{other[:100]}</p></article></div>'
+    for page in (
+        f'<div class="content-sidebar-wrap"><main><p>{story}</p></main>{aside}</div>',
+        f'<div class="site has-sidebar"><article><p>{story}</p></article>{aside}{related}</div>',
+        f'<div class="site has-sidebar"><div><p>{story}</p><p>{story}</p></div>{aside}</div>',
+        f'<main class="has-sidebar"><p>{story}</p>{aside}</main>',
+        f'<article class="post comments-open"><p>{story}</p></article><div id="comments" class="comments-area"><p>{other}</p><p>{other}</p></div>',
+        f'<div><p>{story}</p></div><div id="comments" class="comments-area"><p>{other}</p><p>{other}</p></div>',
+    ):
+        text = extraction.main_text(page, tree)
+        assert set(text.split("\n\n")) == {story}, page
+    assert extraction.main_text(f"<nav><main>{story}</main></nav>", tree) == ""
