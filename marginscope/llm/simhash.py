@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marginscope.llm.components import connected_components
 from marginscope.llm.wordhash import Words, text_slices
@@ -75,15 +76,16 @@ def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
     return out
 
 
-def fingerprint(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every document."""
+def fingerprint(docs: DataFrame, shingle: int = 4, key: str = "doc_id") -> DataFrame:
+    """``key`` and ``fingerprint`` (the 64 bits as a long) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = fingerprints_of(batch.column(1), shingle).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], [key, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    keyed = docs.select(key, "text")
+    return keyed.mapInArrow(run, StructType([keyed.schema[key], StructField("fingerprint", LongType())]))
 
 
 def _bit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,6 +283,20 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     )
 
 
+def _with_groups(prints: DataFrame, key: str, distance: int) -> DataFrame:
+    """``prints`` (``key`` and ``fingerprint``) with the smallest key of each group as
+    ``component_id``."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first_id")).checkpoint()
+    found = connected_components(near_links(distinct, distance))
+    linked = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = linked.join(smallest, "component").select("fingerprint", "component_id")
+    groups = distinct.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+    )
+    return prints.join(groups, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group the documents whose fingerprints are connected by steps of at most
     ``distance`` bits.
@@ -292,24 +308,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     zero, linked like any other.  Repeated rows are kept.  An empty table gives
     no rows.  Other columns of ``docs`` are ignored.
     """
-    prints = fingerprint(docs, shingle).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    found = connected_components(near_links(distinct, distance))
-    linked = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = linked.join(smallest, "component").select("fingerprint", "component_id")
-    groups = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    return prints.join(groups, "fingerprint").select(
+    return _with_groups(fingerprint(docs, shingle).checkpoint(), "doc_id", distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each group of :func:`near_duplicates`: that with the
-    smallest ``doc_id``.  All columns are kept; of rows that repeat a ``doc_id``
-    one stays."""
-    groups = near_duplicates(docs, shingle, distance)
-    others = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti").dropDuplicates(["doc_id"])
+    """One document of each group of :func:`near_duplicates`, with all its columns: that
+    with the smallest ``doc_id``, one without an id only if none has any.
+
+    Rows are told apart by id and text, so ids may be null or repeat: different texts
+    under one id are different documents.
+    """
+    keyed = docs.withColumn("_row", F.concat_ws(":", F.col("doc_id").cast("string"), F.md5("text")))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("key")
+    groups = _with_groups(fingerprint(keyed.select(key, "text"), shingle, "key").checkpoint(), "key", distance)
+    others = groups.filter("key._row <> component_id._row").select("key._row").distinct()
+    return keyed.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*[f"`{c}`" for c in docs.columns])

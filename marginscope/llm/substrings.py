@@ -152,9 +152,11 @@ def _cut(size: int):
 
 def _cut_all(docs: DataFrame, window: int, others: list[str]) -> DataFrame:
     """Outcome for every row, with its columns ``others`` as the struct ``rest``."""
-    rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("string")
-    rows = docs.select("doc_id", "text", rest.alias("rest"))
-    anchors = docs.select("doc_id", "text").mapInArrow(_anchors(window), "anchor long, doc_id long")
+    rest = F.struct("doc_id", *[F.col(f"`{c}`") for c in others])
+    # Documents without an id come after most others, in the order of their texts' hashes.
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = docs.select(F.coalesce("doc_id", by_text).alias("doc_id"), "text", rest.alias("rest"))
+    anchors = rows.select("doc_id", "text").mapInArrow(_anchors(window), "anchor long, doc_id long")
     shared = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
     seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
     # The texts meet their anchors here and their windows below with the same join and the
@@ -173,7 +175,7 @@ def _cut_all(docs: DataFrame, window: int, others: list[str]) -> DataFrame:
     schema = StructType([f for f in rows.schema.fields if f.name in ("doc_id", "rest")])
     for name, kind in (("n_words", "long"), ("n_removed", "long"), ("kept_sha256", "string"), ("kept_text", "string")):
         schema = schema.add(name, kind)
-    return rows.mapInArrow(_cut(window), schema)
+    return rows.mapInArrow(_cut(window), schema).withColumn("doc_id", F.col("rest.doc_id"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -187,7 +189,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A null or empty text has no words; its ``kept_text`` is empty.  ``doc_id``
     should be unique: rows that repeat an id and its text are judged as one
-    document, so none removes the other.  An empty table gives no rows.  Other
+    document, so none removes the other.  Documents whose ``doc_id`` is null are told
+    apart by their texts and come last.  An empty table gives no rows.  Other
     columns of ``docs`` are ignored.
     """
     return _cut_all(docs, window, []).drop("rest")

@@ -87,6 +87,21 @@ def test_near_duplicates_equal_all_comparisons(docs, no_docs, texts):
     assert simhash.near_duplicates(no_docs).collect() == []
 
 
+def test_documents_with_null_and_repeated_ids_stay(spark, ranks):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(80))
+    shared = " ".join(f"s{i}" for i in range(30))
+    rows = [(None, text(1)), (None, text(2)), (None, text(2)), (None, text(3)), (7, text(3)), (7, text(4)), (7, text(5)), (9, text(5)), (9, text(6)), (9, text(6))]
+    rows += [(None, f"{text(7)} {shared}"), (None, f"{text(8)} {shared}")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    want = [(None, text(1)), (None, text(2)), (7, text(3)), (7, text(4)), (7, text(5)), (9, text(6)), *rows[-2:]]
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in spark.createDataFrame(want, kept.schema).collect())
+    cut = substrings.cut_repeats(kept)
+    texts = [r.text for r in cut.collect()]
+    assert len(texts) == len(want) and sum(shared in t for t in texts) == 1
+    assert cut.filter("doc_id is null").count() == 4
+    assert packing.pack(cut, ranks, end_id=1).filter("doc_id is null").count() >= 4
+
+
 def test_links_equal_all_comparisons_on_correlated_bits(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 62, 60)
