@@ -1,5 +1,5 @@
 """Runnable jobs over web text: each takes a SparkSession and the folder holding
-``documents``, ``labels`` and ``pages`` as Parquet, and returns a DataFrame.
+``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet, and returns a DataFrame.
 
 Tokenizer files are read from the folder that the environment variable
 ``TOKENIZER_DIR`` names.
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginscope.llm import bpe, extraction, language, packing, quality, simhash, substrings, urls, warc
+from marginscope.llm import bpe, extraction, language, mixing, packing, quality, search, simhash, substrings, urls, warc, whitening
 from marginscope.session import scratch_folder
 
 # Verdicts for sites and their subdomains, by the beginning of the path.
@@ -84,3 +84,20 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     return extraction.extract(_table(spark, source_dir, "pages"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding along the first 16 components."""
+    whitened = whitening.whiten(_table(spark, source_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def find_benchmark_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document go into a mix half as large again as the corpus,
+    with sources weighing 3, 1 and 2 in turn and none taken more than twice."""
+    return mixing.allot(_table(spark, source_dir, "documents"), weights=(3, 1, 2), share=1.5)

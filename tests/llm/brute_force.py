@@ -158,3 +158,42 @@ def check_pieces(ids_of: dict[int, list[int]], pieces: list, capacity: int) -> i
         assert at <= capacity
         padding += capacity - at if at & (at - 1) else 0
     return padding
+
+
+def targets(sizes: dict, weights: tuple, share: float, most: float) -> dict:
+    """Targets by handing out what is left over and over, until none is over its limit."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
+    target, left, open_sources = dict.fromkeys(sizes, 0.0), share * sum(sizes.values()), set(sizes)
+    while left > 1e-9 and open_sources:
+        unit = left / sum(weight[s] for s in open_sources)
+        for s in open_sources:
+            target[s] += unit * weight[s]
+        left = sum(max(0.0, target[s] - most * sizes[s]) for s in sizes)
+        target = {s: min(t, most * sizes[s]) for s, t in target.items()}
+        open_sources = {s for s in open_sources if target[s] < most * sizes[s]}
+    return target
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def ranked(docs: list[tuple[int, str | None]], queries: list[tuple[int, str | None]], top: int) -> dict:
+    """(query, rank) -> (document, score), by scoring every document."""
+    split = lambda text: TERM.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
+    counts = [(doc_id, Counter(split(text))) for doc_id, text in docs]
+    n_docs, n_terms = sum(1 for _, c in counts if c), sum(c.total() for _, c in counts)
+    holding = Counter(t for _, c in counts for t in c)
+    out = {}
+    for item_id, text in queries:
+        scores = []
+        for doc_id, c in counts:
+            score = 0
+            for t in set(split(text)) & c.keys():
+                weight = int(np.floor(1000 * np.log((2 * n_docs + 2) / (2 * holding[t] + 1))))
+                score += weight * (1_000_000_000 * c[t] // (1000 * c[t] + 20 * (50 + 50 * c.total() * n_docs // n_terms)))
+            if score > 0:
+                scores.append((-score, doc_id))
+        for rank, (score, doc_id) in enumerate(sorted(scores)[:top], 1):
+            out[item_id, rank] = (doc_id, -score)
+    return out
