@@ -113,7 +113,7 @@ def thresholds(sized: DataFrame, weights: Sequence[float], share: float, most: f
                 F.coalesce("_rest", "left").alias("left"),
                 F.coalesce("_there", "there").alias("there"),
             )
-        )
+        )
     return plan
 
 
