@@ -11,15 +11,17 @@ the stored fact, the mart, a month refresh) write under
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.operators import allocation, cleaning, facts, mart, quality
 from marginscope.operators.cleaning import Cleaned, clean_all
 from marginscope.operators.ranking import stable
-from marginscope.plans import analysis, drilldown, publish, reports
-from marginscope.session import output_root, scratch_folder
+from marginscope.plans import analysis, cube, drilldown, margins, publish, refresh, reports
+from marginscope.session import output_root, published_root, scratch_folder
 from marginscope.sources.io import SOURCE_FILES, load_source, load_sources, preview
+from marginscope.sources.published import Part, Published
 from marginscope.streaming import daily_leakage
 
 
@@ -96,6 +98,10 @@ def check_duplicates(spark, source_dir):
     return quality.check_duplicates(_src(spark, source_dir, "orders"), ["order_id"])
 
 
+def unsupported_refunds(spark, source_dir):
+    return quality.unsupported_refunds(*(_src(spark, source_dir, t) for t in ("refunds", "orders", "order_items")))
+
+
 def preview_refunds(spark, source_dir):
     return preview(_src(spark, source_dir, "refunds"), 20)
 
@@ -166,14 +172,38 @@ def fact_order_items(spark, source_dir):
 
 # Pipelines that publish ---------------------------------------------------
 
+# With ``root``, they write to that folder.  Without it, each run writes to a new folder,
+# which readers find under a fixed name once it is complete (see ``sources.published``).
+
+def _published(spark, source_dir):
+    return Published(spark, published_root(spark, source_dir))
+
+
+def load_valid_sources(spark, source_dir):
+    """Publish only source rows that keep the declared constraints; list the others."""
+    return publish.load_valid_sources(load_sources(spark, source_dir), _published(spark, source_dir))
+
+
 def stage_sources(spark, source_dir, root=None, strict=False):
-    return publish.stage_sources(spark, source_dir, root or output_root(spark), strict=strict)
+    """Stage the sources; the layers are published as table ``layers``."""
+    published = None if root else _published(spark, source_dir)
+    root = root or published.new_folder("layers")
+    staged = publish.stage_sources(spark, source_dir, root, strict=strict)
+    if published:
+        published.publish("layers", {"": Part(root)})
+        published.remove_superseded("layers")
+    return staged
 
 
 def build_flat_fact(spark, source_dir, root=None):
-    root = root or output_root(spark)
-    publish.stage_sources(spark, source_dir, root)
-    return publish.build_flat_fact(spark, root)
+    """Stage the sources and store the fact, whole; it is published as table ``fact``."""
+    if root:
+        publish.stage_sources(spark, source_dir, root)
+        return publish.build_flat_fact(spark, root)
+    stage_sources(spark, source_dir)
+    published = _published(spark, source_dir)
+    refresh.refresh_fact(publish.read_cleaned(spark, published.parts("layers")[""].folder), published, rebuild=True)
+    return refresh.read_fact(published)
 
 
 def publish_star_schema(spark, source_dir, root=None, strict=False):
@@ -183,8 +213,14 @@ def publish_star_schema(spark, source_dir, root=None, strict=False):
 
 
 def refresh_fact_month(spark, source_dir, month="2024-11-01", root=None):
-    """Replace one month of the fact stored under ``root`` (a new folder by default)."""
-    return publish.refresh_fact_month(spark, source_dir, root or output_root(spark), month)
+    """Rebuild one month of the published fact, or of the one stored under ``root``, and
+    return its rows.  If no fact is published yet, the whole fact is."""
+    if root:
+        return publish.refresh_fact_month(spark, source_dir, root, month)
+    published, months = _published(spark, source_dir), [date.fromisoformat(month)]
+    known = published.parts(refresh.FACT) is not None
+    refresh.refresh_fact(cleaned_tables(spark, source_dir), published, months if known else None, rebuild=True)
+    return refresh.read_fact(published, months)
 
 
 def publish_reports(spark, source_dir, root=None):
@@ -271,6 +307,19 @@ def leakage_pareto(spark, source_dir):
     return analysis.leakage_pareto(fact_of(spark, source_dir))
 
 
+def leakage_cube(spark, source_dir):
+    return cube.leakage_cube(fact_of(spark, source_dir))
+
+
+def margin_bridge(spark, source_dir):
+    return margins.margin_bridge(fact_of(spark, source_dir, fan_out=False))
+
+
+def customer_profitability(spark, source_dir):
+    c = cleaned_tables(spark, source_dir)
+    return margins.customer_profitability(facts.flat_fact(c, fan_out=False), c.customers)
+
+
 # Drill-downs: ``slice`` names the category, subcategory or channel to look into,
 # where it is not the default one ----------------------------------------------
 

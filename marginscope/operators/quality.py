@@ -98,7 +98,8 @@ def audit_foreign_keys(
     return _union(parts)
 
 
-def _rule_violation(kind: str, col: str, arg) -> F.Column:
+def rule_violation(kind: str, col: str, arg) -> F.Column:
+    """Whether a row breaks a rule of :data:`marginscope.schemas.COLUMN_RULES` (or NULL)."""
     c = F.col(col)
     if kind == "min0":
         return c < 0
@@ -128,7 +129,7 @@ def audit_column_rules(tables: Mapping[str, DataFrame], rules=COLUMN_RULES) -> D
         names = [_rule_name(k, c) for _, c, k, _ in mine]
         counts = tables[table].agg(
             *[
-                F.count_if(F.coalesce(_rule_violation(k, c, a), F.lit(False))).alias(n)
+                F.count_if(F.coalesce(rule_violation(k, c, a), F.lit(False))).alias(n)
                 for (_, c, k, a), n in zip(mine, names)
             ]
         )
@@ -237,3 +238,32 @@ def reconcile_order_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
         | ~F.col("header_net").eqNullSafe(F.col("items_net"))
     )
     return o.filter(differs)
+
+
+def unsupported_refunds(refunds: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Refunds that their order does not support, one row per refund and issue.
+
+    ``unknown_order``: no order has the refund's order_id.  ``product_not_ordered``: no line
+    of that order has its product.  ``before_order``: refunded before the order's earliest
+    date.  ``above_price``: all refunds of the product in the order add up to more than was
+    charged for it; not tested if an amount of its lines is missing.  Orders, lines and
+    refunds are summed up by their keys before they are joined, so repeated orders change
+    nothing and no refund is repeated.
+    """
+    pair = ["order_id", "product_id"]
+    known = [F.col(c).isNotNull() for c in pair]
+    operands = F.col("quantity") * F.col("unit_price") - F.col("discount_amount")
+    dated = orders.groupBy("order_id").agg(F.min("order_date").alias("_ordered"), F.lit(True).alias("_known"))
+    charged = items.filter(known[0] & known[1]).groupBy(*pair).agg(
+        F.when(F.count_if(operands.isNull()) == 0, F.sum(operands)).alias("_charged"), F.lit(True).alias("_bought")
+    )
+    refunded = refunds.filter(known[0] & known[1]).groupBy(*pair).agg(F.sum("refund_amount").alias("_refunded"))
+    issues = {
+        "unknown_order": F.col("_known").isNull(),
+        "product_not_ordered": F.col("_bought").isNull(),
+        "before_order": F.col("refund_date") < F.col("_ordered"),
+        "above_price": F.coalesce(F.col("_refunded"), F.lit(0)) > F.col("_charged"),
+    }
+    found = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in issues.items()]))
+    joined = refunds.join(dated, "order_id", "left").join(charged, pair, "left").join(refunded, pair, "left")
+    return joined.select("refund_id", "order_id", "product_id", "refund_amount", F.explode(found).alias("issue"))

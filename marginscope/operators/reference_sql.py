@@ -432,3 +432,79 @@ AUDIT_MART_SQL = f"WITH {_mart_cte()} " + " UNION ALL ".join(
         _fk_sql("foi", "date_id", "dd", "date_id", "fact_order_items"),
     ]
 )
+
+UNSUPPORTED_REFUNDS_SQL = """
+WITH charged AS (SELECT order_id, product_id, sum(quantity * unit_price - discount_amount) AS charged,
+    count(*) = count(quantity * unit_price - discount_amount) AS known
+  FROM order_items GROUP BY ALL),
+refunded AS (SELECT order_id, product_id, coalesce(sum(refund_amount), 0) AS refunded FROM refunds GROUP BY ALL),
+issues AS (
+SELECT refund_id, 'unknown_order' AS issue FROM refunds
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+UNION ALL SELECT refund_id, 'product_not_ordered' FROM refunds r
+  WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = r.order_id AND i.product_id = r.product_id)
+UNION ALL SELECT refund_id, 'before_order' FROM refunds r
+  JOIN (SELECT order_id, min(order_date) AS ordered FROM shop_orders GROUP BY order_id) o USING (order_id) WHERE refund_date < ordered
+UNION ALL SELECT refund_id, 'above_price' FROM refunds JOIN charged USING (order_id, product_id)
+  JOIN refunded USING (order_id, product_id) WHERE known AND refunded > charged)
+SELECT refund_id, order_id, product_id, refund_amount, issue FROM issues JOIN refunds USING (refund_id)
+"""
+
+
+def _money(*columns: str) -> dict[str, str]:
+    return {f"check:{c}": f"{c} < 0" for c in columns}
+
+
+def _length(limit: int, *columns: str) -> dict[str, str]:
+    return {f"length:{c}": f"length({c}) > {limit}" for c in columns}
+
+
+def _link(column: str, parent: str) -> dict[str, str]:
+    return {f"fk:{column}": f"{column} IS NOT NULL AND {column} NOT IN (SELECT id FROM ok_{parent})"}
+
+
+def _judged(table: str, key: str, rules: dict[str, str]) -> str:
+    """Two common table expressions: the rules broken by rows of a table, and accepted keys."""
+    broken = " UNION ".join(f"SELECT {key} AS id, '{rule}' AS rule FROM {table} WHERE {test}" for rule, test in rules.items())
+    return f"bad_{table} AS ({broken}), ok_{table} AS (SELECT DISTINCT {key} AS id FROM {table} WHERE {key} NOT IN (SELECT id FROM bad_{table}))"
+
+
+_CONFLICTS = "order_id IN (SELECT order_id FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY order_id HAVING count(*) > 1)"
+
+_ALL_JUDGED = {
+    "customers": ("customer_id", _length(20, "segment") | _length(50, "country")),
+    "products": (
+        "product_id",
+        _money("cogs") | {"required:cogs": "cogs IS NULL"} | _length(100, "product_name") | _length(50, "category", "subcategory"),
+    ),
+    "shop_orders": (
+        "order_id",
+        _money("gross_revenue", "discount_amount", "net_revenue", "shipping_cost", "payment_fee")
+        | _length(50, "region", "channel")
+        | _link("customer_id", "customers")
+        | {"pk:order_id": _CONFLICTS},
+    ),
+    "order_items": (
+        "order_item_id",
+        _money("unit_price", "discount_amount", "total_price")
+        | {"check:quantity": "quantity <= 0"}
+        | _link("order_id", "shop_orders")
+        | _link("product_id", "products"),
+    ),
+    "discounts": (
+        "discount_id",
+        {"check:discount_rate": "discount_rate < 0 OR discount_rate > 1"}
+        | _length(50, "discount_type")
+        | _length(100, "campaign_name")
+        | _link("order_item_id", "order_items"),
+    ),
+    "refunds": (
+        "refund_id",
+        _money("refund_amount") | _length(100, "reason") | _link("order_id", "shop_orders") | _link("product_id", "products"),
+    ),
+}
+
+LOAD_VALID_SOURCES_SQL = (
+    f"WITH {', '.join(_judged(table, key, rules) for table, (key, rules) in _ALL_JUDGED.items())} "
+    + " UNION ALL ".join(f"SELECT '{table}' AS table_name, id AS row_id, rule FROM bad_{table}" for table in _ALL_JUDGED)
+)

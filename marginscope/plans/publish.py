@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,10 @@ from marginscope.operators.quality import (
     check_orphan_items,
     require_clean,
 )
+from marginscope.operators.ranking import stable
+from marginscope.operators.validity import judge_sources
 from marginscope.plans.analysis import pareto_orders
+from marginscope.sources.published import Part, Published
 from marginscope.sources.io import (
     FACT_ORDER,
     SOURCE_FILES,
@@ -105,6 +108,23 @@ def stage_sources(
     return _row_counts(spark, published)
 
 
+def load_valid_sources(sources: Mapping[str, DataFrame], published: Published, names: Mapping[str, str] = SOURCE_FILES) -> DataFrame:
+    """Publish the rows of the six sources that keep every declared constraint and whose
+    parents do, as table ``valid_sources`` with a part for each source, and write the other
+    rows unchanged beside them, as ``rejected_sources``.
+
+    Returns one row per rejected key and rule it breaks: ``table_name`` (see ``names``),
+    ``row_id`` and ``rule``.  Each table is judged once and stored, as its children need it.
+    """
+    judged = judge_sources(sources, lambda table, name: stable(table))
+    for name, side in (("rejected_sources", "rejected"), ("valid_sources", "accepted")):
+        paths = write_layer({t: getattr(j, side) for t, j in judged.items()}, published.new_folder(name), "tables")
+        published.publish(name, {t: Part(path) for t, path in paths.items()})
+        published.remove_superseded(name)
+    broken = [j.broken.select(F.lit(names[t]).alias("table_name"), "row_id", "rule") for t, j in judged.items()]
+    return reduce(DataFrame.unionByName, broken)
+
+
 def read_cleaned(spark: SparkSession, root: str) -> Cleaned:
     """The cleaned tables published by :func:`stage_sources`."""
     return Cleaned(**{t: spark.read.parquet(os.path.join(root, "cleaned", t)) for t in CLEANED_TABLES})

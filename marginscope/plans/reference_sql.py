@@ -317,3 +317,48 @@ FROM (SELECT category, refund_reason, count(*) AS refund_count, sum(allocated_re
 REFRESH_FACT_MONTH_SQL = _over_fact(
     "SELECT * FROM fact WHERE order_date >= DATE '2024-11-01' AND order_date < DATE '2024-12-01'"
 )
+
+LINES = flat_fact_cte(False)
+
+_SUMMED = (
+    "count(DISTINCT order_id) AS orders, CAST(sum(gross_revenue) AS DECIMAL(30,2)) AS gross_revenue, "
+    "CAST(sum(discount_amount) AS DECIMAL(20,2)) AS discount_amount, sum(allocated_shipping_cost) AS allocated_shipping_cost, "
+    "sum(allocated_payment_fee) AS allocated_payment_fee, sum(allocated_refund) AS allocated_refund, "
+    f"sum(total_leakage) AS total_leakage, sum(net_profit) AS net_profit, {RATE} AS leakage_rate"
+)
+
+
+def _subset(labels: list[str]) -> str:
+    columns = ", ".join(c if c in labels else f"CAST(NULL AS VARCHAR) AS {c}" for c in ("channel", "region", "segment", "category"))
+    group = f"GROUP BY {', '.join(labels)}" if labels else ""
+    return f"SELECT '{','.join(labels)}' AS grouped_by, {columns}, {_SUMMED} FROM fact {group}"
+
+
+LEAKAGE_CUBE_SQL = _over_fact(
+    " UNION ALL ".join(
+        _subset([c for k, c in enumerate(("channel", "region", "segment", "category")) if chosen >> k & 1]) for chosen in range(16)
+    )
+)
+
+_SHARES = {
+    "margin": "net_profit",
+    "discount": "discount_amount",
+    "goods": "total_cogs",
+    "shipping": "allocated_shipping_cost",
+    "fee": "allocated_payment_fee",
+    "refund": "allocated_refund",
+}
+
+MARGIN_BRIDGE_SQL = f"""WITH {LINES},
+q AS (SELECT CAST(year(order_date) AS INT) AS year, CAST(quarter(order_date) AS INT) AS quarter, count(DISTINCT order_id) AS orders,
+  {', '.join(f"{pct_sql(f'sum({column})', 'sum(gross_revenue)')} AS {part}" for part, column in _SHARES.items())}
+  FROM fact WHERE net_profit IS NOT NULL GROUP BY 1, 2)
+SELECT year, quarter, orders, orders - lag(orders) OVER w AS orders_change, margin AS net_margin_pct,
+  {', '.join(f'{part} - lag({part}) OVER w AS {part}_change' for part in _SHARES)}
+FROM q WINDOW w AS (PARTITION BY year IS NULL ORDER BY year, quarter)"""
+
+CUSTOMER_PROFITABILITY_SQL = f"""WITH {LINES}
+SELECT c.customer_id, c.segment, count(DISTINCT f.order_id) AS orders, min(f.order_date) AS first_order, max(f.order_date) AS last_order,
+  CAST(sum(f.gross_revenue) AS DECIMAL(30,2)) AS gross_revenue, sum(f.total_leakage) AS total_leakage, sum(f.net_profit) AS net_profit,
+  {pct_sql('sum(f.total_leakage)', 'sum(f.gross_revenue)')} AS leakage_rate
+FROM c_customers c LEFT JOIN fact f USING (customer_id) GROUP BY c.customer_id, c.segment"""

@@ -24,6 +24,8 @@ def reference_statements() -> dict[str, str]:
         "check_orphan_items": ops.CHECK_ORPHAN_ITEMS_SQL,
         "check_item_ranges": ops.CHECK_ITEM_RANGES_SQL,
         "check_duplicates": ops.CHECK_DUPLICATES_SQL,
+        "load_valid_sources": ops.LOAD_VALID_SOURCES_SQL,
+        "unsupported_refunds": ops.UNSUPPORTED_REFUNDS_SQL,
         "audit_sources": ops.AUDIT_SOURCES_SQL,
         "audit_cleaned_links": ops.AUDIT_CLEANED_LINKS_SQL,
         "reconcile_order_facts": ops.RECONCILE_ORDER_FACTS_SQL,
@@ -45,6 +47,9 @@ def reference_statements() -> dict[str, str]:
         "refund_matrix": plans.REFUND_MATRIX_SQL,
         "refund_reason_matrix": plans.REFUND_REASON_MATRIX_SQL,
         "stream_daily_order_leakage": stream.DAILY_ORDER_LEAKAGE_SQL,
+        "leakage_cube": plans.LEAKAGE_CUBE_SQL,
+        "margin_bridge": plans.MARGIN_BRIDGE_SQL,
+        "customer_profitability": plans.CUSTOMER_PROFITABILITY_SQL,
         "leakage_total": plans.LEAKAGE_TOTAL_SQL,
         "leakage_by_type": plans.LEAKAGE_BY_TYPE_SQL,
         "leakage_by_quarter": plans.LEAKAGE_BY_QUARTER_SQL,

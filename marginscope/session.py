@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -38,6 +39,13 @@ def output_root(spark: SparkSession, name: str = "marginscope") -> str:
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name, uuid.uuid4().hex)
 
 
+def published_root(spark: SparkSession, source_dir: str, name: str = "marginscope") -> str:
+    """The fixed folder under which results from ``source_dir`` are published, in the
+    warehouse folder that all executors share."""
+    source = hashlib.sha256(os.path.normpath(source_dir).encode()).hexdigest()[:12]
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name, f"{os.path.basename(os.path.normpath(source_dir))}-{source}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the session's checkpoint folder, unique to this call."""
     base = spark.sparkContext.getCheckpointDir()

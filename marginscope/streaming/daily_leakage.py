@@ -12,8 +12,12 @@ output), so a restart from the checkpoint neither loses nor double counts rows.
 There is no watermark: rows dated long before the rest, such as late 2023
 orders arriving last, still update their own day.
 
-The per-day result reads the latest stored state of every order, keeps the
-single-version orders that batch cleaning keeps, and aggregates by day.
+Past batches are merged into one table with the latest state of every order, so that a
+read costs one row per order however many batches there were.  The merged table is
+published with the number of the last batch in it; readers add the batches after that one.
+
+The per-day result reads the latest state of every order, keeps the single-version
+orders that batch cleaning keeps, and aggregates by day.
 """
 
 from __future__ import annotations
@@ -25,9 +29,13 @@ from pyspark.sql import functions as F
 
 from marginscope.operators.cleaning import ORDER_COLUMNS, unbalanced_or_negative
 from marginscope.schemas import schema_of
+from marginscope.sources.published import Part, Published
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+LATEST = "latest"  # published table of merged states
+MERGE_EVERY = 50  # batches
+
 _VERSION_FIELDS = [c for c in ORDER_COLUMNS if c != "order_id"]
 
 
@@ -42,7 +50,8 @@ def start_daily_order_leakage(
     folder of them, until every file present has been processed, and return the
     finished query.  The checkpoint makes a rerun continue where the last one
     stopped.  State is kept in RocksDB on the executors' disks, so it may exceed
-    their memory."""
+    their memory.  Stored states are merged every :data:`MERGE_EVERY` batches and at the
+    end."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # a stream takes a plain path for a folder, but a pattern for files and folders alike
     pattern = f"{headers_path[:-1]}[{headers_path[-1]}]"
@@ -55,9 +64,9 @@ def start_daily_order_leakage(
     per_order = headers.groupBy("order_id").agg(F.min(version).alias("lo"), F.max(version).alias("hi"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(states_path, f"batch={batch_id}")
-        )
+        batch.write.mode("overwrite").parquet(os.path.join(states_path, "batches", f"batch={batch_id}"))
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            merge_states(batch.sparkSession, states_path)
 
     query = (
         per_order.writeStream.outputMode("update")
@@ -67,16 +76,37 @@ def start_daily_order_leakage(
         .start()
     )
     query.awaitTermination()
+    merge_states(spark, states_path)
     return query
 
 
+def order_states(spark: SparkSession, states_path: str) -> DataFrame:
+    """The latest state of every order (``lo`` and ``hi``) and the ``batch`` it is from."""
+    states = spark.read.parquet(os.path.join(states_path, "batches")).withColumn("batch", F.col("batch").cast("bigint"))
+    merged = (Published(spark, states_path).parts(LATEST) or {}).get("")
+    if merged:
+        later = states.filter(F.col("batch") > int(merged.notes["batch"]))
+        states = later.unionByName(spark.read.parquet(merged.folder))
+    return states.groupBy("order_id").agg(
+        F.max_by(F.struct("lo", "hi"), "batch").alias("s"), F.max("batch").alias("batch")
+    ).select("order_id", "s.lo", "s.hi", "batch")
+
+
+def merge_states(spark: SparkSession, states_path: str) -> None:
+    """Merge all batches so far.  A batch that is replayed after a stop writes the states
+    that are merged already, so it changes nothing."""
+    published = Published(spark, states_path)
+    folder = published.new_folder(LATEST)
+    order_states(spark, states_path).write.parquet(folder)
+    newest = spark.read.parquet(folder).agg(F.max("batch")).first()[0]
+    if newest is not None:
+        published.publish(LATEST, {"": Part(folder, {"batch": str(newest)})})
+
+
 def current_orders(spark: SparkSession, states_path: str) -> DataFrame:
     """Orders whose every version so far is identical and that cleaning keeps."""
-    states = spark.read.parquet(states_path)
-    latest = states.groupBy("order_id").agg(
-        F.max_by(F.struct("lo", "hi"), "batch_id").alias("s")
-    )
-    single = latest.filter(F.col("s.lo").eqNullSafe(F.col("s.hi"))).select("order_id", "s.lo.*")
+    states = order_states(spark, states_path)
+    single = states.filter(F.col("lo").eqNullSafe(F.col("hi"))).select("order_id", "lo.*")
     return single.filter(~unbalanced_or_negative(single))
 
 

@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 
 import frames
 from marginscope.schemas import schema_of
+from marginscope.sources.published import Published
+from marginscope.streaming import daily_leakage
 from marginscope.streaming.daily_leakage import daily_order_leakage, start_daily_order_leakage
 
 BATCH_RULE = """
@@ -58,6 +60,24 @@ def test_stream_equals_batch_after_restart(spark, workdir):
     assert frames.diff_rows(frames.rows_of_spark(got, cols), want, tol=0.0) is None
 
 
+def test_merged_states_hold_one_row_per_order(spark, workdir, monkeypatch):
+    src = frames.data_dir("sf0.001")
+    headers, states = os.path.join(workdir, "headers"), os.path.join(workdir, "states")
+    _split_into_files(os.path.join(src, "shop_orders.parquet"), headers, 6)
+    monkeypatch.setattr(daily_leakage, "MERGE_EVERY", 4)
+    start_daily_order_leakage(spark, headers, os.path.join(workdir, "ckpt"), states)
+    merged = Published(spark, states).parts(daily_leakage.LATEST)[""]
+    assert merged.notes["batch"] == "5"
+    ids = spark.read.parquet(merged.folder).select("order_id")
+    orders = spark.read.parquet(os.path.join(src, "shop_orders.parquet")).select("order_id")
+    assert ids.count() == orders.distinct().count()
+    # later batches count on top of the merged ones, also if the last merge was lost
+    want = frames.rows_of_duck(frames.duck(src), BATCH_RULE, ["order_date", "orders"])
+    monkeypatch.setattr(Published, "parts", lambda self, name: None)
+    got = frames.rows_of_spark(daily_order_leakage(spark, states), ["order_date", "orders"])
+    assert frames.diff_rows(got, want, tol=0.0) is None
+
+
 def test_replayed_batch_is_not_double_counted(spark, workdir):
     src = frames.data_dir("sf0.001")
     headers = os.path.join(workdir, "headers")
