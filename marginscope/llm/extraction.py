@@ -3,13 +3,14 @@
 A page is cut into blocks at block-level tags.  A small decision tree decides for
 each block whether it is main text, from its number of words and the share of
 them in links, the same of its neighbours, and whether an enclosing element
-marks it as article or as boilerplate.  The tree is grown from the labelled
+says that it is article or boilerplate.  The tree is grown from the labelled
 blocks in :data:`LABELLED_PAGES`.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -26,32 +27,47 @@ INLINE = frozenset(
 )
 ARTICLE = frozenset(["article", "main"])
 BOILERPLATE = frozenset(["nav", "footer", "aside", "form", "dialog", "menu"])
-# Words in class, id or role that mark an element as boilerplate.
-_MARKS = (
-    r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice"
-    r"|comments?|replies|disqus|sidebar|menu|navbar|navigation|breadcrumbs?|footer|share|social|related|newsletter|popup|modal)"
+# A name in class, id or role says that an element is boilerplate if it is made up of these
+# words, and of no others than COMPANIONS: ``related-posts``, but not ``related-work``.
+MARKS = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice comment comments"
+    " replies disqus sidebar menu navbar navigation breadcrumb breadcrumbs footer share social related newsletter popup modal".split()
 )
-_VALUE = r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*"
-MARKED = re.compile(rf"{_VALUE}(?<![a-z]){_MARKS}(?![a-z])", re.IGNORECASE)
-# The same where the word is a whole name (``sidebar``, not ``has-sidebar``).
-NAMED = re.compile(rf"{_VALUE}(?<![^\s\"'=]){_MARKS}(?![^\s\"'>])", re.IGNORECASE)
+COMPANIONS = frozenset(
+    "area articles bar block box button buttons column container form group header inner item items left link links list main"
+    " media outer page panel post posts primary reader readers respond right secondary section site slot thread title top unit"
+    " user widget widgets wrap wrapper".split()
+)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.IGNORECASE)
+_WORDS_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^<>]*)>|<[!?/][^<>]*>", re.DOTALL
 )
 
 # Blocks of sample pages in page order, made up for training: words, share of
-# words in links, place (1 in an article, -1 in marked boilerplate, 0 neither),
-# and whether the block is main text.
+# words in links, place (1 in an article, -1 in boilerplate, 0 neither), and
+# whether the block is main text.
 LABELLED_PAGES = (
     ((1, 1, -1, 0), (1, 1, -1, 0), (2, 1, -1, 0), (9, 0, -1, 0), (11, 0, 1, 1), (60, 0, 1, 1), (4, 0, 1, 1), (90, 0.02, 1, 1), (12, 0, -1, 0)),
     ((2, 1, -1, 0), (8, 0, 1, 1), (1, 0, 1, 1), (2, 0, 1, 1), (35, 0.1, 1, 1), (5, 1, 1, 1), (70, 0, 1, 1), (25, 0, -1, 0), (40, 0.1, -1, 0)),
-    ((1, 1, 0, 0), (2, 1, 0, 0), (1, 1, 0, 0), (3, 1, 0, 0), (9, 0, 0, 1), (45, 0, 0, 1), (80, 0.03, 0, 1), (14, 0, 0, 1), (66, 0, 0, 1), (6, 1, 0, 0), (7, 1, 0, 0), (8, 0.25, 0, 0)),
-    ((2, 1, 0, 0), (2, 1, 0, 0), (6, 0, 0, 1), (120, 0.05, 0, 1), (5, 0, 0, 1), (95, 0, 0, 1), (3, 0, 0, 1), (50, 0.1, 0, 1), (4, 0.5, 0, 0), (3, 1, 0, 0)),
+    ((1, 1, 0, 0), (2, 1, 0, 0), (1, 1, 0, 0), (9, 0, 0, 1), (45, 0, 0, 1), (80, 0.03, 0, 1), (14, 0, 0, 1), (66, 0, 0, 1), (6, 1, 0, 0), (7, 1, 0, 0)),
+    ((2, 1, 0, 0), (2, 1, 0, 0), (2, 0, 0, 1), (2, 0, 0, 1)),
+    ((2, 0, 0, 1),),
+    ((1, 0, 0, 1), (1, 0, 0, 1), (3, 1, 0, 0)),
+    ((2, 0, 0, 1), (14, 0, 0, 1), (2, 1, 0, 0), (25, 0, 0, 1), (3, 1, 0, 0), (16, 0, 0, 1), (1, 1, 0, 0)),
+    ((2, 0, 0, 1), (3, 0, 0, 1), (2, 1, 0, 0), (2, 0, 0, 0), (2, 1, 0, 0)),
+    ((2, 1, 0, 0), (6, 0, 0, 1), (120, 0.05, 0, 1), (5, 0, 0, 1), (95, 0, 0, 1), (3, 0, 0, 1), (50, 0.1, 0, 1), (4, 0.6, 0, 0), (3, 1, 0, 0)),
     ((30, 0, -1, 0), (3, 1, -1, 0), (12, 0, 1, 1), (150, 0, 1, 1), (200, 0.01, 1, 1), (18, 0, -1, 0), (22, 0, -1, 0), (55, 0, -1, 0)),
-    ((4, 1, 0, 0), (3, 0.7, 0, 0), (28, 0, 0, 1), (33, 0.06, 0, 1), (41, 0, 0, 1), (5, 0.8, 0, 0), (12, 0.9, 0, 0), (15, 0.6, 0, 0)),
-    ((20, 0.9, 0, 0), (18, 0.8, 0, 0), (25, 0.7, 0, 0), (10, 0, 0, 1), (75, 0, 0, 1), (16, 0, 0, 1), (2, 1, 0, 0), (4, 1, 0, 0)),
-    ((3, 0, 0, 0), (2, 1, 0, 0), (2, 1, 0, 0), (48, 0.2, 0, 1), (52, 0.15, 0, 1), (3, 1, 0, 0), (2, 0, 0, 0), (1, 1, 0, 0)),
-    ((1, 1, -1, 0), (7, 0, -1, 0), (1, 0, 1, 1), (1, 0, 1, 1), (55, 0, 1, 1), (4, 0, 1, 1), (1, 0, 1, 1), (3, 0.4, 1, 1), (15, 0, -1, 0)),
+    # the heading of a list of links is a label, also between two lists
+    ((1, 0, 0, 0), (2, 1, 0, 0), (3, 1, 0, 0), (1, 0, 0, 0), (2, 1, 0, 0), (28, 0, 0, 1), (33, 0.06, 0, 1), (41, 0, 0, 1), (5, 0.8, 0, 0), (12, 0.9, 0, 0)),
+    ((2, 1, 0, 0), (2, 0, 0, 0), (3, 1, 0, 0), (1, 0, 0, 0), (1, 1, 0, 0), (15, 0, 0, 1), (9, 0, 0, 1)),
+    # a short last line stays, and so does all of an article
+    ((60, 0, 0, 1), (8, 0, 0, 1), (2, 1, 0, 0), (3, 1, 0, 0)),
+    ((70, 0, 0, 1), (2, 0, 0, 1), (1, 1, 0, 0), (9, 0, 0, 1), (1, 0, 0, 1), (2, 1, 0, 0), (12, 0, 0, 1), (2, 0, 0, 1), (4, 1, 0, 0)),
+    ((2, 0, 0, 0), (1, 1, 0, 0), (5, 0, 0, 1), (4, 0, 0, 1), (3, 0, 0, 1), (2, 1, 0, 0), (4, 0, 0, 0), (3, 1, 0, 0)),
+    ((3, 0, 1, 1), (5, 1, 1, 1), (4, 1, 1, 1), (30, 0, 1, 1), (2, 0, 1, 1), (5, 1, 1, 1), (1, 0, 1, 1), (2, 1, 1, 1), (3, 1, -1, 0), (4, 0, -1, 0)),
+    # a linked line within running text belongs to it
+    ((20, 0.9, 0, 0), (18, 0.8, 0, 0), (10, 0, 0, 1), (75, 0, 0, 1), (6, 1, 0, 1), (90, 0, 0, 1), (8, 0.9, 0, 1), (60, 0, 0, 1), (2, 1, 0, 0), (4, 1, 0, 0)),
     ((1, 1, -1, 0), (14, 0, -1, 0), (4, 0, 1, 1), (1, 0, 1, 1), (2, 0, 1, 1), (3, 1, 1, 1), (1, 0, 1, 1), (12, 0, -1, 0), (80, 0, -1, 0)),
     ((70, 0, -1, 0), (1, 0, 1, 1), (65, 0.1, -1, 0), (45, 0, 1, 1), (2, 1, -1, 0), (33, 0, 1, 1), (90, 0, -1, 0), (2, 0, 1, 1)),
 )
@@ -103,33 +119,33 @@ def _end_of(name: str) -> re.Pattern:
     return re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.IGNORECASE)
 
 
-def _wrappers(blocks: list[tuple[str, int, float, int, tuple[int, ...]]], named: list[bool]) -> set[int]:
-    """Marked elements that hold over half of the page's unlinked words in articles.
-    On a page without articles all words outside boilerplate elements count, and
-    elements whose whole name is a mark are no wrappers."""
-    place = max((b[3] for b in blocks), default=0)
-    held, total = [0.0] * len(named), 0.0
-    for _, words, links, own, marks in blocks:
-        if own == place:
-            total += words * (1 - links)
-            for m in marks:
-                held[m] += words * (1 - links)
-    return {m for m, n in enumerate(held) if 2 * n > total and (place == 1 or not named[m])}
+def is_marked(attributes: str) -> bool:
+    """Whether a name in class, id or role says that an element is boilerplate."""
+    for found in _NAMES.findall(attributes):
+        for name in " ".join(found).split():
+            words = {w.lower() for w in _WORDS_IN_NAME.findall(name)}
+            if words & MARKS and words <= MARKS | COMPANIONS:
+                return True
+    return False
 
 
-def blocks_of(html: str) -> list[tuple[str, int, float, int]]:
-    """Text, words, link share and place of every block with text.
+def _place(name: str, attributes: str, around: int) -> int:
+    """Place of what an element holds, given the place of the element itself: 1 in an
+    article, -1 in boilerplate, -2 in an element that only its names or a form mark."""
+    if name in ARTICLE and (around == 0 or around == -2 and name == "main"):
+        return 1  # a form or a marked element may wrap the whole page
+    if name in BOILERPLATE or (name == "header" and around != 1):
+        return min(around, -1) if name != "form" or around == -1 else -2
+    return -2 if around != -1 and is_marked(attributes) else around
 
-    A mark in class, id or role makes boilerplate of what an element holds, unless the
-    element wraps the page's text: it holds ``<main>`` or is one of :func:`_wrappers`.
-    """
-    found: list[tuple[str, int, float, int, tuple[int, ...]]] = []
-    named: list[bool] = []  # for each marked element, whether a mark is its whole name
-    wrappers: set[int] = set()
+
+def blocks_of(html: str) -> list[tuple[str, int, float, int]]:
+    """Text, words, link share and place of every block with text."""
+    found: list[tuple[str, int, float, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    # open elements that decide the place: name, place by element names, marked elements
-    around: list[tuple[str, int, tuple[int, ...]]] = [("", 0, ())]
+    around: list[tuple[str, int]] = [("", 0)]  # open elements and the place of what they hold
+    still_open: Counter[str] = Counter()
     in_link = False
 
     def end_block() -> None:
@@ -137,7 +153,7 @@ def blocks_of(html: str) -> list[tuple[str, int, float, int]]:
         if text:
             words = text.count(" ") + 1
             links = len(unescape("".join(linked)).split())
-            found.append((text, words, min(1.0, links / words), *around[-1][1:]))
+            found.append((text, words, min(1.0, links / words), max(around[-1][1], -1)))
         parts.clear()
         linked.clear()
 
@@ -170,26 +186,16 @@ def blocks_of(html: str) -> list[tuple[str, int, float, int]]:
         end_block()
         in_link = False
         if closing:
-            for k in range(len(around) - 1, 0, -1):
-                if around[k][0] == name:
-                    del around[k:]
+            while still_open[name]:  # it also ends what was left open inside
+                last, _ = around.pop()
+                still_open[last] -= 1
+                if last == name:
                     break
         elif name not in ("p", "li", "hr", "img", "meta", "link", "input", "td", "tr", "dt", "dd", "html", "body", "head"):
-            _, place, marks = around[-1]
-            if name in BOILERPLATE or (name == "header" and place != 1):
-                place = -1
-            elif name in ARTICLE and place == 0:
-                place = 1
-            if name == "main" and place == 1:
-                wrappers.update(marks)
-            elif MARKED.search(tag[3]):
-                marks = (*marks, len(named))
-                named.append(bool(NAMED.search(tag[3])))
-            around.append((name, place, marks))
+            around.append((name, _place(name, tag[3], around[-1][1])))
+            still_open[name] += 1
     end_block()
-    if named:
-        wrappers |= _wrappers(found, named)
-    return [(text, words, links, place if wrappers.issuperset(marks) else -1) for text, words, links, place, marks in found]
+    return found
 
 
 def main_text(html: str, tree) -> str:
@@ -205,8 +211,9 @@ def extract(pages: DataFrame, labelled=LABELLED_PAGES) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     Character references are decoded and white space within a block becomes one
-    space.  A null or empty page, or one without main text, gives an empty text.
-    Repeated rows are kept; other columns of ``pages`` are ignored.
+    space.  A null or empty page, or one without main text, gives an empty text, and an
+    empty table no rows.  Repeated rows are kept, and pages are read whole however long
+    they are, in time that grows with their length.  Other columns of ``pages`` are ignored.
     """
     tree = train(labelled)
 

@@ -4,7 +4,8 @@
 each record, and uncompressed ones.  Each file is a partition.  Filters on
 header columns are applied as soon as a record's header is read: the content of a
 record that they leave out is skipped, neither kept nor parsed.  With
-``option("payload", "false")`` no content is parsed at all.
+``option("payload", "false")`` only the head of an HTTP answer is read, for the payload's
+length, and what follows is skipped too.
 
 ``df.write.format("warc").mode("append").save(folder)`` writes one archive for each
 partition.  Archives appear under their names only once all tasks are done, so a
@@ -58,6 +59,8 @@ SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload_length long, pay
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _ARROW_SCHEMA = pa.schema([(c, pa.string()) for c in HEADERS] + [("payload_length", pa.int64()), ("payload", pa.binary())])
+_EMPTY_LINE = b"\r\n\r\n"
+_HEAD = 4096  # bytes of a record in which the end of its HTTP head is first looked for
 _CHUNK = 1 << 20
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
@@ -116,6 +119,19 @@ class _Stream:
             parts.append(part)
         return b"".join(parts)
 
+    def take_until(self, mark: bytes, size: int) -> bytes:
+        """Bytes up to the end of ``mark``, or ``size`` bytes if it is not among them."""
+        found = b""
+        while len(found) < size:
+            seen = max(0, len(found) - len(mark) + 1)
+            part = next(self._parts(min(size - len(found), _HEAD)))
+            found += part
+            end = found.find(mark, seen)
+            if end >= 0:
+                self.at -= len(found) - end - len(mark)  # all of it is from the last part
+                return found[: end + len(mark)]
+        return found
+
     def skip(self, size: int) -> None:
         beyond = size - (len(self.held) - self.at)
         if not self.inflate and beyond > 0:
@@ -156,7 +172,7 @@ def read_records(raw: BinaryIO, wanted: Callable[[dict[str, str | None]], bool],
     """Records of one archive whose header columns are ``wanted``."""
     stream = _Stream(raw)
     while True:
-        head = stream.until(b"\r\n\r\n")
+        head = stream.until(_EMPTY_LINE)
         if head is None:
             return
         if not head.strip():  # the empty lines that end a record
@@ -167,18 +183,17 @@ def read_records(raw: BinaryIO, wanted: Callable[[dict[str, str | None]], bool],
         if not wanted(record):
             stream.skip(size)
         else:
-            is_http = fields.get("content-type", "").startswith("application/http")
-            if payload or is_http:
-                block = stream.take(size)
-                http = {}
-                if is_http:
-                    top, _, block = block.partition(b"\r\n\r\n")
-                    http = _fields(top)
-                record["payload_length"] = int(http.get("content-length", len(block)))
-                record["payload"] = block if payload and record["record_type"] != "revisit" else None
+            http = {}
+            if fields.get("content-type", "").startswith("application/http"):
+                top = stream.take_until(_EMPTY_LINE, size)
+                http = _fields(top)
+                size -= len(top)
+            record["payload_length"] = int(http.get("content-length", size))
+            if payload and record["record_type"] != "revisit":
+                record["payload"] = stream.take(size)
             else:
                 stream.skip(size)
-                record |= {"payload_length": size, "payload": None}
+                record["payload"] = None
             yield record
 
 
@@ -311,27 +326,31 @@ def records_of(pages: DataFrame, date: datetime | None = None, least_bytes: int
     Of pages with equal HTML of at least ``least_bytes`` bytes, that with the largest
     ``page_id`` becomes a response and the others revisits of it; smaller ones are all
     responses.  A null HTML is empty.  Rows that repeat the largest ``page_id`` are all
-    responses.  Record ids are ``urn:page:`` and the ``page_id``.
+    responses, and so are pages without an id; different pages under one id are judged each
+    by its own HTML.  Record ids are ``urn:page:`` and the ``page_id``.  An empty table gives
+    no records; very long pages are written whole.
     """
     when = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit("")).cast("binary")
-    marks = pages.select("page_id", sha1_base32(html).alias("digest"), F.octet_length(html).cast("long").alias("size"))
-    shared = marks.filter(F.col("size") >= least_bytes)
+    marked = pages.select(
+        "page_id", "url", html.alias("html"), sha1_base32(html).alias("digest"), F.octet_length(html).cast("long").alias("size")
+    )
+    shared = marked.select("page_id", "digest", "size").filter(F.col("size") >= least_bytes)
     latest = shared.groupBy("digest", "size").agg(F.max("page_id").alias("latest"), F.min("page_id").alias("first"))
     latest = latest.filter("first <> latest").drop("first")
     # narrow rows find what they revisit; only then do the wide ones move, by page
-    revisits = shared.join(latest, ["digest", "size"]).filter("page_id <> latest").select("page_id", "latest").distinct()
+    revisits = shared.join(latest, ["digest", "size"]).filter("page_id <> latest").distinct()
     as_id = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     again = F.col("latest").isNotNull()
-    return pages.select("page_id", "url", html.alias("html")).join(revisits, "page_id", "left").select(
+    return marked.join(revisits, ["page_id", "digest", "size"], "left").select(
         as_id(F.col("page_id")).alias("record_id"),
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
         F.lit(when).alias("date"),
-        F.concat(F.lit("sha1:"), sha1_base32(F.col("html"))).alias("payload_digest"),
+        F.concat(F.lit("sha1:"), F.col("digest")).alias("payload_digest"),
         as_id(F.col("latest")).alias("refers_to"),
         F.when(again, SAME_PAYLOAD).alias("profile"),
-        F.octet_length("html").cast("long").alias("payload_length"),
+        F.col("size").alias("payload_length"),
         F.when(~again, F.col("html")).alias("payload"),
     )
 

@@ -3,6 +3,7 @@
 import gzip
 import io
 import os
+import time
 
 import numpy as np
 import pytest
@@ -44,6 +45,36 @@ def test_archives_return_what_was_written(spark, pages, workdir):
     assert warc.archived_pages(spark, empty).collect() == []
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, workdir):
+    rows = [(1, "a", "<p>one</p>"), (1, "b", "<p>two</p>"), (2, "c", "<p>one</p>"), (None, "d", "<p>one</p>"), (None, "e", "<p>five</p>")]
+    folder = os.path.join(workdir, "archive")
+    warc.archive(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    stored = {r.target_uri: (r.record_type, r.refers_to, r.payload) for r in spark.read.format("warc").load(folder).collect()}
+    assert stored.pop("a") == ("revisit", "<urn:page:2>", None)
+    assert stored == {u: ("response", None, bytearray(h.encode())) for _, u, h in rows[1:]}
+
+
+def test_heads_are_read_without_payloads():
+    row = {"record_id": "<urn:a:1>", "record_type": "response", "payload": b"\r\n\r\nfirst" * 300_000}
+    records = [row, row | {"payload": None}, row | {"payload": b"x"}]
+    data = b"".join(map(warc.record_bytes, records))
+
+    class Counted(io.BytesIO):
+        read_bytes = 0
+
+        def read(self, size=-1):
+            part = super().read(size)
+            self.read_bytes += len(part)
+            return part
+
+    for archive in (data, gzip.compress(data)):
+        raw = Counted(archive)
+        lengths = [(r["payload_length"], r["payload"]) for r in warc.read_records(raw, lambda r: True, payload=False)]
+        assert lengths == [(len(r["payload"] or b""), None) for r in records]
+        assert raw.read_bytes < 1_200_000  # of 2.7 million, uncompressed
+        assert [r["payload"] for r in warc.read_records(io.BytesIO(archive), lambda r: True)] == [r["payload"] or b"" for r in records]
+
+
 def test_unwanted_records_are_passed_over():
     row = {"record_id": "<urn:a:1>", "record_type": "response", "payload": b"first" * 500_000}
     data = warc.record_bytes(row) + warc.record_bytes(row | {"record_id": "<urn:a:2>", "payload": b"second"})
@@ -125,3 +156,41 @@ def test_wrappers_named_after_boilerplate_keep_the_text():
         text = extraction.main_text(page, tree)
         assert set(text.split("\n\n")) == {story}, page
     assert extraction.main_text(f"<nav><main>{story}</main></nav>", tree) == ""
+
+
+def test_names_that_only_hold_a_marked_word_keep_their_text():
+    tree = extraction.train()
+    story = " ".join(["A long sentence about the harbour and its old ships."] * 4)
+    page = f'<article><p>{story}</p><div class="share-price"><p>It rose by 3 pence.</p></div><section id="related-work"><p>Others sailed before.</p></section><div class="share-buttons"><p>Tell your friends</p></div></article>'
+    assert extraction.main_text(page, tree) == f"{story}\n\nIt rose by 3 pence.\n\nOthers sailed before."
+
+
+def test_short_texts_stay():
+    tree = extraction.train()
+    menu = "".join(f'<li><a href="/{k}">Section {k}</a></li>' for k in range(8))
+    assert extraction.main_text("<p>Hello world.</p>", tree) == "Hello world."
+    assert extraction.main_text(f"<ul>{menu}</ul><h1>Old ships</h1><p>They sail.</p>", tree) == "Old ships\n\nThey sail."
+    assert extraction.main_text(f"<h3>Sections</h3><ul>{menu}</ul><div>Ships sail by on most days of the week.</div>", tree) == "Ships sail by on most days of the week."
+
+
+def test_neighbours_decide_about_short_and_linked_lines():
+    """Every kind of line, next to every kind of neighbour."""
+    kinds = {"long": "Ships sail by on most days of the week and some of the nights too.", "short": "They sail.", "link": "<a href='/x'>Read this</a>"}
+    tree = extraction.train()
+    for before in kinds.values():
+        for after in kinds.values():
+            for line in ("long", "short"):
+                page = f"<p>{before}</p><p>{kinds[line]}</p><p>{after}</p>"
+                label = line == "short" and before == after == kinds["link"]
+                assert (kinds[line] in extraction.main_text(page, tree).split("\n\n")) != label, page
+                article = extraction.main_text(f"<article>{page}</article>", tree)
+                assert article.count("\n\n") == 2, page
+
+
+def test_broken_pages_take_linear_time():
+    tree, story = extraction.train(), "Ships sail by on most days of the week."
+    deep = 50_000
+    started = time.perf_counter()
+    assert extraction.main_text('<div class="ad">' * deep + story, tree) == ""
+    assert extraction.main_text("<div>" * deep + story + "</section></div>" * deep, tree) == story
+    assert time.perf_counter() - started < 20
