@@ -13,13 +13,17 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
+import sys
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from marginscope.llm.chunks import LONGEST_KEPT, MAX_CHUNKS, ChunkEncoder
@@ -34,6 +38,30 @@ MAX_PAIRS = 1_000_000
 _NEVER = 1 << 60
 
 
+# A character of each class that splits like any other of the class.
+_STAND_INS = {r"\p{L}": "\u00aa", r"\p{N}": "\u00b2", r"\s": "\u2003", "": "\u00a7"}
+
+
+@lru_cache(maxsize=1)
+def _stand_ins() -> dict[int, str]:
+    """Stand-ins for characters, mostly recent letters, that tiktoken puts in another class
+    than ``regex`` does, as the two know different versions of Unicode."""
+    everything = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    single_bytes = {bytes([b]): b for b in range(256)}
+    moved: dict[int, str] = {}
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        of_class = tiktoken.Encoding("class", pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        theirs, ours = set(bytes(of_class.encode_ordinary(everything)).decode()), set(regex.findall(name, everything))
+        moved |= {ord(c): _STAND_INS[""] for c in ours - theirs if ord(c) not in moved}
+        moved |= {ord(c): _STAND_INS[name] for c in theirs - ours}
+    return moved
+
+
+@lru_cache(maxsize=1)
+def _has_stand_ins() -> re.Pattern:
+    return re.compile(f"[{re.escape(''.join(map(chr, _stand_ins())))}]")
+
+
 class BytePairEncoding:
     """Encoder and decoder for a vocabulary of byte strings with merge ranks.
 
@@ -143,12 +171,22 @@ class BytePairEncoding:
                 token = longest[at] if at < size else None
         return ids
 
+    def split(self, text: str) -> list[str]:
+        """Matches of the split pattern, as tiktoken finds them."""
+        if text.isascii() or not _has_stand_ins().search(text):
+            return self.find_all(text)
+        pieces, at = [], 0
+        for piece in self.find_all(text.translate(_stand_ins())):
+            pieces.append(text[at : at + len(piece)])
+            at += len(piece)
+        return pieces
+
     def encode(self, text: str) -> list[int]:
-        return [i for p in self.find_all(text) for i in self.encode_piece(p.encode("utf-8"))]
+        return [i for p in self.split(text) for i in self.encode_piece(p.encode("utf-8"))]
 
     def pack(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers."""
-        pieces = self.find_all(text)
+        pieces = self.split(text)
         known = self._pieces
         packed = [known.get(p) for p in pieces]
         if None in packed:
@@ -192,7 +230,8 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PA
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as
     little-endian 32-bit integers) and ``decoded_sha256`` (of the decoded
     bytes), and with ``with_ids`` also ``ids`` as an array.  A null text is
-    empty; an empty text has no ids.  Other columns of ``docs`` are ignored.
+    empty; an empty text has no ids.  Repeated rows are encoded each, very long texts
+    whole, and an empty table gives no rows.  Other columns of ``docs`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 

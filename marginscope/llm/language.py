@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,8 +58,10 @@ def _grams(text: str) -> Iterator[np.ndarray]:
 
 
 def _slots(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Slots of each hash, from its lower and its upper half, for up to 2**32 slots."""
+    step = (hashes >> np.uint64(32)) | np.uint64(1)
     for k in range(PROBES):
-        yield (hashes >> np.uint64(20 * k)) & np.uint64(size - 1)
+        yield (hashes + np.uint64(k) * step) & np.uint64(size - 1)
 
 
 @dataclass
@@ -72,7 +74,7 @@ class LanguageFilter:
     @classmethod
     def build(cls, languages: list[str], entries: dict[str, np.ndarray]) -> LanguageFilter:
         most = max((len(e) for e in entries.values()), default=1)
-        size = min(1 << 20, 1 << int(SLOTS_PER_ENTRY * max(most, 1) - 1).bit_length())
+        size = 1 << int(SLOTS_PER_ENTRY * max(most, 1) - 1).bit_length()
         table = np.zeros((size, -(-max(len(languages), 1) // 8)), dtype=np.uint8)
         for n, language in enumerate(languages):
             for slots in _slots(entries.get(language, np.zeros(0, np.uint64)), size):
@@ -116,13 +118,13 @@ def _document_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def learn(labelled: DataFrame, sample: int = 2000, min_share: float = 0.03) -> LanguageFilter:
+def learn(labelled: DataFrame, sample: int = 2000, min_share: float = 0.03, most: int = 200_000) -> LanguageFilter:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     About ``sample`` documents of each language are used, chosen by a hash of
     their id.  An n-gram belongs to a language if at least ``min_share`` of these
-    documents have it, which also bounds the filter's size.  Rows without a
-    language or text are left out.
+    documents have it, and ``most`` others are not more frequent, which bounds the
+    filter's size.  Rows without a language or text are left out.
     """
     labelled = labelled.select("doc_id", "text", "lang").filter("lang is not null and text is not null")
     totals = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -139,6 +141,8 @@ def learn(labelled: DataFrame, sample: int = 2000, min_share: float = 0.03) -> L
         chosen.mapInArrow(_document_grams, "lang string, gram long, docs long")
         .groupBy("lang", "gram").agg(F.sum("docs").alias("docs"))
         .filter(F.col("docs") >= least[F.col("lang")])
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.col("docs").desc(), "gram")))
+        .filter(F.col("rank") <= most)
         .select("lang", "gram").toPandas()
     )
     return LanguageFilter.build(languages, {k: g.to_numpy().view(np.uint64) for k, g in common.groupby("lang").gram})
@@ -184,7 +188,9 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
     ``score`` is the share of the text's character n-grams that are common in the
     language.  A null text, or one without letters, gets ``und`` and 0, as does
-    every text if the model has no language.  Only ``text`` is looked at.
+    every text if the model has no language.  Of equally likely languages the one with
+    the most documents learned from wins.  Only ``text`` is looked at, whole, so repeated
+    rows are predicted alike; an empty table gives no rows.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("lang_pred", "score")])
     return _predict(docs, model).select(*_columns_back(docs), "lang_pred", "score")

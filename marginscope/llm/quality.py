@@ -47,35 +47,25 @@ RULES = (
 def _repeated_words(w: Column, size: int = 3) -> Column:
     """Words within windows of ``size`` words that occur twice or more.
 
-    The windows' hashes are sorted with their positions in the low bits; equal
-    neighbours are repeats, and sorted positions give the words they cover.
+    The windows' hashes are sorted with their positions; equal neighbours are
+    repeats, and sorted positions give the words they cover.
     """
     n = F.size(w) - size + 1
-
-    def count(w: Column) -> Column:
-        room = F.length(F.bin(n.cast("long")))  # bits that hold a position
-        step = F.pow(F.lit(2.0), room).cast("long")
-        keys = F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(size)]).bitwiseAND(-step).bitwiseOR(i.cast("long")),
-        )
-        return let(step, lambda step: let(F.sort_array(keys), lambda keys: _covered(keys, step, size)))
-
-    return F.when(n < 2, F.lit(0)).otherwise(count(w)).cast("long")
+    keys = F.transform(
+        F.sequence(F.lit(0), n - 1),
+        lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(size)]).alias("window"), i.alias("at")),
+    )
+    return F.when(n < 2, F.lit(0)).otherwise(let(F.array_sort(keys), lambda keys: _covered(keys, size))).cast("long")
 
 
-def _covered(keys: Column, step: Column, size: int) -> Column:
-    window = lambda key: key.bitwiseAND(-step)
-    again = F.filter(
-        keys,
-        lambda key, i: (window(key) == window(F.get(keys, i + 1))) | ((i > 0) & (window(key) == window(F.get(keys, i - 1)))),
-    )
-    places = F.sort_array(F.transform(again, lambda key: key.bitwiseAND(step - 1)))
-    state = F.struct(F.lit(0).cast("long").alias("covered"), F.lit(-size).cast("long").alias("last"))
+def _covered(keys: Column, size: int) -> Column:
+    same = lambda key, i: key["window"] == F.get(keys, i)["window"]
+    again = F.filter(keys, lambda key, i: same(key, i + 1) | ((i > 0) & same(key, i - 1)))
+    state = F.struct(F.lit(0).alias("covered"), F.lit(-size).alias("last"))
     return F.aggregate(
-        places,
+        F.sort_array(F.transform(again, lambda key: key["at"])),
         state,
-        lambda s, at: F.struct((s["covered"] + F.least(F.lit(size).cast("long"), at - s["last"])).alias("covered"), at.alias("last")),
+        lambda s, at: F.struct((s["covered"] + F.least(F.lit(size), at - s["last"])).alias("covered"), at.alias("last")),
         lambda s: s["covered"],
     )
 
@@ -156,17 +146,12 @@ def certify(labelled: DataFrame, levels: int, risk: float = 0.05, confidence: fl
     return counts.select("stratum", F.array_min(F.array(*proven)).alias("least_flags"))
 
 
-def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", rules: tuple[Rule, ...] = RULES, risk: float = 0.05) -> DataFrame:
-    """Measure and judge every document.
-
-    ``labels`` has ``doc_id`` and ``quality`` (1 for good).  Returns ``doc_id``,
-    the :data:`MEASURES`, ``base_failed`` and ``kept``.  A null text has no words
-    and fails.  Without labels only the base rules reject.  Repeated rows are
-    judged alike; an empty table gives no rows.  Other columns are ignored.
-    """
+def _judged(docs: DataFrame, labels: DataFrame, stratum: str, rules: tuple[Rule, ...], risk: float) -> DataFrame:
+    """Measures and verdict of every document; a digest of its text (``digest``) and the
+    ``stratum`` tell different documents under one id apart."""
     measured = (
-        docs.select("doc_id", F.col(stratum).alias("stratum"), measures(F.col("text")).alias("m"))
-        .select("doc_id", "stratum", "m.*")
+        docs.select("doc_id", F.col(stratum).alias("stratum"), F.md5("text").alias("digest"), measures(F.col("text")).alias("m"))
+        .select("doc_id", "stratum", "digest", "m.*")
         .withColumns({"base_failed": base_failed(), "flags": flags(rules)})
         .checkpoint()
     )
@@ -175,12 +160,28 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", rules: tupl
     proven = certify(measured.filter("not base_failed").join(marks, "doc_id"), levels, risk)
     proven = proven.withColumnRenamed("stratum", "_stratum")
     passes = F.coalesce(F.col("flags") < F.col("least_flags"), F.lit(True))
-    return measured.join(proven, F.col("stratum").eqNullSafe(F.col("_stratum")), "left").select(
-        "doc_id", *MEASURES, "base_failed", (~F.col("base_failed") & passes).alias("kept")
-    )
+    judged = measured.join(proven, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
+    return judged.withColumn("kept", ~F.col("base_failed") & passes)
+
+
+def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", rules: tuple[Rule, ...] = RULES, risk: float = 0.05) -> DataFrame:
+    """Measure and judge every document.
+
+    ``labels`` has ``doc_id`` and ``quality`` (1 for good).  Returns ``doc_id``,
+    the :data:`MEASURES`, ``base_failed`` and ``kept``.  A null text has no words
+    and fails.  Without labels only the base rules reject.  Repeated rows are
+    judged alike, and very long texts whole; a task holds the words of one text.  An
+    empty table gives no rows.  Other columns are ignored.
+    """
+    return _judged(docs, labels, stratum, rules, risk).select("doc_id", *MEASURES, "base_failed", "kept")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", rules: tuple[Rule, ...] = RULES, risk: float = 0.05) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
-    rejected = judge(docs, labels, stratum, rules, risk).filter("not kept").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns.
+
+    Each row stands for itself: ids may be null, or shared by good and poor texts.
+    """
+    rejected = _judged(docs, labels, stratum, rules, risk).filter("not kept")
+    rejected = rejected.select(F.struct("doc_id", "stratum", "digest").alias("_rejected")).distinct()
+    own = F.struct(F.col("doc_id"), F.col(stratum).alias("stratum"), F.md5("text").alias("digest"))
+    return docs.join(rejected, own.eqNullSafe(F.col("_rejected")), "left_anti")

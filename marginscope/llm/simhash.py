@@ -17,6 +17,7 @@ fingerprint is filed once for every choice of t_i bits to ignore.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -39,6 +40,8 @@ FILING_COST = 40
 # Larger files are divided by further bits before their members are compared.
 MAX_BUCKET = 200_000
 _SMALL_GROUP = 48
+# A fingerprint is frequent if more than one in this many documents has it.
+FREQUENT = 1000
 
 
 def _shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -242,26 +245,37 @@ def _link_files(distance: int):
     return run
 
 
-def _split_large_files(filed: DataFrame, probes: list[int], distance: int) -> DataFrame:
-    """Divide files of over :data:`MAX_BUCKET` fingerprints by the bits that
-    their probe leaves free: cut into ``distance + 1`` parts, at least one of
-    which agrees for every pair within the distance."""
-    signed = lambda x: x - (1 << 64) if x >> 63 else x
-    large = filed.groupBy("probe", "value").count().filter(F.col("count") > MAX_BUCKET).select("probe", "value")
-    if large.isEmpty():
-        return filed
-    parts = []
-    for n, mask in enumerate(probes):
-        free = [b for b in range(BITS) if not mask >> b & 1]
-        for k in range(distance + 1):
-            sub = signed((mask & (1 << 64) - 1) | sum(1 << b for b in free[k :: distance + 1]))
-            parts.append((n, len(probes) + n * (distance + 1) + k, sub))
-    finer = filed.sparkSession.createDataFrame(parts, "probe int, finer int, mask long")
-    divided = (
-        filed.join(large, ["probe", "value"], "left_semi").join(F.broadcast(finer), "probe")
-        .select(F.col("finer").alias("probe"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value"), "fingerprint")
-    )
-    return filed.join(large, ["probe", "value"], "left_anti").unionByName(divided)
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def _split_large_files(filed: DataFrame, masks: dict[int, int], distance: int) -> DataFrame:
+    """Divide files of over :data:`MAX_BUCKET` fingerprints by the bits that their probe
+    leaves free: cut into ``distance + 1`` parts, at least one of which agrees for every pair
+    within the distance.  What is still too large is divided again, until so few bits are
+    free that only few fingerprints can differ in them."""
+    done = []
+    while True:
+        divisible = [probe for probe, mask in masks.items() if BITS - mask.bit_count() > distance]
+        sizes = filed.filter(F.col("probe").isin(divisible)).groupBy("probe", "value").count()
+        large = sizes.filter(F.col("count") > MAX_BUCKET).select("probe", "value").checkpoint()
+        probes = [r.probe for r in large.select("probe").distinct().collect()]
+        if not probes:
+            return reduce(DataFrame.unionByName, [*done, filed])
+        done.append(filed.join(large, ["probe", "value"], "left_anti"))
+        finer, number = [], max(masks) + 1
+        for probe in probes:
+            free = [b for b in range(BITS) if not masks[probe] >> b & 1]
+            for k in range(distance + 1):
+                masks[number] = masks[probe] | sum(1 << b for b in free[k :: distance + 1])
+                finer.append((probe, number, _signed(masks[number])))
+                number += 1
+        finer = filed.sparkSession.createDataFrame(finer, "probe int, finer int, mask long")
+        filed = (
+            filed.join(large, ["probe", "value"], "left_semi").join(F.broadcast(finer), "probe")
+            .select(F.col("finer").alias("probe"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value"), "fingerprint")
+            .checkpoint()
+        )
 
 
 def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
@@ -274,7 +288,7 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(n).alias("probe"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value")) for n, mask in enumerate(probes)])).alias("k"),
     ).select("k.probe", "k.value", "fingerprint")
     if most > MAX_BUCKET:
-        filed = _split_large_files(filed, probes, distance)
+        filed = _split_large_files(filed, {n: mask & (1 << BITS) - 1 for n, mask in enumerate(probes)}, distance)
     return (
         filed.select(F.col("probe").cast("long"), "value", "fingerprint")
         .repartition("probe", "value")
@@ -286,15 +300,20 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
 def _with_groups(prints: DataFrame, key: str, distance: int) -> DataFrame:
     """``prints`` (``key`` and ``fingerprint``) with the smallest key of each group as
     ``component_id``."""
-    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first_id")).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first_id"), F.count(F.lit(1)).alias("rows")).checkpoint()
     found = connected_components(near_links(distinct, distance))
     linked = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = linked.join(smallest, "component").select("fingerprint", "component_id")
     groups = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    return prints.join(groups, "fingerprint")
+        "fingerprint", "rows", F.coalesce("component_id", "first_id").alias("component_id")
+    ).checkpoint()
+    # Fingerprints of many documents are sent to all tasks, so that their documents stay
+    # where they are.  There are fewer than FREQUENT of them.
+    often = F.col("rows") * FREQUENT > prints.count()
+    frequent = F.broadcast(groups.filter(often).drop("rows"))
+    others = prints.join(frequent, "fingerprint", "left_anti").join(groups.filter(~often).drop("rows"), "fingerprint")
+    return prints.join(frequent, "fingerprint").unionByName(others)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 import os
+import sys
+import unicodedata
 
 import numpy as np
 import pytest
@@ -40,6 +42,16 @@ def test_round_trip_equals_tiktoken(docs, no_docs, texts, ranks):
     assert bpe.round_trip(no_docs, ranks).collect() == []
 
 
+def test_every_character_splits_as_in_tiktoken(ranks):
+    own = bpe.BytePairEncoding(ranks)
+    encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assigned = [chr(c) for c in range(sys.maxunicode) if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    assert len(assigned) > 140_000
+    for at in range(0, len(assigned), 5000):
+        text = "".join(f"a{c} {c}1" for c in assigned[at : at + 5000])
+        assert own.encode(text) == encoding.encode_ordinary(text)
+
+
 def test_merges_equal_tiktoken_on_random_bytes(ranks):
     own, rng = bpe.BytePairEncoding(ranks), np.random.default_rng(5)
     encoding = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
@@ -77,6 +89,16 @@ def test_rules_reject_junk_and_keep_the_promise(spark, docs, no_docs):
     assert quality.keep_good(docs, labels).columns == docs.columns
 
 
+def test_rules_judge_texts_and_not_ids(spark):
+    good = lambda k: " ".join(f"w{k}x{i}" for i in range(80))
+    poor = "too short"
+    rows = [(1, good(1)), (1, poor), (None, good(2)), (None, poor), (None, None), (2, poor), (2, good(3)), (2, good(3))]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    kept = [(r.doc_id, r.text) for r in quality.keep_good(docs, labels).collect()]
+    assert sorted(kept, key=str) == sorted(((i, t) for i, t in rows if t not in (poor, None)), key=str)
+
+
 def test_near_duplicates_equal_all_comparisons(docs, no_docs, texts):
     prints = {i: plain.simhash(t) for i, t in texts.items()}
     groups = plain.components(prints)
@@ -102,7 +124,9 @@ def test_documents_with_null_and_repeated_ids_stay(spark, ranks):
     assert packing.pack(cut, ranks, end_id=1).filter("doc_id is null").count() >= 4
 
 
-def test_links_equal_all_comparisons_on_correlated_bits(spark):
+@pytest.mark.parametrize("limit", [simhash.MAX_BUCKET, 20])
+def test_links_equal_all_comparisons_on_correlated_bits(spark, monkeypatch, limit):
+    monkeypatch.setattr(simhash, "MAX_BUCKET", limit)  # the small one divides files more than once
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 62, 60)
     prints = {int(c) ^ sum(1 << int(b) for b in rng.choice(20, int(rng.integers(0, 7)), replace=False)) for c in centres for _ in range(25)}
@@ -141,6 +165,15 @@ def test_fingerprints_estimate_shared_shingles(spark):
         assert (r.signature == r.other_signature) == (r.text == r.other or r.doc_id == 99)
 
 
+def test_a_large_filter_lets_few_foreign_grams_through():
+    rng = np.random.default_rng(7)
+    own, foreign = (rng.integers(0, 1 << 63, 150_000, dtype=np.uint64) for _ in range(2))
+    model = language.LanguageFilter.build(["a", "b"], {"a": own})
+    assert len(model.table) > 1 << 20
+    found = lambda grams: np.logical_and.reduce([model.table[s, 0] & 1 == 1 for s in language._slots(grams, len(model.table))])
+    assert found(own).all() and found(foreign).mean() < 0.001 and model.chance()[0] < 0.001
+
+
 def test_languages_of_unseen_texts(spark, docs, no_docs):
     spoken = {
         "en": "the quick brown fox jumps over the lazy dog while seven children are watching from their house".split(),
