@@ -58,8 +58,10 @@ def _stand_ins() -> dict[int, str]:
 
 
 @lru_cache(maxsize=1)
-def _has_stand_ins() -> re.Pattern:
-    return re.compile(f"[{re.escape(''.join(map(chr, _stand_ins())))}]")
+def _may_need_stand_ins() -> re.Pattern:
+    """Finds characters with stand-ins.  Beyond the first 65536 any character is found, as
+    a long list of those would make the search slow."""
+    return re.compile(f"[{re.escape(''.join(chr(c) for c in _stand_ins() if c < 1 << 16))}\U00010000-\U0010ffff]")
 
 
 class BytePairEncoding:
@@ -173,7 +175,7 @@ class BytePairEncoding:
 
     def split(self, text: str) -> list[str]:
         """Matches of the split pattern, as tiktoken finds them."""
-        if text.isascii() or not _has_stand_ins().search(text):
+        if text.isascii() or not _may_need_stand_ins().search(text):
             return self.find_all(text)
         pieces, at = [], 0
         for piece in self.find_all(text.translate(_stand_ins())):
