@@ -28,14 +28,13 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, datetime.datetime):
         return v.date()
     return v
 
 
 def _sort_key(row):
+    row = [float(v) if isinstance(v, decimal.Decimal) else v for v in row]
     return _coarse_key(row) + [(1, v) if isinstance(v, float) else (0, 0.0) for v in row]
 
 
@@ -65,18 +64,24 @@ def rows_of_duck(con, sql, columns):
 
 
 def diff_rows(a, b, tol=0.011, rel=1e-9):
-    """Return a description of the first difference, or None when equal."""
+    """Return a description of the first difference, or None when equal.
+
+    Decimals must be equal to the last digit; doubles may differ by ``tol``, as rounded
+    ones do when their sums were added in another order."""
     if len(a) != len(b):
         return f"row counts differ: {len(a)} vs {len(b)}"
     a = sorted(a, key=_sort_key)
     b = sorted(b, key=_sort_key)
     for x, y in zip(a, b):
         for u, v in zip(x, y):
-            if isinstance(u, float) or isinstance(v, float):
+            if isinstance(u, decimal.Decimal) and isinstance(v, decimal.Decimal):
+                if u != v:
+                    return f"{x} vs {y}"
+            elif isinstance(u, float) or isinstance(v, float):
                 if u is None or v is None:
                     if u is not v:
                         return f"{x} vs {y}"
-                elif abs(u - v) > max(tol, rel * abs(v)):
+                elif abs(float(u) - float(v)) > max(tol, rel * abs(float(v))):
                     return f"{x} vs {y}"
             elif u != v:
                 return f"{x} vs {y}"

@@ -1,13 +1,17 @@
 """Hand-computed results on the golden shop."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from golden import golden_sources
 from marginscope.operators.cleaning import clean_all
 from marginscope.operators.facts import flat_fact
-from marginscope.operators.mart import dim_dates, fact_order_items, fact_orders
+from marginscope.operators import quality
+from marginscope.operators.mart import dim_customers, dim_dates, dim_products, fact_order_items, fact_orders
 from marginscope.plans import analysis, drilldown, reports
+from marginscope.sources.io import preview
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +163,62 @@ def test_empty_fact_gives_one_row_of_nulls(fact):
     assert len(r) == 1 and r[0].total_leakage is None and r[0].leakage_rate is None
     assert analysis.leakage_by_channel(empty).count() == 0
     assert drilldown.discounts_vs_refunds(empty).count() == 1
+
+
+# Worked out by hand from the five rows of the golden fact.
+RESULTS = {
+    analysis.leakage_by_type: [(120.0, 31.6, 26.67, 7.02)],
+    analysis.leakage_by_channel: [("Mobile", 109.6, 36.53, 1), ("Web", 42.0, 28.0, 2)],
+    analysis.profit_by_region: [("Europe", -2.0, 28.0, 1), ("North America", 20.4, 36.53, 2)],
+    analysis.leakage_by_segment: [("VIP", 37.0, 37.0, 1), ("New", 36.53, 109.6, 2), ("Vip", 10.0, 5.0, 3)],
+    analysis.segment_profitability: [("VIP", "Unprofitable", -27.0), ("New", "Profitable", 20.4), ("Vip", "Profitable", 25.0)],
+    analysis.loss_making_products: [("Usb Hub", "Unprofitable", -30.0, 1)],
+    drilldown.refunds_by_subcategory: [("C", 3, 2, 50.0, 0.67, 1)],
+    drilldown.refunds_by_product: [("T-Shirt", 3, 2, 50.0, 0.67, 1)],
+    drilldown.refunds_by_region_segment: [
+        ("North America", "New", "Damaged", 1, 25.0, 1.0, 1),
+        ("North America", "New", "Not As Described", 1, 25.0, 1.0, 1),
+        ("Europe", "Vip", None, 0, 0.0, 0.0, 3),
+    ],
+    drilldown.subcategory_refund_reasons: [("Damaged", 1, 25.0, 50.0), ("Not As Described", 1, 25.0, 50.0)],
+    drilldown.channel_leakage_by_type: [(90.0, 19.6, 30.0, 6.53)],
+    drilldown.channel_segments: [("New", 3, 3, 70.0, 1.0, 36.53, 1)],
+    drilldown.channel_categories: [("Electronics", 45.6, 45.6, 1), ("Clothing", 64.0, 32.0, 2)],
+    drilldown.discounts_vs_refunds: [(20.0, 20.0, 20.0, 20.0)],
+    drilldown.channel_refund_reasons: [(None, 1, 20.0, 100.0)],
+    reports.revenue_waterfall: [
+        ("gross_revenue", 450.0, 100.0, None),
+        ("discounts", 50.0, 11.11, 32.98),
+        ("shipping", 23.0, 5.11, 15.17),
+        ("payment_fees", 8.6, 1.91, 5.67),
+        ("refunds", 70.0, 15.56, 46.17),
+        ("revenue_kept", 298.4, 66.31, None),
+    ],
+    reports.profit_by_discount_bucket: [("High", 1, -27.0), ("Low", 2, 45.4)],
+    reports.leakage_by_cohort: [(date(2023, 1, 1), 1, 36.53, 109.6), (date(2024, 1, 1), 1, 37.0, 37.0), (date(2024, 12, 1), 1, 10.0, 5.0)],
+    reports.leakage_dense_rank: [("Mobile", 109.6, 1), ("Web", 42.0, 2)],
+}
+
+
+@pytest.mark.parametrize("question", RESULTS, ids=lambda q: q.__name__)
+def test_answers_of_the_golden_shop(fact, question):
+    assert [tuple(r) for r in question(fact).collect()] == RESULTS[question]
+
+
+def test_checks_list_the_offending_rows(spark):
+    orders = [(1, 100, 10, 90), (2, 100, 10, 80), (3, 100, None, 5), (2, 100, 10, 80)]
+    orders = spark.createDataFrame(orders, "order_id long, gross_revenue int, discount_amount int, net_revenue int")
+    items = [(1, 1, 2, 5, 1, 9), (2, None, 2, 5, 1, 10), (3, 9, 0, 5, 0, 0), (4, 1, 1, -1, None, None), (5, 2, None, None, None, -1)]
+    items = spark.createDataFrame(items, "item long, order_id long, quantity int, unit_price int, discount_amount int, total_price int")
+    ids = lambda df: sorted(r[0] for r in df.collect())
+    assert ids(quality.check_order_revenue(orders)) == [2, 2]
+    assert [tuple(r) for r in quality.check_duplicates(orders).collect()] == [(2, 2)]
+    assert ids(quality.check_item_totals(items).select("item")) == [2]
+    assert ids(quality.check_orphan_items(items, orders).select("item")) == [2, 3]
+    assert ids(quality.check_item_ranges(items).select("item")) == [3, 4, 5]
+    assert ids(preview(orders, 2, order_by="order_id")) == [1, 2] and preview(orders, 20).count() == 4
+
+
+def test_dimensions_keep_every_row(cleaned):
+    assert dim_customers(cleaned.customers).count() == 3 and dim_products(cleaned.products).count() == 2
+    assert {r.product_id: r.category for r in dim_products(cleaned.products).collect()} == {10: "Clothing", 11: "Electronics"}
