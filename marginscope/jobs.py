@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginscope.operators import allocation, cleaning, facts, mart, quality
 from marginscope.operators.cleaning import Cleaned, clean_all
 from marginscope.operators.ranking import stable
-from marginscope.plans import analysis, cube, drilldown, margins, publish, refresh, reports
+from marginscope.plans import analysis, cube, customers, drilldown, margins, outlook, publish, refresh, reports
 from marginscope.session import output_root, published_root, scratch_folder
 from marginscope.sources.io import SOURCE_FILES, load_source, load_sources, preview
 from marginscope.sources.published import Part, Published
@@ -320,6 +320,28 @@ def customer_profitability(spark, source_dir):
     return margins.customer_profitability(facts.flat_fact(c, fan_out=False), c.customers)
 
 
+def cohort_retention(spark, source_dir):
+    return customers.cohort_retention(fact_of(spark, source_dir, fan_out=False))
+
+
+def discount_lift(spark, source_dir):
+    return customers.discount_lift(fact_of(spark, source_dir, fan_out=False))
+
+
+def refund_forecast(spark, source_dir):
+    c = cleaned_tables(spark, source_dir)
+    return outlook.refund_forecast(c.orders, c.refunds)
+
+
+def refund_risk(spark, source_dir):
+    c = cleaned_tables(spark, source_dir)
+    return outlook.refund_risk(facts.flat_fact(c, fan_out=False), c.refunds)
+
+
+def refund_root_causes(spark, source_dir):
+    return drilldown.refund_root_causes(fact_of(spark, source_dir))
+
+
 # Drill-downs: ``slice`` names the category, subcategory or channel to look into,
 # where it is not the default one ----------------------------------------------
 

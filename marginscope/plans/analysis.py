@@ -174,6 +174,17 @@ def _below(d: Column, g: Column, edge: Decimal) -> Column:
     return F.when(g > 0, d < e * g).otherwise(d > e * g)
 
 
+def discount_bucket(d: Column, g: Column, low: Decimal, high: Decimal) -> Column:
+    """'Low', 'Medium' or 'High' by the discount ``d`` as a share of the gross revenue ``g``;
+    'Low' too where there is no share."""
+    no_rate = d.isNull() | g.isNull() | (g == 0)
+    return (
+        F.when(no_rate | _below(d, g, low), F.lit("Low"))
+        .when(_below(d, g, high), F.lit("Medium"))
+        .otherwise(F.lit("High"))
+    )
+
+
 def order_discount_buckets(fact: DataFrame, edges=("0.1", "0.3")) -> DataFrame:
     """Per order: discount rate bucket, quantity, gross revenue and net profit.
 
@@ -188,13 +199,7 @@ def order_discount_buckets(fact: DataFrame, edges=("0.1", "0.3")) -> DataFrame:
         F.sum("quantity").alias("quantity"),
         F.sum("net_profit").alias("net_profit"),
     )
-    d, g = F.col("_d"), F.col("revenue")
-    no_rate = d.isNull() | g.isNull() | (g == 0)
-    bucket = (
-        F.when(no_rate | _below(d, g, low), F.lit("Low"))
-        .when(_below(d, g, high), F.lit("Medium"))
-        .otherwise(F.lit("High"))
-    )
+    bucket = discount_bucket(F.col("_d"), F.col("revenue"), low, high)
     return per_order.withColumn("discount_bucket", bucket).drop("_d")
 
 

@@ -150,3 +150,25 @@ def channel_refund_reasons(
 ) -> DataFrame:
     """Refund reasons in one channel and category, as true shares of refunded rows."""
     return refund_reasons(_slice(fact, channel=channel, category=category), "rows")
+
+
+def refund_root_causes(fact: DataFrame) -> DataFrame:
+    """Each refund reason's share of refund value, in every channel of a category and every
+    subcategory of a category.
+
+    ``slice_type`` tells which of the two ``slice_value`` is; each kind covers the whole refund
+    value once.  The NULL reason stands for lines that only share an order with a refunded
+    product.  The fact is read once and summed up by all labels before it is cut both ways.
+    """
+    slices = ("channel", "subcategory")
+    cells = fact.filter(F.col("allocated_refund") > 0).groupBy("category", *slices, "refund_reason").agg(
+        F.sum("allocated_refund").alias("_v")
+    )
+    kinds = F.array(*[F.struct(F.lit(s).alias("slice_type"), F.col(s).alias("slice_value")) for s in slices])
+    keys = ["slice_type", "category", "slice_value"]
+    return (
+        cells.select("category", "refund_reason", "_v", F.inline(kinds))
+        .groupBy(*keys, "refund_reason")
+        .agg(F.sum("_v").alias("refund_value"))
+        .withColumn("value_pct", pct(F.col("refund_value"), F.sum("refund_value").over(Window.partitionBy(*keys))))
+    )

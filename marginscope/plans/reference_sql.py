@@ -6,7 +6,7 @@ query's result; the tests compare them with the Spark jobs.
 
 from __future__ import annotations
 
-from marginscope.operators.reference_sql import flat_fact_cte, pct_sql, ratio_sql, round2_sql
+from marginscope.operators.reference_sql import CLEANED_CTE, flat_fact_cte, pct_sql, ratio_sql, round2_sql
 
 R = round2_sql
 FACT = flat_fact_cte(True)
@@ -362,3 +362,49 @@ SELECT c.customer_id, c.segment, count(DISTINCT f.order_id) AS orders, min(f.ord
   CAST(sum(f.gross_revenue) AS DECIMAL(30,2)) AS gross_revenue, sum(f.total_leakage) AS total_leakage, sum(f.net_profit) AS net_profit,
   {pct_sql('sum(f.total_leakage)', 'sum(f.gross_revenue)')} AS leakage_rate
 FROM c_customers c LEFT JOIN fact f USING (customer_id) GROUP BY c.customer_id, c.segment"""
+
+COHORT_RETENTION_SQL = f"""WITH {LINES},
+o AS (SELECT *, date_trunc('month', order_date) AS m, min(date_trunc('month', order_date)) OVER (PARTITION BY customer_id) AS c
+  FROM fact WHERE order_date IS NOT NULL),
+g AS (SELECT c, segment, count(DISTINCT customer_id) AS customers FROM o GROUP BY ALL),
+months AS (SELECT g.*, k FROM g, unnest(range(0, 1 + date_diff('month', c, (SELECT max(m) FROM o)))) AS t(k)),
+s AS (SELECT c, segment, date_diff('month', c, m) AS k, count(DISTINCT customer_id) AS active, sum(net_profit) AS profit,
+  {RATE} AS leakage_rate FROM o GROUP BY ALL)
+SELECT CAST(months.c AS DATE) AS cohort_month, months.segment, months.k AS months_later, customers,
+  coalesce(active, 0) AS active_customers, 100.0 * coalesce(active, 0) / customers AS retention_pct, leakage_rate,
+  coalesce(sum(profit) OVER (PARTITION BY months.c, months.segment ORDER BY months.k), 0) AS cumulative_profit
+FROM months LEFT JOIN s ON s.c = months.c AND s.k = months.k AND s.segment IS NOT DISTINCT FROM months.segment"""
+
+DISCOUNT_LIFT_SQL = f"""WITH {LINES},
+l AS (SELECT *, date_trunc('month', order_date) AS m FROM fact
+  WHERE quantity IS NOT NULL AND discount_amount IS NOT NULL AND gross_profit IS NOT NULL),
+b AS (SELECT product_id, m, avg(quantity) AS q, avg(gross_profit) AS p FROM l WHERE discount_amount = 0 GROUP BY ALL)
+SELECT campaign_name,
+  CASE WHEN gross_revenue = 0 OR 10 * discount_amount * sign(gross_revenue) < abs(gross_revenue) THEN 'Low'
+    WHEN 10 * discount_amount * sign(gross_revenue) < 3 * abs(gross_revenue) THEN 'Medium' ELSE 'High' END AS discount_bucket,
+  count(*) AS lines, count(b.q) AS matched_lines, sum(quantity) FILTER (WHERE b.q IS NOT NULL) AS quantity,
+  sum(b.q) AS expected_quantity, sum(gross_profit) FILTER (WHERE b.q IS NOT NULL) AS gross_profit, sum(b.p) AS expected_profit
+FROM l LEFT JOIN b ON b.product_id = l.product_id AND b.m = l.m WHERE discount_amount > 0 GROUP BY ALL"""
+
+REFUND_ROOT_CAUSES_SQL = _over_fact(
+    " UNION ALL ".join(
+        f"""SELECT '{label}' AS slice_type, category, {label} AS slice_value, refund_reason, sum(allocated_refund) AS refund_value,
+  100 * sum(allocated_refund) / sum(sum(allocated_refund)) OVER (PARTITION BY category, {label}) AS value_pct
+FROM fact WHERE allocated_refund > 0 GROUP BY category, {label}, refund_reason"""
+        for label in ("channel", "subcategory")
+    )
+)
+
+REFUND_FORECAST_SQL = f"""WITH {CLEANED_CTE},
+o AS (SELECT order_id, gross_revenue, date_trunc('month', order_date) AS m FROM c_orders WHERE order_date <= DATE '2024-12-31'),
+p AS (SELECT m, greatest(0, date_diff('month', m, refund_date)) AS delay, refund_amount
+  FROM o JOIN c_refunds USING (order_id) WHERE refund_date <= DATE '2024-12-31'),
+months AS (SELECT m, date_diff('month', m, DATE '2024-12-31') AS age, coalesce(sum(gross_revenue), 0) AS gross FROM o GROUP BY m),
+c AS (SELECT m, age, k, coalesce((SELECT sum(refund_amount) FROM p WHERE p.m = months.m AND delay <= k), 0) AS paid
+  FROM months, unnest(range(0, age + 1)) AS t(k)),
+f AS (SELECT a.k, CASE WHEN sum(a.paid) = 0 THEN 1 ELSE CAST(sum(b.paid) AS DOUBLE) / CAST(sum(a.paid) AS DOUBLE) END AS factor
+  FROM c a JOIN c b ON b.m = a.m AND b.k = a.k + 1 GROUP BY a.k),
+e AS (SELECT months.*, paid, CAST(paid AS DOUBLE) * coalesce((SELECT product(factor) FROM f WHERE f.k >= months.age), 1) AS expected
+  FROM months JOIN c ON c.m = months.m AND c.k = months.age)
+SELECT CAST(m AS DATE) AS order_month, age, CAST(gross AS DECIMAL(22,2)) AS gross_revenue, CAST(paid AS DECIMAL(20,2)) AS refunds_so_far,
+  expected AS expected_refunds, {pct_sql('expected', 'gross')} AS expected_rate FROM e"""

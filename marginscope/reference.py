@@ -50,6 +50,10 @@ def reference_statements() -> dict[str, str]:
         "leakage_cube": plans.LEAKAGE_CUBE_SQL,
         "margin_bridge": plans.MARGIN_BRIDGE_SQL,
         "customer_profitability": plans.CUSTOMER_PROFITABILITY_SQL,
+        "cohort_retention": plans.COHORT_RETENTION_SQL,
+        "discount_lift": plans.DISCOUNT_LIFT_SQL,
+        "refund_forecast": plans.REFUND_FORECAST_SQL,
+        "refund_root_causes": plans.REFUND_ROOT_CAUSES_SQL,
         "leakage_total": plans.LEAKAGE_TOTAL_SQL,
         "leakage_by_type": plans.LEAKAGE_BY_TYPE_SQL,
         "leakage_by_quarter": plans.LEAKAGE_BY_QUARTER_SQL,
