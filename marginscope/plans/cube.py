@@ -53,3 +53,15 @@ def leakage_cube(fact: DataFrame) -> DataFrame:
         "grouped_by", *LABELS, F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), *MEASURES,
         pct(F.col("total_leakage"), F.col("gross_revenue")).alias("leakage_rate"),
     )
+
+
+def label_sums(fact: DataFrame) -> DataFrame:
+    """The fact's measures summed by its labels and order month, under the fact's column names.
+
+    Reports that only sum measures by these labels, or by month, quarter or year, give the
+    same result over these few rows as over the fact.  Lines with different unknown measures
+    are kept apart, so that a sum of two measures leaves out the same lines as before.
+    """
+    month = F.trunc("order_date", "month").alias("order_date")
+    unknown = F.array(*[F.col(m).isNull() for m in MEASURES]).alias("_unknown")
+    return fact.groupBy(*LABELS, month, unknown).agg(*[F.sum(m).alias(m) for m in MEASURES]).drop("_unknown")

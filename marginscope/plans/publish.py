@@ -46,6 +46,7 @@ from marginscope.operators.quality import (
 from marginscope.operators.ranking import stable
 from marginscope.operators.validity import judge_sources
 from marginscope.plans.analysis import pareto_orders
+from marginscope.plans.cube import label_sums
 from marginscope.sources.published import Part, Published
 from marginscope.sources.io import (
     FACT_ORDER,
@@ -243,22 +244,31 @@ def report_builders() -> dict:
         ),
         "refund_matrix": reports.refund_matrix,
         "refund_reason_matrix": reports.refund_reason_matrix,
+        "refund_root_causes": drilldown.refund_root_causes,
     }
 
 
 PARETO_REPORTS = ("leakage_pareto", "pareto_summary", "recovery_estimates")
 
+# Reports that only sum measures by label, month, quarter or year.
+SUMMED_REPORTS = (
+    "leakage_total", "leakage_by_type", "leakage_by_quarter", "leakage_by_year_quarter", "leakage_by_channel",
+    "profit_by_region", "segment_profitability", "channel_leakage_by_type", "channel_categories", "discounts_vs_refunds",
+    "revenue_waterfall", "leakage_dense_rank", "leakage_rate_by_dimension", "refund_matrix",
+)
+
 
 def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     """Compute every report from the stored flat fact and write each under
-    ``root/reports/<name>``, replacing it.  The stored fact is read once per
-    report with only the columns that report needs, and month partitions and
-    sorted row groups let label filters skip data.  Returns one row per report
-    with its row count."""
+    ``root/reports/<name>``, replacing it.  The fact is summed up once for all
+    reports that only need sums by label; each other report reads it once, with only
+    the columns it needs, and month partitions and sorted row groups let label filters
+    skip data.  Returns one row per report with its row count."""
     fact = spark.read.parquet(os.path.join(root, "fact")).drop("order_month")
     pareto = pareto_orders(fact)  # three reports share it
+    sums = stable(label_sums(fact))
     built = {
-        name: fn(fact, pareto=pareto) if name in PARETO_REPORTS else fn(fact)
+        name: fn(fact, pareto=pareto) if name in PARETO_REPORTS else fn(sums if name in SUMMED_REPORTS else fact)
         for name, fn in report_builders().items()
     }
     paths = write_layer(built, root, "reports")

@@ -1,6 +1,7 @@
 """Hand-computed results on the golden shop."""
 
 from datetime import date
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -197,6 +198,11 @@ RESULTS = {
     reports.profit_by_discount_bucket: [("High", 1, -27.0), ("Low", 2, 45.4)],
     reports.leakage_by_cohort: [(date(2023, 1, 1), 1, 36.53, 109.6), (date(2024, 1, 1), 1, 37.0, 37.0), (date(2024, 12, 1), 1, 10.0, 5.0)],
     reports.leakage_dense_rank: [("Mobile", 109.6, 1), ("Web", 42.0, 2)],
+    reports.leakage_rate_by_dimension: [
+        ("channel", "Mobile", 109.6, 36.53, 1), ("channel", "Web", 42.0, 28.0, 2),
+        ("region", "North America", 109.6, 36.53, 1), ("region", "Europe", 42.0, 28.0, 2),
+        ("segment", "VIP", 37.0, 37.0, 1), ("segment", "New", 109.6, 36.53, 2), ("segment", "Vip", 5.0, 10.0, 3),
+    ],
 }
 
 
@@ -222,3 +228,15 @@ def test_checks_list_the_offending_rows(spark):
 def test_dimensions_keep_every_row(cleaned):
     assert dim_customers(cleaned.customers).count() == 3 and dim_products(cleaned.products).count() == 2
     assert {r.product_id: r.category for r in dim_products(cleaned.products).collect()} == {10: "Clothing", 11: "Electronics"}
+
+
+def test_headers_are_held_against_their_lines(spark):
+    orders = spark.createDataFrame(
+        [(1, None, "Web", D(100), D(10), D(90)), (2, None, "Web", D(50), D(0), D(50)), (3, None, "Web", D(7), None, D(7)), (4, None, "Web", D(0), D(0), D(0))],
+        "order_id long, order_date date, channel string, gross_revenue decimal(12,2), discount_amount decimal(12,2), net_revenue decimal(12,2)")
+    items = spark.createDataFrame(
+        [(1, 2, D(25), D(5), D(45)), (1, 1, D(50), D(5), D(45)), (2, 1, D(40), D(0), D(40)), (3, 1, D(7), D(0), D(7)), (None, 1, D(9), D(0), D(9))],
+        "order_id long, quantity int, unit_price decimal(10,2), discount_amount decimal(10,2), total_price decimal(12,2)")
+    differing = {r.order_id: (r.header_gross, r.items_gross, r.items_discount, r.items_net) for r in quality.reconcile_order_facts(orders, items).collect()}
+    assert differing == {2: (50, 40, 0, 40), 3: (7, 7, 0, 7)}
+    assert [r.order_id for r in quality.orders_without_lines(orders, items).collect()] == [4]

@@ -8,8 +8,9 @@ from golden import golden_sources
 from marginscope import jobs
 from marginscope.operators.cleaning import clean_all
 from marginscope.operators.facts import flat_fact
-from marginscope.plans.cube import LABELS, leakage_cube
+from marginscope.plans.cube import LABELS, label_sums, leakage_cube
 from marginscope.plans.margins import PARTS, customer_profitability, margin_bridge
+from marginscope.plans.publish import SUMMED_REPORTS, report_builders
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,16 @@ def test_every_subset_adds_up_to_the_total(spark):
         assert r.orders >= rows[""].orders if "category" in name else r.orders == rows[""].orders
 
 
+def test_reports_over_sums_equal_those_over_the_fact(spark):
+    fact = jobs.fact_of(spark, frames.data_dir("odd")).persist()
+    sums = label_sums(fact).persist()
+    assert sums.count() < fact.count()
+    for name in SUMMED_REPORTS:
+        report = report_builders()[name]
+        want, got = ([tuple(r) for r in report(rows).collect()] for rows in (fact, sums))
+        assert want and frames.diff_rows(got, want) is None, name
+
+
 def test_bridge_of_the_golden_shop(cleaned):
     first, third = margin_bridge(flat_fact(cleaned, fan_out=False)).orderBy("year", "quarter").collect()
     assert (first.orders, first.net_margin_pct, first.margin_change) == (2, pytest.approx(100 * (28 - 35.6 - 27) / 300), None)
