@@ -112,7 +112,7 @@ def refund_risk(
     prior = fact.sparkSession.range(2).select(
         *[F.lit(None).cast("string").alias(c) for c in columns], F.col("id").cast("double").alias("label"), F.lit(1.0).alias("weight")
     )
-    examples = stable(counted.union(prior).coalesce(1).sortWithinPartitions(*columns, "label"))
+    examples = stable(counted.union(prior).repartition(1).sortWithinPartitions(*columns, "label", "weight"))
     hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=1 << 14)
     model = LogisticRegression(weightCol="weight", regParam=regularisation).fit(hasher.transform(examples))
     scored = model.transform(hasher.transform(lines.filter(F.col("order_date") >= split)))
