@@ -1,16 +1,20 @@
-"""Remove passages that also stand earlier in the corpus.
+"""Remove passages that also stand earlier in the corpus, by seed and extension.
 
 A passage is a run of words of at least the window length.  Each window of words
 has an anchor, the smallest hash among the short word runs within it, so equal
 windows have equal anchors and neighbouring windows mostly share one
-(winnowing).  Documents are joined on the anchors they share; only around shared
-anchors are windows compared in full.  The windows that match there, taken
-together, extend a match both ways as far as it goes, which gives the maximal
-repeats over the window length.
-
-Only the first document with a window needs to be known, so windows are reduced
-to their smallest ``doc_id`` before the shuffle: a passage that a third of all
-documents share costs no more than any other, and no pairs are formed.
+(winnowing).  Documents are joined on the anchors they share: each one is given the
+words around the anchor in the first document that holds it, and extends the match
+word by word both ways.  Windows within the match are repeated, and together they
+cover the maximal repeats over the window length.
+
+A match may break off although another document goes on in the same way.  The
+windows beyond the break are seeds themselves, at their full length: each looks for
+the first document with the same one.
+
+Every occurrence meets one first document, never all others, and firsts are found by
+sums before the shuffle: a passage that a third of all documents share costs no more
+than any other, and no pairs are formed.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,39 +32,70 @@ from pyspark.sql.types import StructType
 
 from marginscope.llm.wordhash import Words, text_slices
 
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 10
 
 
-def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
-    """Smallest of every ``size`` consecutive values."""
-    have, low = 1, values
+def _first_min(values: np.ndarray, size: int) -> np.ndarray:
+    """Position of the first smallest of every ``size`` consecutive values."""
+
+    def lower(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(values[b] < values[a], b, a)
+
+    have, best = 1, np.arange(len(values))
     while 2 * have <= size:
-        low = np.minimum(low[:-have], low[have:])
+        best = lower(best[:-have], best[have:])
         have *= 2
     rest = size - have
-    return np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
+    return lower(best[: len(best) - rest], best[rest:]) if rest else best
+
+
+class Anchored(NamedTuple):
+    """The windows of some texts and the anchors they are found by."""
+
+    at: np.ndarray  # first word of each window
+    hashes: np.ndarray  # of each window
+    which: np.ndarray  # place of each window's anchor in the two lists below
+    spots: np.ndarray  # first word of each anchor, as it stands in the texts
+    anchors: np.ndarray  # hash of each anchor
+
 
+def _anchor_words(size: int) -> int:
+    return max(1, min(ANCHOR_WORDS, size // 2))
 
-def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, hash and anchor of every window; all as they stand in the text."""
+
+def _anchored(words: Words, size: int) -> Anchored:
     at, hashes = words.windows(size)
     if not len(at):
-        return at, hashes.view(np.int64), hashes.view(np.int64)
-    k = min(ANCHOR_WORDS, size)
+        return Anchored(at, hashes.view(np.int64), at, at, hashes.view(np.int64))
+    k = _anchor_words(size)
     short_at, short = words.windows(k)
     by_word = np.full(len(words), np.iinfo(np.uint64).max, dtype=np.uint64)
     by_word[short_at] = short
-    anchors = _sliding_min(by_word, size - k + 1)[at]
-    return at, hashes.view(np.int64), anchors.view(np.int64)
-
-
-def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, value) pairs."""
-    order = np.lexsort((values, rows))
-    rows, values = rows[order], values[order]
+    spots = _first_min(by_word, size - k + 1)[at]
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = spots[1:] != spots[:-1]
+    spots, which = spots[new], np.cumsum(new) - 1
+    return Anchored(at, hashes.view(np.int64), which, spots, by_word[spots].view(np.int64))
+
+
+def _around(words: Words, spots: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the words before each anchor, nearest first, then of those after it, as
+    far as a window can reach; 0 beyond the text."""
+    k = _anchor_words(size)
+    steps = np.arange(max(size - k, 1))
+    where = spots[:, None] + np.concatenate([-1 - steps, k + steps])
+    rows = words.row[spots]
+    inside = (where >= words.first[rows][:, None]) & (where < words.first[rows + 1][:, None])
+    hashes = np.maximum(words.hashes.astype(np.uint32), 1)
+    return np.where(inside, hashes[np.clip(where, 0, len(words) - 1)], np.uint32(0))
+
+
+def _distinct(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places of the distinct (row, value) pairs, the first of each."""
+    order = np.lexsort((values, rows))  # stable
     new = np.ones(len(rows), dtype=bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
-    return rows[new], values[new]
+    new[1:] = (rows[order][1:] != rows[order][:-1]) | (values[order][1:] != values[order][:-1])
+    return order[new]
 
 
 def _within(rows: np.ndarray, values: np.ndarray, lists: pa.Array, first_row: int, n_rows: int) -> np.ndarray:
@@ -74,34 +110,93 @@ def _within(rows: np.ndarray, values: np.ndarray, lists: pa.Array, first_row: in
     return found
 
 
+class Firsts:
+    """For each row of a batch, its shared anchors as they stand in their first documents."""
+
+    def __init__(self, lists: pa.ListArray, size: int):
+        self.size = size
+        self.offsets = lists.offsets.to_numpy()
+        entries = lists.values
+        self.anchors = entries.field("anchor").to_numpy()
+        self.own = entries.field("own").to_numpy(zero_copy_only=False)
+        width = 2 * max(size - _anchor_words(size), 1)
+        words = entries.field("around").cast(pa.binary(4 * width))
+        self.around = np.frombuffer(words.buffers()[1] or b"", dtype=np.uint32).reshape(-1, width)[words.offset :]
+
+    def extend(self, words: Words, found: Anchored, first_row: int) -> tuple[np.ndarray, np.ndarray]:
+        """Extend each anchor's match with its first document both ways.  Returns which
+        windows repeat that document, and which lie beyond the end of a match."""
+        entry = np.full(len(found.spots), -1)
+        begins = np.searchsorted(words.row[found.spots], np.arange(len(words.first)))
+        for r in range(len(words.first) - 1):
+            low, high = self.offsets[first_row + r], self.offsets[first_row + r + 1]
+            if low < high and begins[r] < begins[r + 1]:
+                order = np.argsort(self.anchors[low:high])
+                known, mine = self.anchors[low:high][order], found.anchors[begins[r] : begins[r + 1]]
+                place = np.minimum(np.searchsorted(known, mine), high - low - 1)
+                entry[begins[r] : begins[r + 1]] = np.where(known[place] == mine, low + order[place], -1)
+        shared = np.flatnonzero(entry >= 0)
+        same = _around(words, found.spots[shared], self.size) == self.around[entry[shared]]
+        half = same.shape[1] // 2
+        before, after = np.full((2, len(entry)), -1)
+        before[shared] = np.logical_and.accumulate(same[:, :half], axis=1).sum(axis=1)
+        after[shared] = np.logical_and.accumulate(same[:, half:], axis=1).sum(axis=1)
+        own = np.zeros(len(entry), dtype=bool)
+        own[shared] = self.own[entry[shared]]
+        needed = found.spots[found.which] - found.at
+        rest = self.size - _anchor_words(self.size) - needed
+        matched = (before[found.which] >= needed) & (after[found.which] >= rest)
+        return matched & ~own[found.which], ~matched & (entry[found.which] >= 0)
+
+
 def _anchors(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first_row, data, offsets in text_slices(batch.column(1)):
                 words = Words(data, offsets)
-                at, _, anchors = _windows(words, size)
-                rows = words.row[at]
-                new = np.ones(len(rows), dtype=bool)
-                new[1:] = (rows[1:] != rows[:-1]) | (anchors[1:] != anchors[:-1])
-                rows, anchors = _distinct(rows[new], anchors[new])
-                yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(ids[first_row + rows])], ["anchor", "doc_id"])
+                found = _anchored(words, size)
+                rows = words.row[found.spots]
+                new = _distinct(rows, found.anchors)
+                columns = [pa.array(found.anchors[new]), pa.array(ids[first_row + rows[new]])]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id"])
 
     return run
 
 
-def _windows_at_anchors(size: int):
+def _words_around(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).to_numpy()
             for first_row, data, offsets in text_slices(batch.column(1)):
                 words = Words(data, offsets)
-                at, hashes, anchors = _windows(words, size)
-                rows = words.row[at]
-                shared = _within(rows, anchors, batch.column(2), first_row, len(offsets) - 1)
-                rows, hashes = _distinct(rows[shared], hashes[shared])
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids[first_row + rows])], ["window", "doc_id"])
+                found = _anchored(words, size)
+                rows = words.row[found.spots]
+                first = np.flatnonzero(_within(rows, found.anchors, batch.column(2), first_row, len(offsets) - 1))
+                first = first[_distinct(rows[first], found.anchors[first])]
+                around = _around(words, found.spots[first], size)
+                cells = pa.binary(4 * around.shape[1])
+                around = pa.Array.from_buffers(cells, len(around), [None, pa.py_buffer(around.tobytes())])
+                columns = [pa.array(found.anchors[first]), pa.array(ids[first_row + rows[first]]), around.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "first_id", "around"])
+
+    return run
+
+
+def _windows_beyond(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
+            ids, firsts = batch.column(0).to_numpy(), Firsts(batch.column(2), size)
+            for first_row, data, offsets in text_slices(batch.column(1)):
+                words = Words(data, offsets)
+                found = _anchored(words, size)
+                _, beyond = firsts.extend(words, found, first_row)
+                rows, hashes = words.row[found.at[beyond]], found.hashes[beyond]
+                new = _distinct(rows, hashes)
+                columns = [pa.array(hashes[new]), pa.array(ids[first_row + rows[new]])]
+                yield pa.RecordBatch.from_arrays(columns, ["window", "doc_id"])
 
     return run
 
@@ -109,13 +204,14 @@ def _windows_at_anchors(size: int):
 def _cut(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            firsts = Firsts(batch.column(2), size)
             n_words, n_removed, kept_hashes, texts = [], [], [], []
             for first_row, data, offsets in text_slices(batch.column(1)):
                 words, n_rows = Words(data, offsets), len(offsets) - 1
-                at, hashes, anchors = _windows(words, size)
-                rows = words.row[at]
-                repeated = _within(rows, anchors, batch.column(2), first_row, n_rows)
-                repeated[repeated] = ~_within(rows[repeated], hashes[repeated], batch.column(3), first_row, n_rows)
+                found = _anchored(words, size)
+                at, hashes, rows = found.at, found.hashes, words.row[found.at]
+                repeated, beyond = firsts.extend(words, found, first_row)
+                repeated[beyond] = ~_within(rows[beyond], hashes[beyond], batch.column(3), first_row, n_rows)
                 order = np.lexsort((hashes, rows))  # stable: equal windows stay in text order
                 again = (hashes[order][1:] == hashes[order][:-1]) & (rows[order][1:] == rows[order][:-1])
                 repeated[order[1:][again]] = True
@@ -157,21 +253,33 @@ def _cut_all(docs: DataFrame, window: int, others: list[str]) -> DataFrame:
     by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     rows = docs.select(F.coalesce("doc_id", by_text).alias("doc_id"), "text", rest.alias("rest"))
     anchors = rows.select("doc_id", "text").mapInArrow(_anchors(window), "anchor long, doc_id long")
-    shared = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
-    seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
-    # The texts meet their anchors here and their windows below with the same join and the
-    # same columns, so that Spark moves them once for both.
-    first = (
-        rows.join(seeds, "doc_id", "left")
-        .select("doc_id", "text", "anchors", "rest")
-        .mapInArrow(_windows_at_anchors(window), "window long, doc_id long")
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
+    seeds = anchors.join(shared.drop("n"), "anchor").checkpoint()
+    # The texts meet their anchors three times by the same kind of join, so that Spark
+    # moves them once.
+    leading = seeds.filter("doc_id = first_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    around = (
+        rows.join(leading, "doc_id", "left")
+        .select("doc_id", "text", "anchors")
+        .mapInArrow(_words_around(window), "anchor long, first_id long, around binary")
+        .dropDuplicates(["anchor"])  # rows may repeat an id
+    )
+    firsts = (
+        seeds.select("anchor", "doc_id")
+        .join(around, "anchor")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("anchor", "around", (F.col("doc_id") == F.col("first_id")).alias("own"))).alias("firsts"))
+    )
+    known = rows.join(firsts, "doc_id", "left")
+    first_windows = (
+        known.select("doc_id", "text", "firsts")
+        .mapInArrow(_windows_beyond(window), "window long, doc_id long")
         .groupBy("window")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
         .agg(F.collect_list("window").alias("first_windows"))
     )
-    known = seeds.join(first, "doc_id", "left")
-    rows = rows.join(known, "doc_id", "left").select("doc_id", "text", "anchors", "first_windows", "rest")
+    rows = known.join(first_windows, "doc_id", "left").select("doc_id", "text", "firsts", "first_windows", "rest")
     schema = StructType([f for f in rows.schema.fields if f.name in ("doc_id", "rest")])
     for name, kind in (("n_words", "long"), ("n_removed", "long"), ("kept_sha256", "string"), ("kept_text", "string")):
         schema = schema.add(name, kind)

@@ -154,6 +154,16 @@ def test_repeated_passages_are_removed(docs, no_docs, texts):
     assert substrings.remove_repeats(no_docs).collect() == []
 
 
+@pytest.mark.parametrize("window", [1, 5, 12])
+def test_matches_that_break_off_go_on_in_other_documents(spark, window):
+    random = np.random.default_rng(window)
+    passages = [" ".join(random.choice(["a", "b", "c", "d"], 9)) for _ in range(12)]
+    texts = [(i, " ".join(random.choice(passages, random.integers(0, 9)))) for i in range(0, 600, 2)]
+    cut = substrings.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"), window)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in cut.collect()}
+    assert got == plain.removed_words(texts, window)
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     words = [f"word{i}" for i in range(1200)]
     rows = [(k, " ".join(words[:600]), " ".join(words[k * 60 : k * 60 + 600])) for k in range(10)] + [(99, None, "")]
