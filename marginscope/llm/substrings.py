@@ -255,12 +255,12 @@ def _cut_all(docs: DataFrame, window: int, others: list[str]) -> DataFrame:
     anchors = rows.select("doc_id", "text").mapInArrow(_anchors(window), "anchor long, doc_id long")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
     seeds = anchors.join(shared.drop("n"), "anchor").checkpoint()
-    # The texts meet their anchors three times by the same kind of join, so that Spark
-    # moves them once.
+    # The texts meet their anchors here and below with the same join and the same columns,
+    # so that Spark moves them once for all.
     leading = seeds.filter("doc_id = first_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     around = (
         rows.join(leading, "doc_id", "left")
-        .select("doc_id", "text", "anchors")
+        .select("doc_id", "text", "anchors", "rest")
         .mapInArrow(_words_around(window), "anchor long, first_id long, around binary")
         .dropDuplicates(["anchor"])  # rows may repeat an id
     )
@@ -272,7 +272,7 @@ def _cut_all(docs: DataFrame, window: int, others: list[str]) -> DataFrame:
     )
     known = rows.join(firsts, "doc_id", "left")
     first_windows = (
-        known.select("doc_id", "text", "firsts")
+        known.select("doc_id", "text", "firsts", "rest")
         .mapInArrow(_windows_beyond(window), "window long, doc_id long")
         .groupBy("window")
         .agg(F.min("doc_id").alias("doc_id"))
