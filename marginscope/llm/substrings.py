@@ -90,6 +90,17 @@ def _around(words: Words, spots: np.ndarray, size: int) -> np.ndarray:
     return np.where(inside, hashes[np.clip(where, 0, len(words) - 1)], np.uint32(0))
 
 
+def _used(found: Anchored, chosen: np.ndarray, size: int) -> np.ndarray:
+    """Which of the words around the chosen anchors are in a window with that anchor.  An
+    equal window has the same anchor, so no match needs the other words."""
+    k = _anchor_words(size)
+    steps = np.arange(max(size - k, 1))
+    begins = np.searchsorted(found.which, np.arange(len(found.spots) + 1))
+    before = (found.spots - found.at[begins[:-1]])[chosen, None]
+    after = (found.at[begins[1:] - 1] + size - k - found.spots)[chosen, None]
+    return np.concatenate([steps < before, steps < after], axis=1)
+
+
 def _distinct(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Places of the distinct (row, value) pairs, the first of each."""
     order = np.lexsort((values, rows))  # stable
@@ -175,7 +186,7 @@ def _words_around(size: int):
                 rows = words.row[found.spots]
                 first = np.flatnonzero(_within(rows, found.anchors, batch.column(2), first_row, len(offsets) - 1))
                 first = first[_distinct(rows[first], found.anchors[first])]
-                around = _around(words, found.spots[first], size)
+                around = _around(words, found.spots[first], size) * _used(found, first, size)
                 cells = pa.binary(4 * around.shape[1])
                 around = pa.Array.from_buffers(cells, len(around), [None, pa.py_buffer(around.tobytes())])
                 columns = [pa.array(found.anchors[first]), pa.array(ids[first_row + rows[first]]), around.cast(pa.binary())]
@@ -262,7 +273,9 @@ def _cut_all(docs: DataFrame, window: int, others: list[str]) -> DataFrame:
         rows.join(leading, "doc_id", "left")
         .select("doc_id", "text", "anchors", "rest")
         .mapInArrow(_words_around(window), "anchor long, first_id long, around binary")
-        .dropDuplicates(["anchor"])  # rows may repeat an id
+        .groupBy("anchor")  # rows may repeat an id
+        .agg(F.min(F.struct("first_id", "around")).alias("first"))
+        .select("anchor", "first.*")
     )
     firsts = (
         seeds.select("anchor", "doc_id")
