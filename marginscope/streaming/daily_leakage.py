@@ -35,6 +35,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 LATEST = "latest"  # published table of merged states
 MERGE_EVERY = 50  # batches
+BATCH_BYTES = 256 << 20
 
 _VERSION_FIELDS = [c for c in ORDER_COLUMNS if c != "order_id"]
 
@@ -44,20 +45,21 @@ def start_daily_order_leakage(
     headers_path: str,
     checkpoint: str,
     states_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ):
     """Run the stream over the order headers at ``headers_path``, a Parquet file or a
     folder of them, until every file present has been processed, and return the
     finished query.  The checkpoint makes a rerun continue where the last one
     stopped.  State is kept in RocksDB on the executors' disks, so it may exceed
     their memory.  Stored states are merged every :data:`MERGE_EVERY` batches and at the
-    end."""
+    end.  With ``files_per_batch`` None, a batch takes :data:`BATCH_BYTES` of files: every
+    batch visits the whole state, so a long backlog of small files needs few batches."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # a stream takes a plain path for a folder, but a pattern for files and folders alike
     pattern = f"{headers_path[:-1]}[{headers_path[-1]}]"
     headers = (
         spark.readStream.schema(schema_of("orders"))
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*(("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)))
         .parquet(pattern)
     )
     version = F.struct(*_VERSION_FIELDS)

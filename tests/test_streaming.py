@@ -88,3 +88,14 @@ def test_replayed_batch_is_not_double_counted(spark, workdir):
     start_daily_order_leakage(spark, headers, ckpt, deltas)
     assert sorted(map(tuple, daily_order_leakage(spark, deltas).collect())) == before
     assert schema_of("orders").fieldNames()[0] == "order_id"
+
+
+def test_small_files_share_a_batch(spark, workdir):
+    src = frames.data_dir("sf0.001")
+    headers, states = os.path.join(workdir, "headers"), os.path.join(workdir, "states")
+    _split_into_files(os.path.join(src, "shop_orders.parquet"), headers, 6)
+    query = start_daily_order_leakage(spark, headers, os.path.join(workdir, "ckpt"), states, files_per_batch=None)
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    want = frames.rows_of_duck(frames.duck(src), BATCH_RULE, ["order_date", "orders"])
+    got = frames.rows_of_spark(daily_order_leakage(spark, states), ["order_date", "orders"])
+    assert frames.diff_rows(got, want, tol=0.0) is None
