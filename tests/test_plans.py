@@ -1,6 +1,8 @@
 """Plans stay in the JVM and never pair rows blindly: no Python UDF, no
 Cartesian product and no nested-loop join in any job over the flat fact."""
 
+import re
+
 import pytest
 
 import frames
@@ -35,3 +37,24 @@ def test_scans_read_only_needed_columns(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     customers_scan = [line for line in plan.splitlines() if "customers.parquet" in line]
     assert customers_scan and all("segment" not in line for line in customers_scan)
+
+
+@pytest.fixture()
+def line_joins(spark):
+    """The plan of the item fact with every join shuffled, as text from the top down."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield jobs.fact_order_items(spark, frames.data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_lines_do_not_move_after_they_got_their_order(line_joins):
+    # refunds of the product, order, customer, order total and refund total, then the last exchange
+    assert line_joins.split("Exchange")[0].count("SortMergeJoin") == 5
+
+
+def test_joins_start_with_more_parts_than_the_session_sets(spark, line_joins):
+    parts = {int(n) for n in re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", line_joins)}
+    assert min(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
