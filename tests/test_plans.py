@@ -7,6 +7,7 @@ import pytest
 
 import frames
 from marginscope import jobs
+from marginscope.operators.facts import flat_fact
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "PythonUDF"]
@@ -58,3 +59,10 @@ def test_lines_do_not_move_after_they_got_their_order(line_joins):
 def test_joins_start_with_more_parts_than_the_session_sets(spark, line_joins):
     parts = {int(n) for n in re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", line_joins)}
     assert min(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_amounts_are_worked_out_after_months_are_gathered(spark):
+    fact = flat_fact(jobs.cleaned_tables(spark, frames.data_dir("sf0.001")), by_month=True)
+    plan = fact.select("order_month", "item_weight")._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "item_weight" in above and "item_weight" not in below
