@@ -66,3 +66,10 @@ def test_amounts_are_worked_out_after_months_are_gathered(spark):
     plan = fact.select("order_month", "item_weight")._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("RebalancePartitions")
     assert "item_weight" in above and "item_weight" not in below
+
+
+def test_what_lines_of_an_order_share_comes_first_when_months_are_gathered(spark):
+    fact = flat_fact(jobs.cleaned_tables(spark, frames.data_dir("sf0.001")), by_month=True)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    moved = re.findall(r"(\w+)#", plan.split("RebalancePartitions")[1].split("Project [")[1].splitlines()[0])
+    assert max(map(moved.index, ["order_id", "channel", "country", "order_total"])) < moved.index("product_name")
