@@ -41,6 +41,11 @@ def check_orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(orders.select("order_id"), "order_id", "left_anti").select(*items.columns)
 
 
+def unknown_order_ids(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order id of a line, NULL included, that no order has."""
+    return check_orphan_items(items.select("order_id").distinct(), orders)
+
+
 def check_item_ranges(items: DataFrame) -> DataFrame:
     """Lines with a non-positive quantity or a negative unit price or total."""
     bad = (

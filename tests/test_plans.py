@@ -7,7 +7,9 @@ import pytest
 
 import frames
 from marginscope import jobs
+from marginscope.operators.cleaning import clean_orders, with_order_id_in
 from marginscope.operators.facts import flat_fact
+from marginscope.operators.quality import check_duplicates, check_orphan_items, unknown_order_ids
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "PythonUDF"]
@@ -73,3 +75,30 @@ def test_what_lines_of_an_order_share_comes_first_when_months_are_gathered(spark
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     moved = re.findall(r"(\w+)#", plan.split("RebalancePartitions")[1].split("Project [")[1].splitlines()[0])
     assert max(map(moved.index, ["order_id", "channel", "country", "order_total"])) < moved.index("product_name")
+
+
+def _stored(spark, rows, path):
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_only_repeated_orders_move_to_be_compared(spark, workdir):
+    raw = jobs._src(spark, frames.data_dir("sf0.001"), "orders").limit(40)
+    first, second = (r.asDict() for r in raw.limit(2).collect())
+    nameless = first | {"order_id": None}
+    more = [first, second | {"region": "elsewhere"}, nameless, nameless]  # made up for the test
+    odd = [tuple(r.values()) for r in more]
+    orders = _stored(spark, raw.union(spark.createDataFrame(odd, raw.schema)), f"{workdir}/orders")
+    repeated = _stored(spark, check_duplicates(orders), f"{workdir}/repeated")
+    assert repeated.count() == 3
+    cleaned = clean_orders(orders, repeated)
+    assert sorted(map(str, cleaned.collect())) == sorted(map(str, clean_orders(orders).collect()))
+    plan = clean_orders(orders, repeated)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("BroadcastHashJoin") == 2
+
+
+def test_lines_without_an_order_are_found_by_their_order_ids(spark):
+    items = spark.createDataFrame([(1, 7), (2, 8), (3, None), (4, 8)], "item long, order_id long")
+    orders = spark.createDataFrame([(7,), (7,), (9,)], "order_id long")
+    found = with_order_id_in(items, unknown_order_ids(items, orders))
+    assert {r.item for r in found.collect()} == {r.item for r in check_orphan_items(items, orders).collect()} == {2, 3, 4}
