@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions.expressions import pct, round2
+from marginscope.operators.ranking import stable
 from marginscope.plans.analysis import order_discount_buckets, Pareto, pareto_orders
 from marginscope.plans.common import leakage_rate, rank_groups
 from marginscope.plans.drilldown import _slice
@@ -124,22 +125,34 @@ def recovery_estimates(
     - new_customer_onboarding: gross revenue of the 'New' segment;
     - top_orders: the leakage of the Pareto orders.
     The total simply adds the four recoveries although the bases overlap.
+
+    Without ``pareto``, the fact is first summed up by order, so that it is built once for
+    the bases and the Pareto orders.
     """
     f = dict(RECOVERY_FACTORS, **(factors or {}))
     described = (F.col("refund_reason") == "Not As Described") & (F.col("allocated_refund") > 0)
     slices = ((F.col("category") == "Clothing") & (F.col("subcategory") == "C")) | (
         (F.col("channel") == "Mobile") & (F.col("category") == "Electronics")
     )
-    bases = fact.agg(
-        F.sum(F.when(described & slices, F.col("allocated_refund"))).alias("fix_descriptions"),
-        F.sum("discount_amount").cast("double").alias("discount_governance"),
-        F.sum(F.when(F.col("segment") == "New", F.col("gross_revenue"))).cast("double").alias(
-            "new_customer_onboarding"
-        ),
+    amounts = {
+        "fix_descriptions": F.when(described & slices, F.col("allocated_refund")),
+        "discount_governance": F.col("discount_amount"),
+        "new_customer_onboarding": F.when(F.col("segment") == "New", F.col("gross_revenue")),
+        "total_leakage": F.col("total_leakage"),
+        "gross_revenue": F.col("gross_revenue"),
+    }
+    narrow = fact.select("order_id", *[c.alias(name) for name, c in amounts.items()])
+    if pareto is None:
+        narrow = stable(narrow.groupBy("order_id").agg(*[F.sum(name).alias(name) for name in amounts]))
+        pareto = pareto_orders(narrow)
+    bases = narrow.agg(
+        F.sum("fix_descriptions").alias("fix_descriptions"),
+        F.sum("discount_governance").cast("double").alias("discount_governance"),
+        F.sum("new_customer_onboarding").cast("double").alias("new_customer_onboarding"),
         F.sum("total_leakage").alias("_leakage"),
         F.sum("gross_revenue").alias("_gross"),
     )
-    top_leakage = (pareto or pareto_orders(fact)).values.agg(F.sum("amount")).first()[0]
+    top_leakage = pareto.values.agg(F.sum("amount")).first()[0]
     b = bases.withColumn("top_orders", F.lit(top_leakage).cast("double"))
     actions = list(RECOVERY_FACTORS)
     recoveries = [F.coalesce(F.col(a), F.lit(0.0)) * F.lit(f[a]) for a in actions]

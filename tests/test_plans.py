@@ -42,6 +42,12 @@ def test_scans_read_only_needed_columns(spark):
     assert customers_scan and all("segment" not in line for line in customers_scan)
 
 
+def test_recovery_estimates_build_the_fact_once(spark):
+    # the Pareto orders are found first; what is left to do reads no source again
+    df = jobs.recovery_estimates(spark, frames.data_dir("sf0.001"))
+    assert "order_items.parquet" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture()
 def line_joins(spark):
     """The plan of the item fact with every join shuffled, as text from the top down."""
