@@ -1,15 +1,18 @@
 """Plans stay in the JVM and never pair rows blindly: no Python UDF, no
 Cartesian product and no nested-loop join in any job over the flat fact."""
 
+import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import frames
 from marginscope import jobs
 from marginscope.operators.cleaning import clean_orders, with_order_id_in
 from marginscope.operators.facts import flat_fact
 from marginscope.operators.quality import check_duplicates, check_orphan_items, unknown_order_ids
+from marginscope.sources.io import write_fact
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "PythonUDF"]
@@ -69,18 +72,35 @@ def test_joins_start_with_more_parts_than_the_session_sets(spark, line_joins):
     assert min(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def test_amounts_are_worked_out_after_months_are_gathered(spark):
+@pytest.fixture()
+def by_month(spark):
+    """The fact gathered by month, and the columns of the rows that were gathered."""
     fact = flat_fact(jobs.cleaned_tables(spark, frames.data_dir("sf0.001")), by_month=True)
-    plan = fact.select("order_month", "item_weight")._jdf.queryExecution().optimizedPlan().toString()
-    above, below = plan.split("RebalancePartitions")
-    assert "item_weight" in above and "item_weight" not in below
+    return fact, spark.read.parquet(*fact.inputFiles()).columns
 
 
-def test_what_lines_of_an_order_share_comes_first_when_months_are_gathered(spark):
-    fact = flat_fact(jobs.cleaned_tables(spark, frames.data_dir("sf0.001")), by_month=True)
-    plan = fact._jdf.queryExecution().optimizedPlan().toString()
-    moved = re.findall(r"(\w+)#", plan.split("RebalancePartitions")[1].split("Project [")[1].splitlines()[0])
-    assert max(map(moved.index, ["order_id", "channel", "country", "order_total"])) < moved.index("product_name")
+def test_amounts_are_worked_out_after_months_are_gathered(by_month):
+    fact, gathered = by_month
+    assert "item_weight" in fact.columns and "item_weight" not in gathered
+
+
+def test_what_lines_of_an_order_share_comes_first_when_months_are_gathered(by_month):
+    _, gathered = by_month
+    assert max(map(gathered.index, ["order_id", "channel", "country", "order_total"])) < gathered.index("product_name")
+
+
+def test_months_are_gathered_without_a_shuffle(by_month):
+    fact, _ = by_month
+    plan = fact._jdf.queryExecution()
+    assert "Exchange" not in plan.executedPlan().toString() and "Rebalance" not in plan.optimizedPlan().toString()
+
+
+def test_lines_of_an_order_are_stored_in_one_file(spark, workdir):
+    fact = flat_fact(jobs.cleaned_tables(spark, frames.data_dir("sf0.01")), by_month=True)
+    stored = spark.read.parquet(write_fact(fact, os.path.join(workdir, "fact")))
+    places = stored.select("order_id", F.input_file_name().alias("file")).distinct()
+    assert places.count() == stored.select("order_id").distinct().count()
+    assert len(stored.inputFiles()) == stored.select("order_month").distinct().count()
 
 
 def _stored(spark, rows, path):
